@@ -68,6 +68,10 @@ def lookup_join(
         raise ValueError(f"lookup_join supports inner and left joins, not {how!r}")
     if row_count_at_most(dim, broadcast_rows):
         return facts.join(F.broadcast(dim), keys, how)
+    if facts.isStreaming:
+        # A stream cannot be counted up front; the stream-static join shuffles
+        # each micro-batch, where adaptive execution splits skewed partitions.
+        return facts.join(dim, keys, how)
     hot = heavy_keys(facts.select(*keys).where(F.col(keys[0]).isNotNull()), keys, heavy_share)
     hot_list = [tuple(r) for r in hot.collect()]
     if not hot_list:
