@@ -90,3 +90,46 @@ def semi_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], broadca
     if row_count_at_most(dim_keys, broadcast_rows):
         dim_keys = F.broadcast(dim_keys)
     return facts.join(dim_keys, keys, "left_semi")
+
+
+# ---------------------------------------------------------------- configured N-way joins
+
+MAX_INPUTS = 26
+
+
+def join_all(inputs: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame], predicate: str | None = None) -> DataFrame:
+    """Join N inputs aliased ``a``, ``b``, ``c``... under one SQL predicate.
+
+    The predicate may mix equalities and other comparisons.  The inputs are
+    combined left-deep and filtered by the predicate; Catalyst pushes each
+    equality into the join of the inputs it names, so linked inputs are
+    equi-joined (hash or sort-merge) and only conditions without any equality
+    fall back to a nested loop.  All columns are kept; a name present in more
+    than one input becomes ``<alias>_<name>``.
+    """
+    if inputs and isinstance(inputs[0], DataFrame):
+        inputs = [(chr(ord("a") + i), df) for i, df in enumerate(inputs)]
+    if len(inputs) > MAX_INPUTS:
+        raise ValueError(f"at most {MAX_INPUTS} inputs can be aliased a..z, got {len(inputs)}")
+    if not inputs:
+        raise ValueError("join_all needs at least one input")
+    counts: dict[str, int] = {}
+    for _, df in inputs:
+        for c in df.columns:
+            counts[c] = counts.get(c, 0) + 1
+    aliased = [df.alias(a) for a, df in inputs]
+    joined = aliased[0]
+    for nxt in aliased[1:]:
+        joined = joined.crossJoin(nxt)
+    if predicate:
+        joined = joined.where(F.expr(predicate))
+    cols = []
+    for a, df in inputs:
+        for c in df.columns:
+            cols.append(F.col(f"{a}.`{c}`").alias(c if counts[c] == 1 else f"{a}_{c}"))
+    return joined.select(*cols)
+
+
+def cross_all(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Left-deep Cartesian product of the inputs (every combination)."""
+    return join_all(list(dfs))
