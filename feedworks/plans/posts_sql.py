@@ -22,11 +22,6 @@ SELECT post_id, to_json(struct_pack(userName := user.name, screenName := user.sc
                                     location := user.location, description := user.description)) AS message
 FROM posts WHERE {_mentions('#spark')}"""
 
-AUTHOR_DISPLAY_SQL = f"""
-SELECT post_id, 'Key:null::value:' || to_json(struct_pack(userName := user.name, screenName := user.screen_name,
-                                    location := user.location, description := user.description)) AS display
-FROM posts WHERE {_mentions('#spark')}"""
-
 TRACKED_POSTS_SQL = f"""
 SELECT post_id, created_at, text,
        concat_ws(',', CASE WHEN {_mentions('#café')} THEN '#café' END,

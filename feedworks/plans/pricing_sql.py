@@ -1,5 +1,7 @@
 """DuckDB reference SQL for the pricing jobs."""
 
+from feedworks.plans.sql_text import decimal_of
+
 _CHEAPEST = """
 WITH ranked AS (
   SELECT product_id, price, rival_name,
@@ -46,3 +48,10 @@ FROM products p LEFT JOIN sellers s ON p.seller_id = s.seller_id"""
 SELLER_RATING_ENUM_CHECK_SQL = """
 SELECT seller_id, net_value FROM sellers
 WHERE net_value IS NOT NULL AND net_value NOT IN ('HIGH', 'MEDIUM', 'LOW')"""
+
+SALES_ABOVE_CHEAPEST_OFFER_SQL = f"""
+WITH c AS (SELECT product_id, min(price) AS cheapest_price FROM offers WHERE price IS NOT NULL GROUP BY product_id),
+s AS (SELECT product_id, CAST({decimal_of('sell_price')} AS DOUBLE) AS price FROM purchases)
+SELECT s.product_id, c.cheapest_price, count(*) AS units, count(*) FILTER (WHERE s.price > c.cheapest_price) AS units_above,
+       max(s.price) - c.cheapest_price AS max_gap
+FROM s JOIN c USING (product_id) WHERE s.price IS NOT NULL GROUP BY s.product_id, c.cheapest_price"""
