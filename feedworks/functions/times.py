@@ -17,11 +17,17 @@ AM_PM_SUFFIX = r" (AM|PM)$"
 def reading_time(c: Column) -> Column:
     """Parse a day-first meter time as a UTC timestamp; NULL when it is not a
     real date and time.  A trailing `` AM``/`` PM`` is ignored (the clock is
-    24-hour), and the month is never read as minutes."""
+    24-hour), and the month is never read as minutes.
+
+    The calendar date is validated by a date parse; the instant is computed
+    from the day number and the clock, so no time zone is consulted.
+    """
     s = F.regexp_replace(trim_ctl(c), AM_PM_SUFFIX, "")
-    y, mo, d, h, mi = (F.regexp_extract(s, DAY_FIRST, i).cast("int") for i in (3, 2, 1, 4, 5))
-    ts = F.try_make_timestamp(y, mo, d, h, mi, F.lit(0), F.lit("UTC"))
-    return F.when(s.rlike(DAY_FIRST), ts)
+    parts = F.split(s, "[/ :]")
+    day = F.try_to_date(F.concat_ws("-", F.get(parts, 2), F.get(parts, 1), F.get(parts, 0)), "yyyy-M-d")
+    hour, minute = F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int")
+    seconds = F.unix_date(day).cast("bigint") * 86400 + hour * 3600 + minute * 60
+    return F.when(s.rlike(DAY_FIRST) & (hour < 24) & (minute < 60), F.timestamp_seconds(seconds))
 
 
 def utc_date(ts: Column) -> Column:

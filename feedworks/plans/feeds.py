@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import parse_int, parse_long, split_fields, trim_ctl
+from feedworks.operators.filtering import keep_where
 from feedworks.operators.metadata import attach_metadata
 from feedworks.operators.typing import lenient_cast, parse_type_list
 from feedworks.session import new_output_path, write_table
@@ -91,8 +92,8 @@ def line_reason() -> F.Column:
 def split_trade_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passing data lines, failing ones with the first reason)."""
     tagged = data_lines(lines).withColumn("reason", line_reason())
-    passing = tagged.where(F.col("reason").isNull()).select("file", "line_no", "line")
-    failing = tagged.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+    passing = keep_where(tagged, F.col("reason").isNull(), ["file", "line_no", "line"])
+    failing = keep_where(tagged, F.col("reason").isNotNull(), ["file", "line_no", "line", "reason"])
     return passing, failing
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import parse_double, split_fields, trim_ctl
 from feedworks.functions.times import reading_time, seconds_between, utc_date
+from feedworks.operators.filtering import keep_where
 from feedworks.operators.joins import lookup_join
 from feedworks.operators.ordering import global_position
 from feedworks.session import new_output_path, write_table
@@ -58,7 +59,9 @@ def parse_readings(messages: DataFrame) -> DataFrame:
 
 def valid_readings(messages: DataFrame) -> DataFrame:
     """Readable readings with their arrival time; every arrival kept."""
-    return parsed(messages).where("valid").select("msg_id", "customer_id", "reading_ts", "kwh", "arrival_ts")
+    f = _fields(messages)
+    ok = F.col("customer_id").isNotNull() & F.col("reading_ts").isNotNull() & F.col("kwh").isNotNull()
+    return keep_where(f, ok, ["msg_id", "customer_id", "reading_ts", "kwh", "arrival_ts"])
 
 
 def quarantine_reason() -> F.Column:
@@ -72,12 +75,8 @@ def quarantine_reason() -> F.Column:
 
 def meter_message_quarantine(messages: DataFrame) -> DataFrame:
     """Unreadable messages, as received, with the first reason that applies."""
-    return (
-        _fields(messages)
-        .withColumn("reason", quarantine_reason())
-        .where(F.col("reason").isNotNull())
-        .select("msg_id", "value", "reason")
-    )
+    f = _fields(messages).withColumn("reason", quarantine_reason())
+    return keep_where(f, F.col("reason").isNotNull(), ["msg_id", "value", "reason"])
 
 
 def baselines(baseline_lines: DataFrame) -> DataFrame:

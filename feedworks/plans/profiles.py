@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.json_check import validate_json
 from feedworks.functions.text import trim_ctl
+from feedworks.operators.filtering import keep_where
 from feedworks.sources import tables
 
 # The profile schema: an object or a string; when an object, an optional
@@ -37,12 +38,16 @@ def profile_json_validation(shoppers: DataFrame, schema=PROFILE_SCHEMA, refs=Non
 def shopper_profile_fields(shoppers: DataFrame, schema=PROFILE_SCHEMA, refs=None) -> DataFrame:
     parsed, is_valid, _ = validate_json(F.col("profile"), schema, refs)
     checked = shoppers.select("customer_id", "location", parsed.alias("v"), is_valid.alias("ok"))
-    objects = checked.where(F.col("ok") & F.schema_of_variant("v").startswith("OBJECT"))
-    return objects.select(
-        "customer_id",
-        F.try_variant_get("v", "$.address.city", "string").alias("city"),
-        F.try_variant_get("v", "$.age", "double").alias("age"),
-        F.upper(trim_ctl("location")).alias("location"),
+    keep = F.col("ok") & F.schema_of_variant("v").startswith("OBJECT")
+    return keep_where(
+        checked,
+        keep,
+        [
+            "customer_id",
+            F.try_variant_get("v", "$.address.city", "string").alias("city"),
+            F.try_variant_get("v", "$.age", "double").alias("age"),
+            F.upper(trim_ctl("location")).alias("location"),
+        ],
     )
 
 

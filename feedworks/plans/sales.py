@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import parse_decimal, trim_ctl
+from feedworks.operators.filtering import keep_where
 from feedworks.operators.joins import lookup_join, semi_join
 from feedworks.operators.ranking import keep_extreme
 from feedworks.session import write_table
@@ -190,8 +191,8 @@ def price_reason() -> F.Column:
 def split_prices(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readable rows, quarantined rows with the reason)."""
     tagged = purchases.withColumn("reason", price_reason())
-    readable = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantined = tagged.where(F.col("reason").isNotNull()).select("transaction_id", "sell_price", "reason")
+    readable = keep_where(tagged, F.col("reason").isNull(), purchases.columns)
+    quarantined = keep_where(tagged, F.col("reason").isNotNull(), ["transaction_id", "sell_price", "reason"])
     return readable, quarantined
 
 
