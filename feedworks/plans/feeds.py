@@ -211,7 +211,8 @@ def run_config_transpose(spark, tables_dir, output_path: str | None = None):
     result = transpose(_lines(spark, tables_dir))
     stored = write_table(result, "transpose")
     if output_path:
-        write_csv(stored, output_path, partition_by=["file"])
+        # One task per archive, so each archive's folder gets one CSV file.
+        write_csv(stored.repartition("file"), output_path, partition_by=["file"])
     return stored
 
 

@@ -10,8 +10,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one feed table.  Column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one feed table.  Column pruning and filters reach the scan.
+
+    A table stored as very few splits (one large row group, say) would run
+    all per-row work before the first shuffle in as many tasks; such a table
+    is spread round-robin over the cluster's cores.  A table with enough
+    splits, as any large table has, is read as it is.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 <= cores:
+        df = df.repartition(cores)
+    return df
 
 
 def load_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
