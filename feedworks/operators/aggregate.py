@@ -92,3 +92,23 @@ def map_by_key(df: DataFrame, keys: Sequence[str], k: str, v: str, order: Sequen
     return latest.groupBy(*keys).agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col(k), F.col("__last.__v"))))).alias("map")
     )
+
+
+def min_row_by_key(df: DataFrame, keys: Sequence[str], by: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """The whole row with the lowest ``by`` per key (NULL ``by`` ignored);
+    ties go to the lowest ``tiebreak`` values, NULLs last.
+
+    One ``min`` over an ordered struct: a two-phase aggregate, so a key with
+    many rows is reduced in every task before the shuffle.
+    """
+    rest = [c for c in df.columns if c not in keys and c != by and c not in tiebreak]
+    order = [F.col(by)]
+    for t in tiebreak:
+        order += [F.col(t).isNull().alias(f"__null_{t}"), F.col(t)]
+    best = F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("__best")
+    return (
+        df.where(F.col(by).isNotNull())
+        .groupBy(*keys)
+        .agg(best)
+        .select(*keys, *[F.col(f"__best.{c}").alias(c) for c in df.columns if c not in keys])
+    )

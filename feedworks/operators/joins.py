@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimensions up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 # A key holding at least this share of the fact rows is handled as a heavy key.
 HEAVY_SHARE = 0.01
 
@@ -83,6 +83,33 @@ def lookup_join(
     return hot_facts.join(F.broadcast(hot_dim), keys, how).unionByName(cold_facts.join(dim, keys, how))
 
 
+def lookup(
+    df: DataFrame,
+    dim: DataFrame,
+    key: str | Sequence[str],
+    value: str,
+    default=None,
+    strict: bool = False,
+) -> DataFrame:
+    """Attach ``dim``'s ``value`` to each row by key; never multiplies rows
+    when ``dim`` is unique on the key.
+
+    A miss gives ``default`` (a matched NULL stays NULL); with ``strict`` a
+    miss fails the query instead.  The check sits in a filter, so pruning the
+    value column cannot skip it.
+    """
+    keys = _keys(key)
+    hit = "__lookup_hit"
+    side = dim.select(*keys, F.col(value), F.lit(True).alias(hit))
+    joined = lookup_join(df, side, keys, "left")
+    if strict:
+        joined = joined.where(
+            F.when(F.col(hit).isNull(), F.raise_error(F.lit(f"lookup of {value} found no row"))).otherwise(F.lit(True))
+        )
+    filled = F.when(F.col(hit), F.col(value)).otherwise(F.lit(default))
+    return joined.withColumn(value, filled).drop(hit)
+
+
 def semi_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Facts whose key exists in ``dim`` (each fact at most once)."""
     keys = _keys(on)

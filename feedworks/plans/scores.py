@@ -12,6 +12,8 @@ are joined back to the responses as a broadcast lookup.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,66 +23,83 @@ from feedworks.sources.delimited import read_csv
 
 SECTIONS = ["qt", "vb", "ra"]
 RESPONSES_SCHEMA = "student_id bigint, question_set string, qt int, vb int, ra int"
-KEY = "question_set"
+KEYS = ["question_set"]
 
 
-def _null_safe_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("__set_missing", F.col(KEY).isNull()).withColumn("__set", F.coalesce(F.col(KEY), F.lit("")))
+def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Each key as (is-null flag, value with NULL replaced), so NULL groups join like any value."""
+    cols = []
+    for i, k in enumerate(keys):
+        df = df.withColumn(f"__k{i}_missing", F.col(k).isNull()).withColumn(
+            f"__k{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))
+        )
+        cols += [f"__k{i}_missing", f"__k{i}"]
+    return df, cols
 
 
-def _set_stats(scores: DataFrame) -> DataFrame:
+def _group_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    keyed, key_cols = _null_safe_keys(df, keys)
     aggs = []
-    for s in SECTIONS:
-        aggs += [F.sum(s).cast("bigint").alias(f"__sum_{s}"), F.count(s).alias(f"__n_{s}")]
-    return _null_safe_key(scores).groupBy("__set_missing", "__set").agg(*aggs)
+    for m in measures:
+        aggs += [F.sum(m).alias(f"__sum_{m}"), F.count(m).alias(f"__n_{m}")]
+    return keyed.groupBy(*key_cols).agg(*aggs), key_cols
 
 
-def group_averages(scores: DataFrame) -> DataFrame:
-    return scores.groupBy(KEY).agg(*[F.avg(s).alias(s) for s in SECTIONS])
+def group_averages(scores: DataFrame, keys: Sequence[str] = KEYS, measures: Sequence[str] = SECTIONS) -> DataFrame:
+    """Mean of each measure's non-NULL values per group, under the measure's own name."""
+    return scores.groupBy(*keys).agg(*[F.avg(m).alias(m) for m in measures])
 
 
-def _with_stats(scores: DataFrame) -> DataFrame:
-    """Every response beside its set's sums and counts (a strict lookup:
-    a response without a set row fails the query)."""
-    stats = _set_stats(scores).withColumn("__hit", F.lit(True))
-    joined = lookup_join(_null_safe_key(scores), stats, ["__set_missing", "__set"], "left")
+def with_group_stats(scores: DataFrame, keys: Sequence[str] = KEYS, measures: Sequence[str] = SECTIONS) -> DataFrame:
+    """Every row beside its group's sums and counts (a strict lookup: a row
+    without a group row fails the query).  NULL keys form their own group."""
+    stats, key_cols = _group_stats(scores, keys, measures)
+    stats = stats.withColumn("__hit", F.lit(True))
+    keyed, _ = _null_safe_keys(scores, keys)
+    joined = lookup_join(keyed, stats, key_cols, "left")
     return joined.where(
-        F.when(F.col("__hit").isNull(), F.raise_error(F.lit("response without a question-set row"))).otherwise(
-            F.lit(True)
-        )
+        F.when(F.col("__hit").isNull(), F.raise_error(F.lit("row without a group row"))).otherwise(F.lit(True))
     )
 
 
-def _below(s: str) -> F.Column:
-    return F.col(s).isNotNull() & (F.col(s).cast("bigint") * F.col(f"__n_{s}") < F.col(f"__sum_{s}"))
+def _below(m: str) -> F.Column:
+    """Strictly below the group mean, exactly: value * count < sum."""
+    return F.col(m).isNotNull() & (F.col(m).cast("decimal(38,10)") * F.col(f"__n_{m}") < F.col(f"__sum_{m}"))
 
 
-def below_group_average(scores: DataFrame) -> DataFrame:
-    """Whole responses with any section strictly below its set mean, repeats kept."""
-    cond = _below(SECTIONS[0]) | _below(SECTIONS[1]) | _below(SECTIONS[2])
-    return _with_stats(scores).where(cond).select("student_id", KEY, *SECTIONS)
+def _any_below(measures: Sequence[str]) -> F.Column:
+    cond = F.lit(False)
+    for m in measures:
+        cond = cond | _below(m)
+    return cond
+
+
+def below_group_average(scores: DataFrame, keys: Sequence[str] = KEYS, measures: Sequence[str] = SECTIONS) -> DataFrame:
+    """Whole rows with any measure strictly below its group mean, repeats kept."""
+    return with_group_stats(scores, keys, measures).where(_any_below(measures)).select(*scores.columns)
 
 
 def below_average_first10(scores: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` below-average responses by all columns ascending, NULLs first (top-k, no global sort)."""
-    order = [F.col(c).asc_nulls_first() for c in ["student_id", KEY, *SECTIONS]]
-    return below_group_average(scores).orderBy(*order).limit(n)
+    order = [F.col(c).asc_nulls_first() for c in ["student_id", *KEYS, *SECTIONS]]
+    return below_group_average(scores).select("student_id", *KEYS, *SECTIONS).orderBy(*order).limit(n)
 
 
 def scores_with_set_averages(scores: DataFrame) -> DataFrame:
-    avg = {s: (F.col(f"__sum_{s}") / F.col(f"__n_{s}")).cast("double") for s in SECTIONS}
-    return _with_stats(scores).select(
-        "student_id", KEY, *SECTIONS, *[F.when(F.col(f"__n_{s}") > 0, avg[s]).alias(f"avg_{s}") for s in SECTIONS]
-    )
+    w = with_group_stats(scores)
+    avgs = [
+        F.when(F.col(f"__n_{m}") > 0, (F.col(f"__sum_{m}") / F.col(f"__n_{m}")).cast("double")).alias(f"avg_{m}")
+        for m in SECTIONS
+    ]
+    return w.select("student_id", *KEYS, *SECTIONS, *avgs)
 
 
 def below_average_counts_per_set(scores: DataFrame) -> DataFrame:
-    w = _with_stats(scores)
-    any_below = _below(SECTIONS[0]) | _below(SECTIONS[1]) | _below(SECTIONS[2])
-    return w.groupBy(KEY).agg(
+    w = with_group_stats(scores)
+    return w.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("responses"),
-        *[F.count(F.when(_below(s), F.lit(1))).alias(f"below_{s}") for s in SECTIONS],
-        F.count(F.when(any_below, F.lit(1))).alias("below_any"),
+        *[F.count(F.when(_below(m), F.lit(1))).alias(f"below_{m}") for m in SECTIONS],
+        F.count(F.when(_any_below(SECTIONS), F.lit(1))).alias("below_any"),
     )
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from feedworks.operators.aggregate import group_aggregate
 from feedworks.operators.derive import derive_columns
 from feedworks.operators.joins import join_all
+from feedworks.operators.metadata import attach_metadata
 from feedworks.operators.reconcile import Rule, reconcile
 from feedworks.session import write_table
 from feedworks.sources import tables
-from feedworks.sources.delimited import read_csv
+from feedworks.sources.delimited import read_csv, write_csv
+from feedworks.sources.properties import read_properties
 from feedworks.sources.spec import read_source
 
 # Grouping: trades per booking system and currency.
@@ -69,6 +71,49 @@ def derive_columns_job(spark: SparkSession, input_path: str, outputs: Mapping =
     return derive_columns(read_csv(spark, input_path, infer=True), outputs)
 
 
+# ---------------------------------------------------------------- one configuration, several jobs
+
+def transpose_files(spark: SparkSession, section: Mapping) -> DataFrame:
+    """Append side-file keys to every row of a header CSV data file.
+
+    ``section``: ``dataFile`` (header CSV, all text), ``envFile`` (``k=v``
+    lines), ``columns`` (``'date:INT,...'``) and optional ``outputpath``
+    (header CSV sink, skipped when absent).
+    """
+    data = read_csv(spark, section["dataFile"], infer=False).withColumn("__feed", F.lit(1))
+    props = read_properties(spark, section["envFile"]).withColumn("__feed", F.lit(1))
+    out = attach_metadata(data, props, section["columns"], by="__feed", missing="error").drop("__feed")
+    if section.get("outputpath"):
+        write_csv(out, section["outputpath"])
+    return out
+
+
+def run_job(spark: SparkSession, config: str | Mapping) -> dict[str, DataFrame]:
+    """Run the ``transposeFile``, ``joinFile`` and ``grouping`` sections of a
+    job configuration as independent jobs; returns each section's result.
+
+    ``joinFile``: ``inputs`` (source specs, aliased a, b, c... in order) and
+    ``joinCondition``.  ``grouping``: ``input`` (a source spec),
+    ``groupByColumn`` and ``aggregatedColumn``.
+    """
+    cfg = load_config(config)
+    known = {"transposeFile", "joinFile", "grouping"}
+    unknown = set(cfg) - known
+    if unknown:
+        raise ValueError(f"unknown job sections: {sorted(unknown)}")
+    results: dict[str, DataFrame] = {}
+    if "transposeFile" in cfg:
+        results["transposeFile"] = transpose_files(spark, cfg["transposeFile"])
+    if "joinFile" in cfg:
+        section = cfg["joinFile"]
+        results["joinFile"] = config_join_job(spark, section["inputs"], section["joinCondition"])
+    if "grouping" in cfg:
+        section = cfg["grouping"]
+        df = read_source(spark, section["input"])
+        results["grouping"] = group_aggregate(df, section["groupByColumn"], section["aggregatedColumn"])
+    return results
+
+
 # ---------------------------------------------------------------- plans over tables
 
 def side(trades: DataFrame, system: str) -> DataFrame:

@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole, which suits side files and metadata; large data
     files should go through ``spark.read.text``.
     """
-    whole = spark.read.option("wholetext", True).text(path).select(F.input_file_name().alias("file"), "value")
+    whole = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), "value")
     # A final newline ends the last line; it does not start an empty one.
     body = F.regexp_replace("value", r"\n\z", "")
     lines = whole.select("file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
@@ -53,3 +53,10 @@ def latest_properties(
         kv = kv.where(F.col("key").isin(wanted))
     last = F.max(F.struct(F.col("line_no"), F.col("value"))).alias("__last")
     return kv.groupBy(*by, "key").agg(last).select(*by, "key", F.col("__last.value").alias("value"))
+
+
+def read_properties(
+    spark: SparkSession, path: str, keys: Sequence[str] | None = None, ignore_case: bool = True
+) -> DataFrame:
+    """``key=value`` files as one row per (file, key), the last line winning."""
+    return latest_properties(read_lines(spark, path), keys=keys, ignore_case=ignore_case)
