@@ -16,19 +16,17 @@ def keep_extreme(
 ) -> DataFrame:
     """Rows whose ``value`` equals the max (``largest``) or min of their group.
 
-    NULL values never win.  Without ``partition_by`` the extreme is one global
-    aggregate (partial aggregation in every task, then a single row), joined
-    back by value as a broadcast of that one row, so no task ever holds the
-    whole input.  With ``partition_by`` it is a windowed max/min; callers use
-    it after an aggregation, where a group is small.
+    NULL values never win.  The test is ``rank() == 1``: Spark plans it with a
+    partial window-group limit, so every task first keeps only its own tied
+    winners and only those meet in the final window, and the input is
+    computed once.  With ``partition_by`` the window is per group; callers
+    use it after an aggregation, where a group is small.
     """
-    agg = F.max if largest else F.min
-    if not partition_by:
-        best = df.where(F.col(value).isNotNull()).agg(agg(value).alias("__best"))
-        return df.join(F.broadcast(best), F.col(value) == F.col("__best"), "inner").drop("__best")
-    w = Window.partitionBy(*partition_by)
+    order = F.col(value).desc() if largest else F.col(value).asc()
+    w = Window.partitionBy(*partition_by).orderBy(order) if partition_by else Window.orderBy(order)
     return (
-        df.withColumn("__best", agg(value).over(w))
-        .where(F.col(value) == F.col("__best"))
-        .drop("__best")
+        df.where(F.col(value).isNotNull())
+        .withColumn("__rank", F.rank().over(w))
+        .where(F.col("__rank") == 1)
+        .drop("__rank")
     )

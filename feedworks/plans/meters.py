@@ -85,12 +85,10 @@ def baselines(baseline_lines: DataFrame) -> DataFrame:
     A last line with a NULL average means no baseline; customers without one
     are dropped.
     """
-    last = F.max(F.struct(F.col("line_no"), F.col("avg_kwh"))).alias("__last")
     return (
         baseline_lines.select(trim_ctl("customer_id").alias("customer_id"), "line_no", "avg_kwh")
         .groupBy("customer_id")
-        .agg(last)
-        .select("customer_id", F.col("__last.avg_kwh").alias("avg_kwh"))
+        .agg(F.max_by("avg_kwh", "line_no").alias("avg_kwh"))
         .where(F.col("avg_kwh").isNotNull())
     )
 
@@ -139,12 +137,11 @@ def meter_alerts(messages: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def first_arrivals(messages: DataFrame) -> DataFrame:
     """One reading per (customer, reading time): the smallest msg_id wins."""
-    first = F.min(F.struct(F.col("msg_id"), F.col("kwh"))).alias("__first")
+    # Fixed-width buffers (min and min_by), so Spark plans a hash aggregate.
     return (
         valid_readings(messages)
         .groupBy("customer_id", "reading_ts")
-        .agg(first)
-        .select("customer_id", "reading_ts", F.col("__first.kwh").alias("kwh"), F.col("__first.msg_id").alias("msg_id"))
+        .agg(F.min_by("kwh", "msg_id").alias("kwh"), F.min("msg_id").alias("msg_id"))
     )
 
 
