@@ -211,8 +211,11 @@ def run_config_transpose(spark, tables_dir, output_path: str | None = None):
     result = transpose(_lines(spark, tables_dir))
     stored = write_table(result, "transpose")
     if output_path:
-        # One task per archive, so each archive's folder gets one CSV file.
-        write_csv(stored.repartition("file"), output_path, partition_by=["file"])
+        # All rows of an archive in one task, so its folder gets one CSV file;
+        # an explicit count keeps adaptive execution from merging the writes
+        # into a few tasks.
+        spread = stored.repartition(spark.sparkContext.defaultParallelism, "file")
+        write_csv(spread, output_path, partition_by=["file"])
     return stored
 
 
