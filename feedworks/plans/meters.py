@@ -13,6 +13,8 @@ off the shuffle; the reading-time order uses a distributed sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,19 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     return parsed(messages).select("msg_id", "customer_id", "reading_ts", "kwh", "valid")
 
 
-def valid_readings(messages: DataFrame) -> DataFrame:
-    """Readable readings with their arrival time; every arrival kept."""
+READING_COLUMNS = ("msg_id", "customer_id", "reading_ts", "kwh", "arrival_ts")
+
+
+def valid_readings(messages: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
+    """Readable readings with their arrival time; every arrival kept.
+
+    ``columns`` names what the caller uses: the rows leave through a
+    generator, which the optimizer cannot prune, so unused message columns
+    would otherwise still be read from storage.
+    """
     f = _fields(messages)
     ok = F.col("customer_id").isNotNull() & F.col("reading_ts").isNotNull() & F.col("kwh").isNotNull()
-    return keep_where(f, ok, ["msg_id", "customer_id", "reading_ts", "kwh", "arrival_ts"])
+    return keep_where(f, ok, list(columns))
 
 
 def quarantine_reason() -> F.Column:
@@ -98,11 +108,12 @@ def with_baseline(readings: DataFrame, baseline: DataFrame) -> DataFrame:
     return lookup_join(readings, baseline, "customer_id", "inner")
 
 
-def readings_above_baseline(messages: DataFrame, baseline_lines: DataFrame) -> DataFrame:
-    joined = with_baseline(valid_readings(messages), baselines(baseline_lines))
-    return joined.where(F.col("kwh") > F.col("avg_kwh")).select(
-        "msg_id", "customer_id", "reading_ts", "kwh", "avg_kwh", "arrival_ts"
-    )
+def readings_above_baseline(messages: DataFrame, baseline_lines: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """Every valid reading strictly above its customer's baseline (customers
+    without one are absent); ``with_arrival`` keeps the arrival time."""
+    cols = ["msg_id", "customer_id", "reading_ts", "kwh"] + (["arrival_ts"] if with_arrival else [])
+    joined = with_baseline(valid_readings(messages, cols), baselines(baseline_lines))
+    return joined.where(F.col("kwh") > F.col("avg_kwh")).select(*cols[:4], "avg_kwh", *cols[4:])
 
 
 def windowed_count(df: DataFrame, time_col: str, length: str, slide: str) -> DataFrame:
@@ -115,7 +126,7 @@ def windowed_count(df: DataFrame, time_col: str, length: str, slide: str) -> Dat
 
 
 def arrival_window_counts(messages: DataFrame, baseline_lines: DataFrame) -> DataFrame:
-    above = readings_above_baseline(messages, baseline_lines)
+    above = readings_above_baseline(messages, baseline_lines, with_arrival=True)
     return windowed_count(above, "arrival_ts", ARRIVAL_WINDOW, ARRIVAL_SLIDE)
 
 
@@ -130,7 +141,7 @@ def meter_alerts(messages: DataFrame, baseline: DataFrame) -> DataFrame:
     ``baseline`` is the per-customer lookup of ``baselines``.  Works on a batch
     table and on a stream; the stream form adds a watermark to bound state.
     """
-    joined = with_baseline(valid_readings(messages), baseline)
+    joined = with_baseline(valid_readings(messages, ["customer_id", "reading_ts", "kwh", "arrival_ts"]), baseline)
     counted = timely(joined.where(F.col("kwh") > F.col("avg_kwh")))
     return windowed_count(counted, "reading_ts", ALERT_WINDOW, ALERT_SLIDE)
 
@@ -139,7 +150,7 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     """One reading per (customer, reading time): the smallest msg_id wins."""
     # Fixed-width buffers (min and min_by), so Spark plans a hash aggregate.
     return (
-        valid_readings(messages)
+        valid_readings(messages, ["msg_id", "customer_id", "reading_ts", "kwh"])
         .groupBy("customer_id", "reading_ts")
         .agg(F.min_by("kwh", "msg_id").alias("kwh"), F.min("msg_id").alias("msg_id"))
     )
@@ -154,7 +165,7 @@ def meter_daily_usage(first: DataFrame) -> DataFrame:
 
 
 def late_reading_counts(messages: DataFrame) -> DataFrame:
-    r = valid_readings(messages)
+    r = valid_readings(messages, ["customer_id", "reading_ts", "arrival_ts"])
     late = F.col("arrival_ts") > F.col("reading_ts") + F.expr(f"INTERVAL {ALERT_LATENESS}")
     return r.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -166,7 +177,7 @@ def late_reading_counts(messages: DataFrame) -> DataFrame:
 def approx_kwh_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("kwh", [0.5, 0.95], accuracy)
     return (
-        valid_readings(messages)
+        valid_readings(messages, ["customer_id", "kwh"])
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("readings"), q.alias("__q"))
         .select("customer_id", "readings", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"))
@@ -191,9 +202,42 @@ def read_baseline_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_reading_file(
+    spark: SparkSession,
+    path: str,
+    fields: tuple[int, int, int] = (0, 1, 4),
+    header: bool = True,
+) -> DataFrame:
+    """Meter history files: comma-separated lines whose fields at positions
+    ``fields`` (0-based) are customer, day-first time and kWh.  Only a first
+    line that does not parse as a reading is skipped as a header; every other
+    line is kept, unreadable ones with NULLs."""
+    parts = split_fields(F.col("value"), ",")
+    c, t, k = fields
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file"),
+        trim_ctl(F.get(parts, c)).alias("customer_id"),
+        reading_time(F.get(parts, t)).alias("reading_ts"),
+        parse_double(F.get(parts, k)).alias("kwh"),
+        F.monotonically_increasing_id().alias("__row"),
+    )
+    if header:
+        first = lines.groupBy("file").agg(F.min("__row").alias("__first"))
+        lines = lines.join(F.broadcast(first), "file", "left").where(
+            ~((F.col("__row") == F.col("__first")) & F.col("reading_ts").isNull())
+        )
+    return lines.select("customer_id", "reading_ts", "kwh")
+
+
+def sort_readings(readings: DataFrame) -> DataFrame:
+    """Readable readings in reading-time order, numbered (ties by customer and kWh)."""
+    ok = readings.where(F.col("reading_ts").isNotNull() & F.col("customer_id").isNotNull())
+    return global_position(ok, [F.col("reading_ts"), F.col("customer_id"), F.col("kwh")])
+
+
 def reading_history_order(messages: DataFrame) -> DataFrame:
     """Valid readings numbered by (reading_ts, customer_id, kwh, msg_id)."""
-    r = valid_readings(messages).select("msg_id", "customer_id", "reading_ts", "kwh")
+    r = valid_readings(messages, ["msg_id", "customer_id", "reading_ts", "kwh"])
     return global_position(r, [F.col("reading_ts"), F.col("customer_id"), F.col("kwh"), F.col("msg_id")])
 
 
@@ -212,7 +256,7 @@ def run_parse_readings(spark, tables_dir):
 
 
 def run_readings_above_baseline(spark, tables_dir):
-    return readings_above_baseline(_messages(spark, tables_dir), _baseline_lines(spark, tables_dir)).drop("arrival_ts")
+    return readings_above_baseline(_messages(spark, tables_dir), _baseline_lines(spark, tables_dir))
 
 
 def run_arrival_window_counts(spark, tables_dir):

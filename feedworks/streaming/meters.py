@@ -44,7 +44,9 @@ class StreamRun:
 
 def alert_counts(messages: DataFrame, baseline: DataFrame) -> DataFrame:
     """The alert plan with the state bound (watermark on reading time)."""
-    readings = meters.valid_readings(messages).withWatermark("reading_ts", meters.ALERT_LATENESS)
+    readings = meters.valid_readings(messages, ["customer_id", "reading_ts", "kwh", "arrival_ts"]).withWatermark(
+        "reading_ts", meters.ALERT_LATENESS
+    )
     joined = meters.with_baseline(readings, baseline)
     counted = meters.timely(joined.where(F.col("kwh") > F.col("avg_kwh")))
     return meters.windowed_count(counted, "reading_ts", meters.ALERT_WINDOW, meters.ALERT_SLIDE)

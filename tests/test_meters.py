@@ -105,3 +105,40 @@ def test_alert_stream_resumes_from_checkpoint(spark, tmp_path):
     assert ("2026-01-01T10:00:00", 3) in second
     assert ("2026-01-01T09:15:00", 1) in second
     assert ("2026-01-01T10:30:00", 1) in second
+
+
+def test_dedup_stream_keeps_the_first_arrival_across_restarts(spark, tmp_path):
+    schema = "msg_id bigint, partition int, offset bigint, arrival_ts string, value string"
+
+    def batch(rows, name):
+        spark.createDataFrame(rows, schema).selectExpr(
+            "msg_id", "partition", "offset", "cast(arrival_ts as timestamp) as arrival_ts", "value"
+        ).write.parquet(str(tmp_path / "src" / name))
+
+    batch([(10, 0, 0, "2026-01-02 10:01:00", "C1,02/01/2026 10:00,1.0"),
+           (11, 0, 1, "2026-01-02 10:16:00", "C1,02/01/2026 10:15,2.0")], "b1")
+    run = smeters.StreamRun(str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    src_schema = spark.read.parquet(str(tmp_path / "src" / "b1")).schema
+
+    def go():
+        stream = spark.readStream.schema(src_schema).parquet(str(tmp_path / "src" / "*"))
+        q, sink = smeters.dedup_readings_stream(stream, run, available_now=True)
+        q.awaitTermination()
+        return {(r.reading_ts.isoformat(), r.kwh, r.msg_id) for r in sink.latest(spark, smeters.FIRST_KEYS).collect()}
+
+    assert go() == {("2026-01-02T10:00:00", 1.0, 10), ("2026-01-02T10:15:00", 2.0, 11)}
+    # A redelivered copy and a conflicting late value arrive days later.
+    batch([(50, 0, 2, "2026-01-05 09:00:00", "C1,02/01/2026 10:00,9.0"),
+           (51, 0, 3, "2026-01-05 09:00:01", "C1,02/01/2026 10:30,3.0")], "b2")
+    assert go() == {("2026-01-02T10:00:00", 1.0, 10), ("2026-01-02T10:15:00", 2.0, 11), ("2026-01-02T10:30:00", 3.0, 51)}
+
+
+def test_history_files_skip_only_a_header(spark, tmp_path):
+    (tmp_path / "h.csv").write_text(
+        "customer,time,a,b,kwh\n"
+        "C2,02/01/2026 10:00 AM,x,y,1.5\n"
+        "C1,01/02/2026 09:00,x,y,0.5\n"
+        "C1,02/01/2026 10:00,x,y,2.5\n"
+    )
+    got = meters.sort_readings(meters.read_reading_file(spark, str(tmp_path / "h.csv"))).orderBy("position").collect()
+    assert [(r.customer_id, r.kwh, r.position) for r in got] == [("C1", 2.5, 1), ("C2", 1.5, 2), ("C1", 0.5, 3)]
