@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.session import write_table
+
 # Dimensions up to this many rows are broadcast to every task.
 BROADCAST_ROWS = 1_000_000
 # A key holding at least this share of the fact rows is handled as a heavy key.
@@ -57,15 +59,22 @@ def lookup_join(
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
     heavy_share: float = HEAVY_SHARE,
+    materialize: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on equal keys (NULL keys never match).
 
     ``how`` is ``inner`` or ``left``.  The output has the key columns once,
     then the other fact columns, then the other dimension columns.
+
+    ``materialize`` writes ``dim`` to the shared folder first; use it when
+    ``dim`` is itself computed (an aggregate, say), so that sizing it and
+    joining it do not compute it twice.
     """
     keys = _keys(on)
     if how not in ("inner", "left"):
         raise ValueError(f"lookup_join supports inner and left joins, not {how!r}")
+    if materialize and not dim.isStreaming:
+        dim = write_table(dim, "lookup")
     if row_count_at_most(dim, broadcast_rows):
         return facts.join(F.broadcast(dim), keys, how)
     if facts.isStreaming:

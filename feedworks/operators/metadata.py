@@ -47,7 +47,7 @@ def attach_metadata(
         *[F.max(F.when(F.col("key") == F.lit(k.lower()), F.col("value"))).alias(f"__m{i}") for i, (k, _) in enumerate(wanted)],
         F.lit(True).alias("__has_props"),
     )
-    joined = lookup_join(data, per_file, by, "left")
+    joined = lookup_join(data, per_file, by, "left", materialize=True)
     if missing == "error":
         for i, (k, _) in enumerate(wanted):
             absent = F.col(f"__m{i}").isNull()

@@ -103,9 +103,11 @@ def baselines(baseline_lines: DataFrame) -> DataFrame:
     )
 
 
-def with_baseline(readings: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Readings of customers with a baseline, beside it."""
-    return lookup_join(readings, baseline, "customer_id", "inner")
+def with_baseline(readings: DataFrame, baseline: DataFrame, stored: bool = False) -> DataFrame:
+    """Readings of customers with a baseline, beside it.  The baseline is an
+    aggregate, so it is stored once before it is sized and joined, unless
+    ``stored`` says it already is."""
+    return lookup_join(readings, baseline, "customer_id", "inner", materialize=not stored)
 
 
 def readings_above_baseline(messages: DataFrame, baseline_lines: DataFrame, with_arrival: bool = False) -> DataFrame:

@@ -56,7 +56,7 @@ def with_group_stats(scores: DataFrame, keys: Sequence[str] = KEYS, measures: Se
     stats, key_cols = _group_stats(scores, keys, measures)
     stats = stats.withColumn("__hit", F.lit(True))
     keyed, _ = _null_safe_keys(scores, keys)
-    joined = lookup_join(keyed, stats, key_cols, "left")
+    joined = lookup_join(keyed, stats, key_cols, "left", materialize=True)
     return joined.where(
         F.when(F.col("__hit").isNull(), F.raise_error(F.lit("row without a group row"))).otherwise(F.lit(True))
     )

@@ -25,9 +25,17 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one feed table as a file stream (new files are picked up as they land)."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read one feed table as a file stream (new files are picked up as they land).
+
+    Files are split like the batch table; when that gives too few tasks for
+    the cluster, each micro-batch is spread round-robin, as ``load`` does.
+    """
+    static = spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.readStream.schema(static.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    stream = reader.parquet(tables_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if static.rdd.getNumPartitions() * 4 <= cores:
+        stream = stream.repartition(cores)
+    return stream

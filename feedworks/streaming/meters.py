@@ -47,7 +47,7 @@ def alert_counts(messages: DataFrame, baseline: DataFrame) -> DataFrame:
     readings = meters.valid_readings(messages, ["customer_id", "reading_ts", "kwh", "arrival_ts"]).withWatermark(
         "reading_ts", meters.ALERT_LATENESS
     )
-    joined = meters.with_baseline(readings, baseline)
+    joined = meters.with_baseline(readings, baseline, stored=True)
     counted = meters.timely(joined.where(F.col("kwh") > F.col("avg_kwh")))
     return meters.windowed_count(counted, "reading_ts", meters.ALERT_WINDOW, meters.ALERT_SLIDE)
 
