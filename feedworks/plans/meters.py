@@ -243,6 +243,38 @@ def reading_history_order(messages: DataFrame) -> DataFrame:
     return global_position(r, [F.col("reading_ts"), F.col("customer_id"), F.col("kwh"), F.col("msg_id")])
 
 
+# ---------------------------------------------------------------- feed quality
+
+def redelivered_messages(messages: DataFrame) -> DataFrame:
+    """Message texts delivered more than once (an at-least-once topic
+    redelivers): per repeated value, how often it came and when."""
+    return (
+        messages.groupBy("value")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("msg_id").alias("first_msg_id"),
+            F.min("arrival_ts").alias("first_arrival"),
+            F.max("arrival_ts").alias("last_arrival"),
+        )
+        .where(F.col("deliveries") > 1)
+    )
+
+
+def conflicting_readings(messages: DataFrame) -> DataFrame:
+    """(customer, reading time) pairs whose valid readings disagree on kWh."""
+    r = valid_readings(messages, ["customer_id", "reading_ts", "kwh"])
+    return (
+        r.groupBy("customer_id", "reading_ts")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_distinct("kwh").alias("distinct_kwh"),
+            F.min("kwh").alias("min_kwh"),
+            F.max("kwh").alias("max_kwh"),
+        )
+        .where(F.col("distinct_kwh") > 1)
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,3 +326,11 @@ def run_baseline_recompute(spark, tables_dir):
     stored = write_table(result, "baseline_recompute")
     write_baseline_file(stored, new_output_path(spark, "baseline_file"))
     return stored
+
+
+def run_redelivered_messages(spark, tables_dir):
+    return redelivered_messages(_messages(spark, tables_dir))
+
+
+def run_conflicting_readings(spark, tables_dir):
+    return conflicting_readings(_messages(spark, tables_dir))

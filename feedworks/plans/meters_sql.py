@@ -68,3 +68,13 @@ FROM v GROUP BY customer_id"""
 
 BASELINE_RECOMPUTE_SQL = _PARSED + """
 SELECT customer_id, count(*) AS readings, avg(kwh) AS avg_kwh FROM f1 GROUP BY customer_id"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT value, count(*) AS deliveries, min(msg_id) AS first_msg_id, min(arrival_ts) AS first_arrival,
+       max(arrival_ts) AS last_arrival
+FROM meter_readings GROUP BY value HAVING count(*) > 1"""
+
+CONFLICTING_READINGS_SQL = _PARSED + """
+SELECT customer_id, reading_ts, count(*) AS readings, count(DISTINCT kwh) AS distinct_kwh, min(kwh) AS min_kwh,
+       max(kwh) AS max_kwh
+FROM v GROUP BY customer_id, reading_ts HAVING count(DISTINCT kwh) > 1"""

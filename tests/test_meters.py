@@ -20,6 +20,8 @@ CASES = [
     (smeters.run_meter_alerts_stream, q.METER_ALERTS_SQL),
     (smeters.run_dedup_readings_stream, q.DEDUP_READINGS_SQL),
     (smeters.run_meter_message_quarantine, q.METER_MESSAGE_QUARANTINE_SQL),
+    (meters.run_redelivered_messages, q.REDELIVERED_MESSAGES_SQL),
+    (meters.run_conflicting_readings, q.CONFLICTING_READINGS_SQL),
 ]
 
 
