@@ -38,6 +38,7 @@ PLAYER_FIELDS = ["first_name", "last_name", "country", "match", "score"]
 # ---------------------------------------------------------------- side files
 
 def properties_scan(lines: DataFrame, keys=SCAN_KEYS) -> DataFrame:
+    """Per archive and chosen side-file key (lower case), the value of its last line."""
     side = lines.where(F.col("entry") == F.lit(SIDE_ENTRY))
     return latest_properties(side, keys=keys).select("file", "key", "value")
 
@@ -171,6 +172,7 @@ def latest_score_maps(players: DataFrame, score: F.Column) -> DataFrame:
 
 
 def player_score_maps(lines: DataFrame) -> DataFrame:
+    """Per player, a map from match to the text score of its last line."""
     return latest_score_maps(player_lines(lines), F.col("score"))
 
 

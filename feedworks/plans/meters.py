@@ -56,6 +56,7 @@ def parsed(messages: DataFrame) -> DataFrame:
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:
+    """Every message split into customer, reading time and kWh, with a validity flag."""
     return parsed(messages).select("msg_id", "customer_id", "reading_ts", "kwh", "valid")
 
 
@@ -159,6 +160,7 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
 
 
 def meter_daily_usage(first: DataFrame) -> DataFrame:
+    """Readings, total and peak kWh per customer and UTC day (first arrivals only)."""
     return first.groupBy("customer_id", utc_date(F.col("reading_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("kwh").alias("kwh_total"),
@@ -167,6 +169,7 @@ def meter_daily_usage(first: DataFrame) -> DataFrame:
 
 
 def late_reading_counts(messages: DataFrame) -> DataFrame:
+    """Per customer: readings, those arriving over 2 hours late, and the largest delay in seconds."""
     r = valid_readings(messages, ["customer_id", "reading_ts", "arrival_ts"])
     late = F.col("arrival_ts") > F.col("reading_ts") + F.expr(f"INTERVAL {ALERT_LATENESS}")
     return r.groupBy("customer_id").agg(
@@ -177,6 +180,7 @@ def late_reading_counts(messages: DataFrame) -> DataFrame:
 
 
 def approx_kwh_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per customer: reading count and approximate median and 95th percentile of kWh."""
     q = F.percentile_approx("kwh", [0.5, 0.95], accuracy)
     return (
         valid_readings(messages, ["customer_id", "kwh"])
@@ -187,6 +191,7 @@ def approx_kwh_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def baseline_recompute(first: DataFrame) -> DataFrame:
+    """A fresh baseline per customer: the mean kWh of its first-arrival readings."""
     return first.groupBy("customer_id").agg(F.count(F.lit(1)).alias("readings"), F.avg("kwh").alias("avg_kwh"))
 
 

@@ -15,6 +15,7 @@ from feedworks.sources.risk import read_risk_records
 
 
 def flatten_points(records: DataFrame) -> DataFrame:
+    """One row per axis point (one row with NULL point fields for a record without points)."""
     exploded = records.select(
         "*", F.posexplode_outer("axisDetails.axisPoints").alias("__pos", "__point")
     )
@@ -34,6 +35,7 @@ def flatten_points(records: DataFrame) -> DataFrame:
 
 
 def measure_totals(records: DataFrame) -> DataFrame:
+    """Per valuation date, measure and unit: records, axis points and the total measure value."""
     points = F.col("axisDetails.axisPoints")
     values = F.filter(F.transform(points, lambda p: p["measureValue"]), lambda v: v.isNotNull())
     per_record = records.select(

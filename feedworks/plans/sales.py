@@ -86,6 +86,7 @@ def sales_join(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- aggregates
 
 def units_by_item_location(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Units (joined transactions) per trimmed item and customer location, NULLs as their own groups."""
     return (
         _per_customer_item(purchases, shoppers)
         .groupBy("item_description", "location")
@@ -152,6 +153,7 @@ def sales_by_location(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- winners
 
 def top_location_per_item(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """For each item, every location where it sold the most units (ties kept)."""
     per = units_by_item_location(shoppers, purchases)
     return keep_extreme(per, "units", partition_by=["item_description"], largest=True).select(
         "item_description", "location", "units"
@@ -159,19 +161,23 @@ def top_location_per_item(shoppers: DataFrame, purchases: DataFrame) -> DataFram
 
 
 def top_customer_by_items(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The customer or customers with the most items (ties kept)."""
     return keep_extreme(items_by_customer(shoppers, purchases), "itemcount", largest=True)
 
 
 def top_customer_by_spend(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The customer or customers who spent the most (NULL spend ignored, ties kept)."""
     return keep_extreme(spend_by_customer(shoppers, purchases), "spend", largest=True)
 
 
 def bottom_item_by_revenue(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The item or items with the least revenue (NULL item and NULL revenue ignored)."""
     per = revenue_by_item(shoppers, purchases).where(F.col("item_description").isNotNull())
     return keep_extreme(per, "revenue", largest=False)
 
 
 def bottom_item_by_units(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The item or items with the fewest units (NULL item ignored)."""
     per = units_by_item(shoppers, purchases).where(F.col("item_description").isNotNull())
     return keep_extreme(per, "units", largest=False)
 
