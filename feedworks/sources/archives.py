@@ -1,8 +1,10 @@
 """ZIP archives read in parallel as binary files, never extracted to disk.
 
 Each archive is one ``binaryFile`` row (Spark keeps a file's bytes in one
-value, so an archive must stay under 2 GB); a task opens it in memory and
-emits one row per entry with the entry's lines, batch by batch.  Scale comes
+value, so an archive must stay under 2 GB); a task opens it in memory.  The
+line reader streams each entry and emits lines in bounded batches; the entry
+reader emits one row per entry with all its lines, for jobs whose output is
+the whole entry.  Scale comes
 from many archives, spread over all tasks.  Directory entries are skipped.
 
 The only Python stage of the package: opening a ZIP needs ``zipfile``.  The
@@ -15,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ENTRY_SCHEMA = "archive string, entry string, lines array<string>"
+LINE_SCHEMA = "archive string, entry string, line_no int, line string"
+# Lines per Arrow batch handed back to the JVM by the line reader.
+LINES_PER_BATCH = 8192
 # An entry larger than this (uncompressed) fails the read instead of exhausting a task's memory.
 MAX_ENTRY_BYTES = 1 << 30
 # Entries per Arrow batch handed back to the JVM.
@@ -32,13 +37,7 @@ def read_zip_entries(
     the newline that ends the last line does not start an empty one.
     ``archive`` is the archive's path relative to ``root`` when given.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
+    files = _zip_files(spark, path)
     prefix = None if root is None else root.rstrip("/") + "/"
     cap = max_entry_bytes
     per_batch = ENTRIES_PER_BATCH
@@ -85,8 +84,76 @@ def read_zip_entries(
     return files.mapInArrow(extract, ENTRY_SCHEMA)
 
 
+def _zip_files(spark: SparkSession, path: str) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "content")
+    )
+
+
+def read_zip_lines(
+    spark: SparkSession,
+    path: str,
+    root: str | None = None,
+    lines_per_batch: int = LINES_PER_BATCH,
+) -> DataFrame:
+    """Every line of every file entry of every ``*.zip`` under ``path``:
+    (archive, entry, line_no, line), line numbers 1-based.
+
+    Entries are decompressed as a stream and lines leave in batches of
+    ``lines_per_batch``, so a task never holds a whole entry.  Lines split on
+    ``\n`` only; a final newline does not start an empty line.
+    """
+    prefix = None if root is None else root.rstrip("/") + "/"
+    per_batch = lines_per_batch
+
+    def extract(batches):
+        import io
+        import zipfile
+
+        import pyarrow as pa
+
+        schema = pa.schema(
+            [("archive", pa.string()), ("entry", pa.string()), ("line_no", pa.int32()), ("line", pa.string())]
+        )
+        out = {"archive": [], "entry": [], "line_no": [], "line": []}
+
+        def flush():
+            batch = pa.RecordBatch.from_pydict(out, schema=schema)
+            for k in out:
+                out[k] = []
+            return batch
+
+        for batch in batches:
+            for p, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                name = p
+                if prefix is not None:
+                    at = p.find(prefix)
+                    name = p[at + len(prefix):] if at >= 0 else p
+                with zipfile.ZipFile(io.BytesIO(blob)) as z:
+                    for info in z.infolist():
+                        if info.is_dir():
+                            continue
+                        with z.open(info) as raw:
+                            text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+                            for n, line in enumerate(text, start=1):
+                                out["archive"].append(name)
+                                out["entry"].append(info.filename)
+                                out["line_no"].append(n)
+                                out["line"].append(line[:-1] if line.endswith("\n") else line)
+                                if len(out["line"]) >= per_batch:
+                                    yield flush()
+        if out["line"]:
+            yield flush()
+
+    return _zip_files(spark, path).mapInArrow(extract, LINE_SCHEMA)
+
+
 def zip_lines(entries: DataFrame) -> DataFrame:
-    """Every line of every entry: (archive, entry, line_no, line), 1-based."""
+    """Every line of entries read whole: (archive, entry, line_no, line), 1-based."""
     return entries.select(
         "archive", "entry", F.posexplode("lines").alias("pos", "line")
     ).select("archive", "entry", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

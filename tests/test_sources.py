@@ -86,6 +86,8 @@ def test_zip_reader_reads_every_entry(spark, tmp_path):
         ("p0/a.zip", "data.txt", 4): "3,4\r", ("p0/a.zip", "env.txt", 1): "date=1", ("p0/a.zip", "env.txt", 2): "type=x",
         ("p0/a.zip", "envelope/readme.txt", 1): "hello", ("p0/a.zip", "envelope/readme.txt", 2): "world",
     }
+    streamed = archives.read_zip_lines(spark, str(root), root=str(root), lines_per_batch=3)
+    assert {(r.archive, r.entry, r.line_no): r.line for r in streamed.collect()} == lines
     texts = {(r.archive, r.entry): r.text for r in archives.route_entries(entries).collect()}
     assert texts[("p0/a.zip", "env.txt")] == "date=1####type=x"
     assert texts[("p0/a.zip", "envelope/readme.txt")] == "hello####world"
