@@ -2,6 +2,8 @@
 
 from feedworks.plans.sql_text import decimal_of, trim_ctl
 
+
+
 _JOINED = f"""
 WITH c AS (SELECT customer_id, {trim_ctl('location')} AS location FROM shoppers),
 t AS (

@@ -38,6 +38,4 @@ def mid_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(DATA_ROOT, "odd")
-    ) else os.path.join(DATA_ROOT, "odd")
+    return os.path.join(DATA_ROOT, "odd")

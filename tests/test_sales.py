@@ -88,3 +88,19 @@ def test_join_splits_heavy_keys_without_changing_rows(spark):
     assert sorted(map(tuple, split.select("k", "id", "v").collect())) == sorted(
         map(tuple, plain.select("k", "id", "v").collect())
     )
+
+
+def test_approximate_buyers_within_five_percent(spark, mid_dir):
+    from helpers import duckdb_rows
+
+    got = {r.item_description: (r.buyers, r.rows) for r in sales.run_approx_distinct_buyers_per_item(spark, mid_dir).collect()}
+    trim = q.trim_ctl("item_description")
+    want = duckdb_rows(
+        mid_dir,
+        f"SELECT {trim} AS item, count(DISTINCT customer_id), count(*) FROM purchases "
+        "WHERE customer_id IS NOT NULL AND item_description IS NOT NULL GROUP BY 1",
+    )
+    assert len(got) == len(want)
+    for item, exact, rows in want:
+        buyers, n = got[item]
+        assert n == rows and abs(buyers - exact) <= 0.05 * exact, (item, buyers, exact)
