@@ -179,8 +179,13 @@ def late_reading_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def approx_kwh_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per customer: reading count and approximate median and 95th percentile of kWh."""
+def approx_kwh_quantiles(messages: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per customer: reading count and approximate median and 95th percentile of kWh.
+
+    The rank of each returned value is within ``n / accuracy`` of its target
+    (exact below ``accuracy`` readings); the default keeps that ten times
+    inside 1% of the readings.
+    """
     q = F.percentile_approx("kwh", [0.5, 0.95], accuracy)
     return (
         valid_readings(messages, ["customer_id", "kwh"])

@@ -61,9 +61,12 @@ def test_parse_and_quarantine_reasons(spark):
                        8: "bad_kwh", 9: "too_few_fields"}
 
 
-def test_quantile_ranks_within_bound(spark, odd_dir):
-    got = {r.customer_id: r for r in meters.run_approx_kwh_quantiles(spark, odd_dir).collect()}
-    rows = duckdb_rows(odd_dir, q._PARSED + "SELECT customer_id, list(kwh ORDER BY kwh) FROM v GROUP BY 1")
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_quantile_ranks_within_bound(spark, odd_dir, mid_dir, which):
+    where = odd_dir if which == "odd" else mid_dir
+    got = {r.customer_id: r for r in meters.run_approx_kwh_quantiles(spark, where).collect()}
+    rows = duckdb_rows(where, q._PARSED + "SELECT customer_id, list(kwh ORDER BY kwh) FROM v GROUP BY 1")
+    assert max(len(v) for _, v in rows) > 1000 or which == "odd"
     assert len(rows) == len(got)
     for cust, values in rows:
         n = len(values)
