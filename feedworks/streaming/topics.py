@@ -21,30 +21,41 @@ def read_topic(
     topics: str,
     group: str | None = None,
     starting_offsets: str = "earliest",
+    min_partitions: int | None = None,
+    include_headers: bool = True,
 ) -> DataFrame:
     """Subscribe to ``topics`` (comma-separated).  ``group`` names the consumer
-    group; offsets themselves live in the query checkpoint."""
+    group; offsets themselves live in the query checkpoint.
+    ``min_partitions`` splits topic partitions into more tasks, for a topic
+    with fewer partitions than the cluster has cores."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
+        .option("includeHeaders", str(include_headers).lower())
     )
     if group:
         reader = reader.option("kafka.group.id", group)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return as_messages(reader.load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Project raw topic records to text key/value plus their position and arrival time."""
-    return records.select(
+    """Project raw topic records to text key/value plus their position,
+    arrival time and (when present) headers."""
+    cols = [
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("arrival_ts"),
-    )
+    ]
+    if "headers" in records.columns:
+        cols.append("headers")
+    return records.select(*cols)
 
 
 def to_records(df: DataFrame, value: str = "message", key: str | None = None) -> DataFrame:
