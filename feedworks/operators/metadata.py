@@ -45,7 +45,6 @@ def attach_metadata(
         raise MetadataError(f"metadata keys clash with data columns: {clash}")
     per_file = props.groupBy(by).agg(
         *[F.max(F.when(F.col("key") == F.lit(k.lower()), F.col("value"))).alias(f"__m{i}") for i, (k, _) in enumerate(wanted)],
-        F.lit(True).alias("__has_props"),
     )
     joined = lookup_join(data, per_file, by, "left", materialize=True)
     if missing == "error":

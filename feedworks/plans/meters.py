@@ -231,10 +231,12 @@ def read_reading_file(
         trim_ctl(F.get(parts, c)).alias("customer_id"),
         reading_time(F.get(parts, t)).alias("reading_ts"),
         parse_double(F.get(parts, k)).alias("kwh"),
+        F.input_file_block_start().alias("__split"),
         F.monotonically_increasing_id().alias("__row"),
     )
     if header:
-        first = lines.groupBy("file").agg(F.min("__row").alias("__first"))
+        # A file's first line is the first row of the split that starts at offset 0.
+        first = lines.groupBy("file").agg(F.min(F.when(F.col("__split") == 0, F.col("__row"))).alias("__first"))
         lines = lines.join(F.broadcast(first), "file", "left").where(
             ~((F.col("__row") == F.col("__first")) & F.col("reading_ts").isNull())
         )

@@ -147,3 +147,15 @@ def test_history_files_skip_only_a_header(spark, tmp_path):
     )
     got = meters.sort_readings(meters.read_reading_file(spark, str(tmp_path / "h.csv"))).orderBy("position").collect()
     assert [(r.customer_id, r.kwh, r.position) for r in got] == [("C1", 2.5, 1), ("C2", 1.5, 2), ("C1", 0.5, 3)]
+
+
+def test_history_header_found_when_a_file_spans_several_splits(spark, tmp_path):
+    rows = "".join(f"C{i % 7},{1 + i % 28:02d}/01/2026 {i % 24:02d}:00,x,y,{i % 10}.5\n" for i in range(40000))
+    (tmp_path / "big.csv").write_text("customer,time,a,b,kwh\n" + rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = meters.read_reading_file(spark, str(tmp_path / "big.csv"))
+        assert df.count() == 40000
+        assert df.where("reading_ts IS NULL").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
