@@ -39,3 +39,14 @@ def load_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     if static.rdd.getNumPartitions() * 4 <= cores:
         stream = stream.repartition(cores)
     return stream
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: list[str], prefix: str = "") -> list[str]:
+    """Expose feed tables as temporary views for Spark SQL, one per name
+    (``<prefix><name>``); returns the view names."""
+    views = []
+    for name in names:
+        view = f"{prefix}{name}"
+        spark.read.parquet(table_path(tables_dir, name)).createOrReplaceTempView(view)
+        views.append(view)
+    return views

@@ -139,3 +139,14 @@ def test_run_job_sections(spark, odd_dir, tmp_path):
     assert "a_record_id" in out["joinFile"].columns
     with pytest.raises(ValueError):
         trades.run_job(spark, {"unknownSection": {}})
+
+
+def test_views_for_sql_users(spark, odd_dir):
+    views = tables.register_views(spark, odd_dir, ["purchases", "shoppers"], prefix="feed_")
+    assert views == ["feed_purchases", "feed_shoppers"]
+    n = spark.sql(
+        "SELECT count(*) AS n FROM feed_purchases p JOIN feed_shoppers s ON p.customer_id = s.customer_id"
+    ).collect()[0].n
+    assert n == tables.load(spark, odd_dir, "purchases").join(
+        tables.load(spark, odd_dir, "shoppers").select("customer_id"), "customer_id"
+    ).count()
