@@ -19,7 +19,7 @@ import re
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -80,11 +80,14 @@ def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def _checks(value: Column, node: Mapping, where: str, refs: Mapping, seen: tuple[str, ...]) -> list[Column]:
-    """Error messages (NULL when fine) for ``value``, a variant that is present."""
+def _checks(
+    value: Column, node: Mapping, where: str, refs: Mapping, seen: tuple[str, ...], vtype: Column | None = None
+) -> list[Column]:
+    """Error messages (NULL when fine) for ``value``, a variant that is present;
+    ``vtype`` is its ``schema_of_variant`` when already computed."""
     node, seen = _resolve(node, refs, seen)
     out: list[Column] = []
-    vtype = F.schema_of_variant(value)
+    vtype = F.schema_of_variant(value) if vtype is None else vtype
     types = node.get("type")
     if types is not None:
         names = [types] if isinstance(types, str) else list(types)
@@ -150,18 +153,32 @@ def single_json_document(text: Column) -> Column:
     return pandas_udf(check, "boolean")(text)
 
 
-def validate_json(text: Column, schema: Mapping, refs: Mapping[str, Mapping] | None = None) -> tuple[Column, Column, Column]:
-    """(parsed variant, is_valid, errors) for a JSON text column.
-
-    The schema is checked first; ``errors`` is empty exactly when valid.
+def validate_json(
+    df: DataFrame,
+    column: str,
+    schema: Mapping,
+    refs: Mapping[str, Mapping] | None = None,
+    parsed: str = "json",
+) -> DataFrame:
+    """``df`` plus ``parsed`` (the document as a variant, NULL when it is not
+    a single well-formed JSON document), ``is_valid`` and ``errors`` (empty
+    exactly when valid).
+
+    The schema is checked first.  The document is parsed once into its own
+    column, as is its type; every constraint then reads those columns, so a
+    large document is never parsed or walked again per constraint.
     """
     refs = refs or {}
     check_schema(schema, refs)
-    parsed = F.when(single_json_document(text), F.try_parse_json(text))
+    text = F.col(column)
+    vtype = f"__{parsed}_type"
+    base = df.withColumn(parsed, F.when(single_json_document(text), F.try_parse_json(text))).withColumn(
+        vtype, F.schema_of_variant(F.col(parsed))
+    )
     syntax = (
         F.when(text.isNull(), F.lit("document is null"))
-        .when(parsed.isNull(), F.lit("not a single well-formed JSON document"))
+        .when(F.col(parsed).isNull(), F.lit("not a single well-formed JSON document"))
     )
-    msgs = [F.when(parsed.isNotNull(), m) for m in _checks(parsed, schema, "$", refs, ())]
-    errors = F.array_compact(F.array(syntax, *msgs))
-    return parsed, F.size(errors) == 0, errors
+    msgs = [F.when(F.col(parsed).isNotNull(), m) for m in _checks(F.col(parsed), schema, "$", refs, (), F.col(vtype))]
+    with_errors = base.withColumn("errors", F.array_compact(F.array(syntax, *msgs)))
+    return with_errors.withColumn("is_valid", F.size("errors") == 0).drop(vtype)

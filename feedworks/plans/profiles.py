@@ -32,15 +32,14 @@ PROFILE_SCHEMA = {
 
 def profile_json_validation(shoppers: DataFrame, schema=PROFILE_SCHEMA, refs=None) -> DataFrame:
     """Every customer with its profile verdict and the reasons when invalid."""
-    _, is_valid, errors = validate_json(F.col("profile"), schema, refs)
-    return shoppers.select("customer_id", is_valid.alias("is_valid"), errors.alias("errors"))
+    checked = validate_json(shoppers.select("customer_id", "profile"), "profile", schema, refs)
+    return checked.select("customer_id", "is_valid", "errors")
 
 
 def shopper_profile_fields(shoppers: DataFrame, schema=PROFILE_SCHEMA, refs=None) -> DataFrame:
     """City, age and normalised location of customers whose profile is a valid object."""
-    parsed, is_valid, _ = validate_json(F.col("profile"), schema, refs)
-    checked = shoppers.select("customer_id", "location", parsed.alias("v"), is_valid.alias("ok"))
-    keep = F.col("ok") & F.schema_of_variant("v").startswith("OBJECT")
+    checked = validate_json(shoppers.select("customer_id", "location", "profile"), "profile", schema, refs, parsed="v")
+    keep = F.col("is_valid") & F.schema_of_variant("v").startswith("OBJECT")
     return keep_where(
         checked,
         keep,
