@@ -80,7 +80,7 @@ def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def _checks(
+def _constraint_messages(
     value: Column, node: Mapping, where: str, refs: Mapping, seen: tuple[str, ...], vtype: Column | None = None
 ) -> list[Column]:
     """Error messages (NULL when fine) for ``value``, a variant that is present;
@@ -101,14 +101,14 @@ def _checks(
         out.append(F.when(is_object & ~present, F.lit(f"{where}: missing required property {key!r}")))
     for key, child in (node.get("properties") or {}).items():
         sub = F.variant_get(value, _path(key), "variant")
-        for msg in _checks(sub, child, f"{where}.{key}", refs, seen):
+        for msg in _constraint_messages(sub, child, f"{where}.{key}", refs, seen):
             out.append(F.when(is_object & sub.isNotNull(), msg))
     if "items" in node:
         arr = F.try_variant_get(value, "$", "array<variant>")
         item_schema = node["items"]
 
         def item_ok(x: Column) -> Column:
-            return F.size(F.array_compact(F.array(*_checks(x, item_schema, f"{where}[]", refs, seen)))) == 0
+            return F.size(F.array_compact(F.array(*_constraint_messages(x, item_schema, f"{where}[]", refs, seen)))) == 0
 
         out.append(
             F.when(
@@ -179,6 +179,6 @@ def validate_json(
         F.when(text.isNull(), F.lit("document is null"))
         .when(F.col(parsed).isNull(), F.lit("not a single well-formed JSON document"))
     )
-    msgs = [F.when(F.col(parsed).isNotNull(), m) for m in _checks(F.col(parsed), schema, "$", refs, (), F.col(vtype))]
+    msgs = [F.when(F.col(parsed).isNotNull(), m) for m in _constraint_messages(F.col(parsed), schema, "$", refs, (), F.col(vtype))]
     with_errors = base.withColumn("errors", F.array_compact(F.array(syntax, *msgs)))
     return with_errors.withColumn("is_valid", F.size("errors") == 0).drop(vtype)

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the landed-file jobs."""
+"""DuckDB SQL stating the results of the landed-file jobs."""
 
 from feedworks.plans.sql_text import trim_ctl, whole_of
 

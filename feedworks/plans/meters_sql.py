@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the meter jobs."""
+"""DuckDB SQL stating the results of the meter jobs."""
 
 from feedworks.plans.sql_text import double_of, trim_ctl
 

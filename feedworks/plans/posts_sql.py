@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the post jobs (RE2 has no look-behind, so the
+"""DuckDB SQL stating the results of the post jobs (RE2 has no look-behind, so the
 token boundary is matched as a consumed character)."""
 
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the pricing jobs."""
+"""DuckDB SQL stating the results of the pricing jobs."""
 
 from feedworks.plans.sql_text import decimal_of
 

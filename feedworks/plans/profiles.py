@@ -31,7 +31,7 @@ PROFILE_SCHEMA = {
 
 
 def profile_json_validation(shoppers: DataFrame, schema=PROFILE_SCHEMA, refs=None) -> DataFrame:
-    """Every customer with its profile verdict and the reasons when invalid."""
+    """Every customer with its profile check result and the reasons when invalid."""
     checked = validate_json(shoppers.select("customer_id", "profile"), "profile", schema, refs)
     return checked.select("customer_id", "is_valid", "errors")
 

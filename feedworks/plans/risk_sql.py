@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the risk jobs."""
+"""DuckDB SQL stating the results of the risk jobs."""
 
 RISK_RECORD_INGEST_SQL = """
 WITH r AS (SELECT *, axisDetails.axisPoints AS pts FROM risk_records),

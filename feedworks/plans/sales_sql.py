@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the sales jobs, over tables named as the feeds."""
+"""DuckDB SQL stating the results of the sales jobs, over tables named as the feeds."""
 
 from feedworks.plans.sql_text import decimal_of, trim_ctl
 

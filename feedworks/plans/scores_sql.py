@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the score jobs."""
+"""DuckDB SQL stating the results of the score jobs."""
 
 _STATS = """
 WITH g AS (

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the DuckDB reference queries of each plan module.
+"""SQL fragments shared by the DuckDB statements of each plan module.
 
 These are used only to state, in plain SQL, what a job returns, so the
 Spark plans can be checked against an independent engine.

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the trade jobs."""
+"""DuckDB SQL stating the results of the trade jobs."""
 
 GROUPING_SQL = """
 SELECT source_system, currency, CAST(min(amount) AS BIGINT) AS min_amount, CAST(max(amount) AS BIGINT) AS max_amount,

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same tables."""
+"""Comparison of Spark results with DuckDB statements of the same results over the same tables."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, run, sql):
+def test_matches_duckdb_statement_on_odd_rows(spark, odd_dir, run, sql):
     assert_same_rows(run(spark, odd_dir), odd_dir, sql)
 
 
