@@ -6,10 +6,10 @@ two ways:
 
 * a dimension whose row count is proven small (counted up to a bound) is
   broadcast, so the facts are never shuffled;
-* otherwise the heavy keys of the fact table are found with one distributed
-  aggregation (only keys above a share of the rows qualify, so at most
-  ``1 / share`` keys come back), their dimension rows (bounded by that key
-  count) are broadcast, and only the remaining facts take the shuffle join.
+* otherwise the heavy keys of the fact table are found in one pass of
+  Spark's frequent-items sketch (about ``1 / share`` candidates at most),
+  their dimension rows (bounded by that key count) are broadcast, and only
+  the remaining facts take the shuffle join.
 """
 
 from __future__ import annotations
@@ -37,19 +37,17 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-def heavy_keys(df: DataFrame, on: str | Sequence[str], share: float = HEAVY_SHARE) -> DataFrame:
-    """The keys holding at least ``share`` of all rows (at most ``1/share`` of them).
+def heavy_keys(df: DataFrame, on: str | Sequence[str], share: float = HEAVY_SHARE) -> list[tuple]:
+    """Candidate keys holding at least ``share`` of all rows.
 
-    One aggregation with map-side combine; the result is tiny by construction.
+    One pass of Spark's frequent-items sketch: every key above the share is
+    returned, with possibly a few lighter ones (harmless here); the sketch
+    keeps about ``1/share`` counters, so the list is small by construction.
     """
     keys = _keys(on)
-    counts = df.groupBy(*keys).count()
-    total = df.count()
-    return counts.where(F.col("count") >= F.lit(max(1, int(total * share)))).select(*keys)
-
-
-def _match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k] == right[k] for k in keys])
+    packed = df.select(F.struct(*[F.col(k) for k in keys]).alias("__key"))
+    found = packed.freqItems(["__key"], support=share).collect()[0][0]
+    return [tuple(row) for row in found]
 
 
 def lookup_join(
@@ -81,11 +79,12 @@ def lookup_join(
         # A stream cannot be counted up front; the stream-static join shuffles
         # each micro-batch, where adaptive execution splits skewed partitions.
         return facts.join(dim, keys, how)
-    hot = heavy_keys(facts.select(*keys).where(F.col(keys[0]).isNotNull()), keys, heavy_share)
-    hot_list = [tuple(r) for r in hot.collect()]
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    hot_list = heavy_keys(facts.select(*keys).where(present), keys, heavy_share)
     if not hot_list:
         return facts.join(dim, keys, how)
-    hot_keys_df = facts.sparkSession.createDataFrame(hot_list, hot.schema)
+    key_schema = facts.select(*keys).schema
+    hot_keys_df = facts.sparkSession.createDataFrame(hot_list, key_schema)
     hot_dim = dim.join(F.broadcast(hot_keys_df), keys, "left_semi")
     hot_facts = facts.join(F.broadcast(hot_keys_df), keys, "left_semi")
     cold_facts = facts.join(F.broadcast(hot_keys_df), keys, "left_anti")
@@ -156,7 +155,10 @@ def join_all(inputs: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame], pred
     aliased = [df.alias(a) for a, df in inputs]
     joined = aliased[0]
     for nxt in aliased[1:]:
-        joined = joined.crossJoin(nxt)
+        # No condition here: the predicate below filters the combination, and
+        # Catalyst moves each of its equalities into the join of the inputs
+        # it names.
+        joined = joined.join(nxt, how="inner")
     if predicate:
         joined = joined.where(F.expr(predicate))
     cols = []
