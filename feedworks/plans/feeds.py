@@ -19,7 +19,7 @@ from feedworks.functions.text import parse_int, parse_long, split_fields, trim_c
 from feedworks.operators.filtering import keep_where
 from feedworks.operators.metadata import attach_metadata
 from feedworks.operators.typing import lenient_cast, parse_type_list
-from feedworks.session import new_output_path, write_table
+from feedworks.session import default_parallelism, new_output_path, write_table
 from feedworks.sources import tables
 from feedworks.sources.delimited import fields_of_lines, write_csv
 from feedworks.sources.properties import key_values, latest_properties
@@ -216,7 +216,7 @@ def run_config_transpose(spark, tables_dir, output_path: str | None = None):
         # All rows of an archive in one task, so its folder gets one CSV file;
         # an explicit count keeps adaptive execution from merging the writes
         # into a few tasks.
-        spread = stored.repartition(spark.sparkContext.defaultParallelism, "file")
+        spread = stored.repartition(default_parallelism(spark) or 200, "file")
         write_csv(spread, output_path, partition_by=["file"])
     return stored
 

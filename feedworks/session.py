@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables."""
-    found = spark.sparkContext.getCheckpointDir()
+    found = None
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        found = None  # a session without a local SparkContext (Spark Connect)
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
@@ -42,3 +46,19 @@ def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = path or new_output_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def default_parallelism(spark: SparkSession) -> int | None:
+    """Cores available to the session, or None when the session cannot tell."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
+def split_count(df: DataFrame) -> int | None:
+    """How many tasks a scan of ``df`` starts with, or None when unknown."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedworks.session import default_parallelism, split_count
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -18,9 +20,14 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     splits, as any large table has, is read as it is.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= cores:
-        df = df.repartition(cores)
+    return _spread(df, df)
+
+
+def _spread(df: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cores when ``sized_by`` starts too few tasks."""
+    cores, splits = default_parallelism(df.sparkSession), split_count(sized_by)
+    if cores and splits is not None and splits * 4 <= cores:
+        return df.repartition(cores)
     return df
 
 
@@ -34,11 +41,7 @@ def load_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     reader = spark.readStream.schema(static.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(tables_dir)
-    cores = spark.sparkContext.defaultParallelism
-    if static.rdd.getNumPartitions() * 4 <= cores:
-        stream = stream.repartition(cores)
-    return stream
+    return _spread(reader.parquet(tables_dir), static)
 
 
 def register_views(spark: SparkSession, tables_dir: str, names: list[str], prefix: str = "") -> list[str]:
