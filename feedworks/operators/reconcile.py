@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 class RuleError(ValueError):
@@ -63,6 +64,10 @@ class Rule:
             missing = [c for c in (*self.keys, *self.compare) if c not in df.columns]
             if missing:
                 raise RuleError(f"{side} side lacks columns {missing}")
+        numeric = {f.name for f in left.schema.fields if isinstance(f.dataType, NumericType)}
+        loose = [c for c, t in self.tolerance.items() if t > 0 and c not in numeric]
+        if loose:
+            raise RuleError(f"tolerances only apply to numeric columns: {loose}")
 
 
 def _side(df: DataFrame, rule: Rule, prefix: str) -> DataFrame:
@@ -76,7 +81,8 @@ def reconcile(left: DataFrame, right: DataFrame, rule: Rule) -> DataFrame:
     """One row per key on either side: the keys, ``left_<c>``, ``right_<c>``
     and a status: ``duplicate`` (a side repeats the key; values NULL),
     ``left_only``, ``right_only``, ``match`` (every compared pair is NULL on
-    both sides or within tolerance) or ``break``."""
+    both sides, within tolerance for numbers, or equal for other types) or
+    ``break``."""
     rule.check(left, right)
     l = _side(left, rule, "left").alias("l")
     r = _side(right, rule, "right").alias("r")
@@ -85,10 +91,15 @@ def reconcile(left: DataFrame, right: DataFrame, rule: Rule) -> DataFrame:
     keys = [F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in rule.keys]
     ln, rn = F.col("__left_n"), F.col("__right_n")
     dup = F.coalesce(ln > 1, F.lit(False)) | F.coalesce(rn > 1, F.lit(False))
+    numeric = {f.name for f in left.schema.fields if isinstance(f.dataType, NumericType)}
     ok = F.lit(True)
     for c in rule.compare:
         lv, rv = F.col(f"left_{c}"), F.col(f"right_{c}")
-        ok = ok & ((lv.isNull() & rv.isNull()) | (F.abs(lv - rv) <= F.lit(rule.tolerance[c])))
+        if c in numeric:
+            same = (lv.isNull() & rv.isNull()) | (F.abs(lv - rv) <= F.lit(rule.tolerance[c]))
+        else:
+            same = lv.eqNullSafe(rv)
+        ok = ok & same
     status = (
         F.when(dup, F.lit("duplicate"))
         .when(rn.isNull(), F.lit("left_only"))

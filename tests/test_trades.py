@@ -79,3 +79,23 @@ def test_reconcile_statuses(spark):
         Rule.from_config({"matchingKey": "k", "reconKey": "amount", "tolerance": {"amount": -1}})
     with pytest.raises(RuleError):
         Rule.from_config({"matchingKey": [], "reconKey": "amount"})
+
+
+def test_reconcile_compares_text_exactly(spark):
+    left = spark.createDataFrame([(1, 10, "usd"), (2, 10, "eur"), (3, 5, None)], "k int, amount int, currency string")
+    right = spark.createDataFrame([(1, 10, "usd"), (2, 10, "EUR"), (3, 5, None)], "k int, amount int, currency string")
+    rule = Rule.from_config({"matchingKey": "k", "reconKey": "amount,currency", "tolerance": {"amount": 0}})
+    got = {r.k: (r.status, r.left_currency, r.right_currency) for r in reconcile(left, right, rule).collect()}
+    assert got == {1: ("match", "usd", "usd"), 2: ("break", "eur", "EUR"), 3: ("match", None, None)}
+    with pytest.raises(RuleError):
+        reconcile(left, right, Rule.from_config({"matchingKey": "k", "reconKey": "currency", "tolerance": {"currency": 1}}))
+
+
+def test_command_line_runner(spark, odd_dir, tmp_path, capsys):
+    from feedworks.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "sales.top_location_per_item" in listed and "trades.trade_recon_report" in listed
+    assert main(["trades.grouping", odd_dir, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
