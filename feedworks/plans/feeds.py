@@ -216,7 +216,8 @@ def run_config_transpose(spark, tables_dir, output_path: str | None = None):
         # All rows of an archive in one task, so its folder gets one CSV file;
         # an explicit count keeps adaptive execution from merging the writes
         # into a few tasks.
-        spread = stored.repartition(default_parallelism(spark) or 200, "file")
+        archives = stored.select("file").distinct().count()
+        spread = stored.repartition(max(1, min(archives, default_parallelism(spark) or archives)), "file")
         write_csv(spread, output_path, partition_by=["file"])
     return stored
 

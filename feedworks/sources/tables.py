@@ -23,12 +23,23 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return _spread(df, df)
 
 
+# Rows per task when an under-split table is spread (per-row parsing is the cost).
+ROWS_PER_TASK = 5_000
+
+
 def _spread(df: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cores when ``sized_by`` starts too few tasks."""
+    """Round-robin ``df`` when ``sized_by`` starts far fewer tasks than there are
+    cores and holds enough rows to keep more tasks busy.
+
+    The row count is only taken in that case (a footer-only count for a
+    Parquet table); a small table stays as it is, so a cluster never gets
+    thousands of near-empty tasks from it.
+    """
     cores, splits = default_parallelism(df.sparkSession), split_count(sized_by)
-    if cores and splits is not None and splits * 4 <= cores:
-        return df.repartition(cores)
-    return df
+    if not cores or splits is None or splits * 4 > cores:
+        return df
+    tasks = min(cores, sized_by.count() // ROWS_PER_TASK)
+    return df.repartition(tasks) if tasks >= 2 * splits else df
 
 
 def load_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
