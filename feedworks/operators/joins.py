@@ -4,8 +4,9 @@ A fact table may hold a third of its rows on one key.  A plain shuffle join
 would then send that third to a single task.  ``lookup_join`` avoids this in
 two ways:
 
-* a dimension whose row count is proven small (counted up to a bound) is
-  broadcast, so the facts are never shuffled;
+* a dimension proven small (its rows counted and its bytes summed, reading
+  at most one row past the bound) is broadcast, so the facts are never
+  shuffled;
 * otherwise the heavy keys of the fact table are found in one pass of
   Spark's frequent-items sketch (about ``1 / share`` candidates at most),
   their dimension rows (bounded by that key count) are broadcast, and only
@@ -32,11 +33,45 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+# ... and only while their data stays under this many bytes.
+BROADCAST_BYTES = 256 << 20
+
+_FIXED_WIDTH = {
+    "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "double": 8,
+    "date": 4, "timestamp": 8, "timestamp_ntz": 8,
+}
+
+
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows; scans no more than needed."""
     return df.limit(bound + 1).count() <= bound
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """The bytes a row's values take: fixed widths, text and binary by length,
+    nested values by the length of their JSON form."""
+    total = F.lit(0).cast("bigint")
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        if t in _FIXED_WIDTH:
+            total = total + F.lit(_FIXED_WIDTH[t])
+        elif t.startswith("decimal"):
+            total = total + F.lit(16)
+        elif t in ("string", "binary"):
+            total = total + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        else:
+            total = total + F.coalesce(F.octet_length(F.to_json(F.col(f.name))), F.lit(0))
+    return total
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most
+    ``max_bytes`` of data, measured over at most ``max_rows + 1`` rows."""
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
+    n, b = probe.collect()[0]
+    return n <= max_rows and (b or 0) <= max_bytes
+
+
 def heavy_keys(df: DataFrame, on: str | Sequence[str], share: float = HEAVY_SHARE) -> list[tuple]:
     """Candidate keys holding at least ``share`` of all rows.
 
@@ -73,7 +108,7 @@ def lookup_join(
         raise ValueError(f"lookup_join supports inner and left joins, not {how!r}")
     if materialize and not dim.isStreaming:
         dim = write_table(dim, "lookup")
-    if row_count_at_most(dim, broadcast_rows):
+    if fits_broadcast(dim, broadcast_rows):
         return facts.join(F.broadcast(dim), keys, how)
     if facts.isStreaming:
         # A stream cannot be counted up front; the stream-static join shuffles
@@ -122,7 +157,7 @@ def semi_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], broadca
     """Facts whose key exists in ``dim`` (each fact at most once)."""
     keys = _keys(on)
     dim_keys = dim.select(*keys)
-    if row_count_at_most(dim_keys, broadcast_rows):
+    if fits_broadcast(dim_keys, broadcast_rows):
         dim_keys = F.broadcast(dim_keys)
     return facts.join(dim_keys, keys, "left_semi")
 

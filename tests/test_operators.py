@@ -62,3 +62,12 @@ def test_global_position_is_a_gap_free_order(spark, values, parts):
     assert sorted(r.position for r in got) == list(range(1, len(values) + 1))
     assert [p for _, p in sorted(((r.v, r.id), r.position) for r in got)] == list(range(1, len(values) + 1))
     assert len(ordered) == len(values)
+
+
+def test_broadcast_guard_measures_rows_and_bytes(spark):
+    from feedworks.operators.joins import fits_broadcast
+
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k bigint, s string")
+    assert fits_broadcast(df, max_rows=50, max_bytes=50 * 108)
+    assert not fits_broadcast(df, max_rows=49, max_bytes=10**9)
+    assert not fits_broadcast(df, max_rows=1000, max_bytes=50 * 108 - 1)
