@@ -38,6 +38,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         "__part",
         (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
     )
+    # One row per sort partition: its size is set by the partition count, not the data.
     return (
         stored.join(F.broadcast(offsets), "__part")
         .withColumn(

@@ -237,7 +237,7 @@ def read_reading_file(
     if header:
         # A file's first line is the first row of the split that starts at offset 0.
         first = lines.groupBy("file").agg(F.min(F.when(F.col("__split") == 0, F.col("__row"))).alias("__first"))
-        lines = lines.join(F.broadcast(first), "file", "left").where(
+        lines = lookup_join(lines, first, "file", "left").where(
             ~((F.col("__row") == F.col("__first")) & F.col("reading_ts").isNull())
         )
     return lines.select("customer_id", "reading_ts", "kwh")
