@@ -23,25 +23,22 @@ from pyspark.sql import functions as F
 
 from feedworks.session import write_table
 
-# Dimensions up to this many rows are broadcast to every task.
+# Dimensions up to this many rows, holding at most this many bytes, are broadcast to every task.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 256 << 20
 # A key holding at least this share of the fact rows is handled as a heavy key.
 HEAVY_SHARE = 0.01
 
-
-def _keys(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
-
-
-# ... and only while their data stays under this many bytes.
-BROADCAST_BYTES = 256 << 20
-
 _FIXED_WIDTH = {
     "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "double": 8,
     "date": 4, "timestamp": 8, "timestamp_ntz": 8,
 }
 
 
+def _keys(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows; scans no more than needed."""
     return df.limit(bound + 1).count() <= bound
@@ -123,7 +120,9 @@ def lookup_join(
     hot_dim = dim.join(F.broadcast(hot_keys_df), keys, "left_semi")
     hot_facts = facts.join(F.broadcast(hot_keys_df), keys, "left_semi")
     cold_facts = facts.join(F.broadcast(hot_keys_df), keys, "left_anti")
-    return hot_facts.join(F.broadcast(hot_dim), keys, how).unionByName(cold_facts.join(dim, keys, how))
+    if fits_broadcast(hot_dim, broadcast_rows):
+        hot_dim = F.broadcast(hot_dim)
+    return hot_facts.join(hot_dim, keys, how).unionByName(cold_facts.join(dim, keys, how))
 
 
 def lookup(

@@ -88,6 +88,12 @@ def test_join_splits_heavy_keys_without_changing_rows(spark):
     assert sorted(map(tuple, split.select("k", "id", "v").collect())) == sorted(
         map(tuple, plain.select("k", "id", "v").collect())
     )
+    with_nulls = facts.union(spark.range(0, 20).select(F.lit(None).cast("bigint").alias("k"), F.col("id") + 10**6))
+    left = lookup_join(with_nulls, dim, "k", "left", broadcast_rows=10, heavy_share=0.05)
+    plain_left = with_nulls.join(dim, "k", "left")
+    assert sorted(map(tuple, left.select("k", "id", "v").collect()), key=repr) == sorted(
+        map(tuple, plain_left.select("k", "id", "v").collect()), key=repr
+    )
 
 
 def test_approximate_buyers_within_five_percent(spark, mid_dir):
