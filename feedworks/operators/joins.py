@@ -61,15 +61,18 @@ def _row_bytes(df: DataFrame) -> Column:
     return total
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most
-    ``max_bytes`` of data, measured over at most ``max_rows + 1`` rows."""
+    ``max_bytes`` of data, measured over at most ``max_rows + 1`` rows
+    (defaults: the module's ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``)."""
+    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
+    max_bytes = BROADCAST_BYTES if max_bytes is None else max_bytes
     probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
     n, b = probe.collect()[0]
     return n <= max_rows and (b or 0) <= max_bytes
 
 
-def heavy_keys(df: DataFrame, on: str | Sequence[str], share: float = HEAVY_SHARE) -> list[tuple]:
+def heavy_keys(df: DataFrame, on: str | Sequence[str], share: float | None = None) -> list[tuple]:
     """Candidate keys holding at least ``share`` of all rows.
 
     One pass of Spark's frequent-items sketch: every key above the share is
@@ -77,6 +80,7 @@ def heavy_keys(df: DataFrame, on: str | Sequence[str], share: float = HEAVY_SHAR
     keeps about ``1/share`` counters, so the list is small by construction.
     """
     keys = _keys(on)
+    share = HEAVY_SHARE if share is None else share
     packed = df.select(F.struct(*[F.col(k) for k in keys]).alias("__key"))
     found = packed.freqItems(["__key"], support=share).collect()[0][0]
     return [tuple(row) for row in found]
@@ -87,8 +91,8 @@ def lookup_join(
     dim: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
-    heavy_share: float = HEAVY_SHARE,
+    broadcast_rows: int | None = None,
+    heavy_share: float | None = None,
     materialize: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on equal keys (NULL keys never match).
@@ -152,7 +156,7 @@ def lookup(
     return joined.withColumn(value, filled).drop(hit)
 
 
-def semi_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def semi_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], broadcast_rows: int | None = None) -> DataFrame:
     """Facts whose key exists in ``dim`` (each fact at most once)."""
     keys = _keys(on)
     dim_keys = dim.select(*keys)
