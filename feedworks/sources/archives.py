@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.session import default_parallelism, write_table
+
 ENTRY_SCHEMA = "archive string, entry string, lines array<string>"
 LINE_SCHEMA = "archive string, entry string, line_no int, line string"
 # Lines per Arrow batch handed back to the JVM by the line reader.
@@ -152,6 +154,98 @@ def read_zip_lines(
     return _zip_files(spark, path).mapInArrow(extract, LINE_SCHEMA)
 
 
+def read_zip_lines_by_entry(
+    spark: SparkSession,
+    path: str,
+    root: str | None = None,
+    lines_per_batch: int = LINES_PER_BATCH,
+) -> DataFrame:
+    """As ``read_zip_lines``, but split by entry instead of by archive.
+
+    A first pass reads only each archive's central directory (the listing of
+    its entries); the (archive, entry) work items are then spread over the
+    tasks, and each task opens its archive with random access and
+    decompresses just its entry.  One archive holding a large share of the
+    data is thus read by many tasks.  Archives must be reachable from Python
+    through Arrow's filesystem layer (local or mounted paths, HDFS with
+    libhdfs, S3).
+    """
+    prefix = None if root is None else root.rstrip("/") + "/"
+    per_batch = lines_per_batch
+
+    def open_archive(uri):
+        from pyarrow import fs as pafs
+
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        if uri.startswith("s3a://"):
+            uri = "s3://" + uri[len("s3a://"):]
+        filesystem, inner = pafs.FileSystem.from_uri(uri)
+        return filesystem.open_input_file(inner)
+
+    def list_entries(batches):
+        import zipfile
+
+        import pyarrow as pa
+
+        for batch in batches:
+            out = {"path": [], "entry": []}
+            for p in batch.column("path").to_pylist():
+                with open_archive(p) as raw, zipfile.ZipFile(raw) as z:
+                    for info in z.infolist():
+                        if not info.is_dir():
+                            out["path"].append(p)
+                            out["entry"].append(info.filename)
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("path", pa.string()), ("entry", pa.string())]))
+
+    def read_entries(batches):
+        import io
+        import zipfile
+
+        import pyarrow as pa
+
+        schema = pa.schema(
+            [("archive", pa.string()), ("entry", pa.string()), ("line_no", pa.int32()), ("line", pa.string())]
+        )
+        out = {"archive": [], "entry": [], "line_no": [], "line": []}
+
+        def flush():
+            done = pa.RecordBatch.from_pydict(out, schema=schema)
+            for k in out:
+                out[k] = []
+            return done
+
+        for batch in batches:
+            for p, entry in zip(batch.column("path").to_pylist(), batch.column("entry").to_pylist()):
+                name = p
+                if prefix is not None:
+                    at = p.find(prefix)
+                    name = p[at + len(prefix):] if at >= 0 else p
+                with open_archive(p) as raw, zipfile.ZipFile(raw) as z, z.open(entry) as member:
+                    text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="\n")
+                    for n, line in enumerate(text, start=1):
+                        out["archive"].append(name)
+                        out["entry"].append(entry)
+                        out["line_no"].append(n)
+                        out["line"].append(line[:-1] if line.endswith("\n") else line)
+                        if len(out["line"]) >= per_batch:
+                            yield flush()
+        if out["line"]:
+            yield flush()
+
+    # Only the path column is selected, so no archive content is read here.
+    paths = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path")
+    )
+    entries = write_table(paths.mapInArrow(list_entries, "path string, entry string"), "zip_entries")
+    tasks = max(1, min(entries.count(), default_parallelism(spark) or 1))
+    return entries.repartition(tasks, "path", "entry").mapInArrow(read_entries, LINE_SCHEMA)
+
+
 def zip_lines(entries: DataFrame) -> DataFrame:
     """Every line of entries read whole: (archive, entry, line_no, line), 1-based."""
     return entries.select(

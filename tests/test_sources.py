@@ -88,6 +88,8 @@ def test_zip_reader_reads_every_entry(spark, tmp_path):
     }
     streamed = archives.read_zip_lines(spark, str(root), root=str(root), lines_per_batch=3)
     assert {(r.archive, r.entry, r.line_no): r.line for r in streamed.collect()} == lines
+    by_entry = archives.read_zip_lines_by_entry(spark, str(root), root=str(root), lines_per_batch=3)
+    assert {(r.archive, r.entry, r.line_no): r.line for r in by_entry.collect()} == lines
     texts = {(r.archive, r.entry): r.text for r in archives.route_entries(entries).collect()}
     assert texts[("p0/a.zip", "env.txt")] == "date=1####type=x"
     assert texts[("p0/a.zip", "envelope/readme.txt")] == "hello####world"
