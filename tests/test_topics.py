@@ -23,3 +23,14 @@ def test_rows_become_keyless_records(spark):
     df = spark.createDataFrame([(1, "m")], "post_id bigint, message string")
     assert to_records(df).columns == ["value"]
     assert to_records(df, key="post_id").collect()[0].key == "1"
+
+
+def test_arrival_ids_follow_arrival(spark):
+    from feedworks.streaming.topics import with_arrival_id
+
+    df = spark.createDataFrame(
+        [(0, dt.datetime(2026, 1, 1, 0, 0, 1)), (3, dt.datetime(2026, 1, 1, 0, 0, 0)), (1, dt.datetime(2026, 1, 1, 0, 0, 1))],
+        "partition int, arrival_ts timestamp",
+    )
+    ids = [r.partition for r in with_arrival_id(df).orderBy("msg_id").collect()]
+    assert ids == [3, 0, 1]
