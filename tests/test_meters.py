@@ -159,3 +159,26 @@ def test_history_header_found_when_a_file_spans_several_splits(spark, tmp_path):
         assert df.where("reading_ts IS NULL").count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_alert_stream_ignores_a_late_reading_in_a_later_batch(spark, tmp_path):
+    schema = "msg_id bigint, partition int, offset bigint, arrival_ts string, value string"
+
+    def batch(rows, name):
+        spark.createDataFrame(rows, schema).selectExpr(
+            "msg_id", "partition", "offset", "cast(arrival_ts as timestamp) as arrival_ts", "value"
+        ).write.parquet(str(tmp_path / "src" / name))
+
+    base = spark.createDataFrame([(1, "C1", "flat", 1.0)], "line_no bigint, customer_id string, tariff string, avg_kwh double")
+    batch([(1, 0, 0, "2026-01-03 12:01:00", "C1,03/01/2026 12:00,5.0")], "b1")
+    # The second batch: one reading on time, one taken at 06:00 but arriving at 12:20.
+    batch([(2, 0, 1, "2026-01-03 12:16:00", "C1,03/01/2026 12:15,5.0"),
+           (3, 0, 2, "2026-01-03 12:20:00", "C1,03/01/2026 06:00,5.0")], "b2")
+    src_schema = spark.read.parquet(str(tmp_path / "src" / "b1")).schema
+    run = smeters.StreamRun(str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    stream = spark.readStream.schema(src_schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "src" / "*"))
+    q, sink = smeters.meter_alerts_stream(stream, base, run, available_now=True)
+    q.awaitTermination()
+    got = {(r.window_start.isoformat(), r.readings) for r in sink.latest(spark, smeters.ALERT_KEYS).collect()}
+    assert ("2026-01-03T12:00:00", 2) in got and ("2026-01-03T11:15:00", 1) in got
+    assert not any(w.startswith("2026-01-03T05") or w.startswith("2026-01-03T06") for w, _ in got)
