@@ -164,11 +164,15 @@ def run_customer_product_join(spark, tables_dir):
     return join_all(t, CUSTOMER_PRODUCT_JOIN)
 
 
+# The columns each booking system's side is read with.
+TRADE_SIDE_SCHEMA = "record_id:LONG,source_system:STRING,asset_id:LONG,currency:STRING,amount:LONG,trade_type:STRING,name:STRING"
+
+
 def recon_specs(tables_dir: str) -> tuple[dict, dict]:
+    """Front office (left) and back office (right) as typed sources over the trade table."""
     path = tables.table_path(tables_dir, "trades")
-    left = {"datasource": "parquet", "location": path, "filter": "source_system = 'FO'"}
-    right = {"datasource": "parquet", "location": path, "filter": "source_system = 'BO'"}
-    return left, right
+    side = {"datasource": "parquet", "location": path, "schemaDetail": TRADE_SIDE_SCHEMA}
+    return {**side, "filter": "source_system = 'FO'"}, {**side, "filter": "source_system = 'BO'"}
 
 
 def run_trade_recon_report(spark, tables_dir):
