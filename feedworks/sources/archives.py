@@ -215,13 +215,26 @@ def read_zip_lines_by_entry(
                 out[k] = []
             return done
 
+        current = {"path": None, "raw": None, "zip": None}
+
+        def archive(p):
+            # Work items arrive sorted, so an archive stays open for all its entries here.
+            if current["path"] != p:
+                if current["zip"] is not None:
+                    current["zip"].close()
+                    current["raw"].close()
+                current["raw"] = open_archive(p)
+                current["zip"] = zipfile.ZipFile(current["raw"])
+                current["path"] = p
+            return current["zip"]
+
         for batch in batches:
             for p, entry in zip(batch.column("path").to_pylist(), batch.column("entry").to_pylist()):
                 name = p
                 if prefix is not None:
                     at = p.find(prefix)
                     name = p[at + len(prefix):] if at >= 0 else p
-                with open_archive(p) as raw, zipfile.ZipFile(raw) as z, z.open(entry) as member:
+                with archive(p).open(entry) as member:
                     text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="\n")
                     for n, line in enumerate(text, start=1):
                         out["archive"].append(name)
@@ -230,6 +243,9 @@ def read_zip_lines_by_entry(
                         out["line"].append(line[:-1] if line.endswith("\n") else line)
                         if len(out["line"]) >= per_batch:
                             yield flush()
+        if current["zip"] is not None:
+            current["zip"].close()
+            current["raw"].close()
         if out["line"]:
             yield flush()
 
@@ -243,7 +259,10 @@ def read_zip_lines_by_entry(
     )
     entries = write_table(paths.mapInArrow(list_entries, "path string, entry string"), "zip_entries")
     tasks = max(1, min(entries.count(), default_parallelism(spark) or 1))
-    return entries.repartition(tasks, "path", "entry").mapInArrow(read_entries, LINE_SCHEMA)
+    # Ranges of (archive, entry): an archive's entries stay together unless it
+    # is large enough to span several ranges, and then it spreads over tasks.
+    spread = entries.repartitionByRange(tasks, "path", "entry").sortWithinPartitions("path", "entry")
+    return spread.mapInArrow(read_entries, LINE_SCHEMA)
 
 
 def zip_lines(entries: DataFrame) -> DataFrame:
