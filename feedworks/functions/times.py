@@ -25,7 +25,7 @@ def reading_time(c: Column) -> Column:
     s = F.regexp_replace(trim_ctl(c), AM_PM_SUFFIX, "")
     parts = F.split(s, "[/ :]")
     day = F.try_to_date(F.concat_ws("-", F.get(parts, 2), F.get(parts, 1), F.get(parts, 0)), "yyyy-M-d")
-    hour, minute = F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int")
+    hour, minute = F.get(parts, 3).try_cast("int"), F.get(parts, 4).try_cast("int")
     seconds = F.unix_date(day).cast("bigint") * 86400 + hour * 3600 + minute * 60
     return F.when(s.rlike(DAY_FIRST) & (hour < 24) & (minute < 60), F.timestamp_seconds(seconds))
 
