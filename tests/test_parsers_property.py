@@ -40,11 +40,12 @@ field = st.one_of(
     ),
     st.builds(lambda a, b: f"{a}.{b}", st.integers(0, 999), st.integers(0, 999)),
     st.text(alphabet="0123456789.,-+ e", max_size=6),
+    st.text(alphabet="0123456789/: abAPM", max_size=20),
 )
 message = st.lists(field, min_size=0, max_size=5).map(",".join)
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(st.lists(message, min_size=1, max_size=30))
 def test_message_parser_matches_python(spark, values):
     rows = [(i, 0, i, dt.datetime(2026, 1, 1), v) for i, v in enumerate(values)]
