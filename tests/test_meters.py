@@ -182,3 +182,18 @@ def test_alert_stream_ignores_a_late_reading_in_a_later_batch(spark, tmp_path):
     got = {(r.window_start.isoformat(), r.readings) for r in sink.latest(spark, smeters.ALERT_KEYS).collect()}
     assert ("2026-01-03T12:00:00", 2) in got and ("2026-01-03T11:15:00", 1) in got
     assert not any(w.startswith("2026-01-03T05") or w.startswith("2026-01-03T06") for w, _ in got)
+
+
+def test_upsert_log_compaction_keeps_the_current_rows(spark, tmp_path):
+    from feedworks.streaming.sinks import UpsertLog
+
+    log = UpsertLog(str(tmp_path / "log"))
+    schema = "k string, v bigint"
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    assert log.compact(spark, ["k"]) == 1
+    log.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    got = {r.k: r.v for r in log.latest(spark, ["k"]).collect()}
+    assert got == {"a": 2, "b": 5, "c": 1}
+    assert log.compact(spark, ["k"]) == 2
+    assert {r.k: r.v for r in log.latest(spark, ["k"]).collect()} == got
