@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import parse_int, parse_long, split_fields, trim_ctl
 from feedworks.operators.filtering import keep_where
+from feedworks.operators.joins import lookup_join
 from feedworks.operators.metadata import attach_metadata
 from feedworks.operators.typing import lenient_cast, parse_type_list
 from feedworks.session import default_parallelism, new_output_path, write_table
@@ -98,31 +99,26 @@ def split_trade_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, failing
 
 
-def data_header(lines: DataFrame) -> list[str]:
-    """The column names of the data entries, from their first line.
+# The columns of the trade data entries, found by name in each archive's header line.
+DATA_COLUMNS = ["assetid", "currency", "amount", "tradeType", "name"]
 
-    All archives must share one header; at most two distinct header lines are
-    ever brought to the driver.
+
+def data_rows(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Data rows as text columns, each field found by name in its own
+    archive's header line (so archives may order their columns differently);
+    empty lines skipped, missing fields and columns NULL.
+
+    Headers are one small row per archive, joined to the data lines by file.
     """
-    heads = [
-        r.line
-        for r in lines.where((F.col("entry") == F.lit(DATA_ENTRY)) & (F.col("line_no") == 1))
-        .select(trim_ctl("line").alias("line"))
-        .distinct()
-        .limit(2)
-        .collect()
-    ]
-    if len(heads) != 1:
-        raise ValueError(f"data entries must share one header line, found {heads}")
-    return heads[0].split(",")
-
-
-def data_rows(lines: DataFrame, header: list[str] | None = None) -> DataFrame:
-    """Data rows as text columns named by the header; empty lines skipped,
-    missing fields NULL."""
-    header = header or data_header(lines)
-    rows = data_lines(lines).where(F.col("line") != F.lit(""))
-    return fields_of_lines(rows.select("file", "line"), "line", ",", header, trim=False).select("file", *header)
+    columns = columns or DATA_COLUMNS
+    data = lines.where(F.col("entry") == F.lit(DATA_ENTRY))
+    names = F.transform(split_fields(trim_ctl(F.col("line")), ","), lambda n: trim_ctl(n))
+    headers = data.where(F.col("line_no") == 1).select("file", names.alias("__header"))
+    rows = data.where((F.col("line_no") > 1) & (F.col("line") != F.lit(""))).select("file", "line")
+    joined = lookup_join(rows, headers, "file", "left", materialize=True)
+    parts = split_fields(F.col("line"), ",")
+    fields = [F.get(parts, F.array_position(F.col("__header"), F.lit(c)).cast("int") - 1).alias(c) for c in columns]
+    return joined.select("file", *fields)
 
 
 def side_properties(lines: DataFrame) -> DataFrame:

@@ -66,3 +66,12 @@ def test_later_bad_score_does_not_hide_an_earlier_good_one(spark):
     assert text.scores == {"m1": "ten", "m2": "5"}
     ints = feeds.int_player_score_maps(df).collect()[0]
     assert ints.scores == {"m1": 3, "m2": 5}
+
+
+def test_data_columns_found_by_name_in_each_header(spark):
+    rows = [("a.zip", "data.txt", 1, "assetid,currency,amount,tradeType,name"), ("a.zip", "data.txt", 2, "1,usd,10,BUY,acme"),
+            ("b.zip", "data.txt", 1, "name,assetid,amount,currency,tradeType\r"), ("b.zip", "data.txt", 2, "zen,2,20,eur,SELL"),
+            ("c.zip", "data.txt", 1, "assetid,amount"), ("c.zip", "data.txt", 2, "3,30"), ("c.zip", "data.txt", 3, "")]
+    got = sorted(map(tuple, feeds.data_rows(spark.createDataFrame(rows, LINES)).collect()))
+    assert got == [("a.zip", "1", "usd", "10", "BUY", "acme"), ("b.zip", "2", "eur", "20", "SELL", "zen"),
+                   ("c.zip", "3", None, "30", None, None)]
