@@ -15,33 +15,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.plans import meters
-from feedworks.session import new_output_path, write_table
+from feedworks.session import write_table
 from feedworks.sources import tables
-from feedworks.streaming.sinks import DEFAULT_TRIGGER, UpsertLog, run_to_end, start
+from feedworks.streaming.sinks import DEFAULT_TRIGGER, StreamRun, UpsertLog, run_to_end, start
 
 ALERT_KEYS = ["customer_id", "window_start"]
 FIRST_KEYS = ["customer_id", "reading_ts"]
 
 
-@dataclass
-class StreamRun:
-    """Where a streaming job keeps its checkpoint and output."""
-
-    checkpoint: str
-    output: str
-
-    @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> "StreamRun":
-        base = new_output_path(spark, f"streams/{name}")
-        return cls(f"{base}/checkpoint", f"{base}/output")
-
-
 def alert_counts(messages: DataFrame, baseline: DataFrame) -> DataFrame:
     """The alert plan with the state bound (watermark on reading time)."""
     readings = meters.valid_readings(messages, ["customer_id", "reading_ts", "kwh", "arrival_ts"]).withWatermark(
