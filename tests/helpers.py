@@ -52,9 +52,21 @@ def duckdb_rows(tables_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def _close(a, b) -> bool:
+    """Equal, or floats equal up to summation-order noise (sums and means of
+    doubles differ in the last bits between engines)."""
+    if a == b:
+        return True
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return False
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str):
     got = normalized_rows(spark_df.collect())
     want = normalized_rows(duckdb_rows(tables_dir, sql))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs duckdb {w}"
+        assert _close(g, w), f"first difference: spark {g} vs duckdb {w}"
