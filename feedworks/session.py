@@ -56,9 +56,3 @@ def default_parallelism(spark: SparkSession) -> int | None:
         return None
 
 
-def split_count(df: DataFrame) -> int | None:
-    """How many tasks a scan of ``df`` starts with, or None when unknown."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return None

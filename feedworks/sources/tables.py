@@ -4,55 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.session import default_parallelism, split_count
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one feed table.  Column pruning and filters reach the scan.
-
-    A table stored as very few splits (one large row group, say) would run
-    all per-row work before the first shuffle in as many tasks; such a table
-    is spread round-robin over the cluster's cores.  A table with enough
-    splits, as any large table has, is read as it is.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return _spread(df, df)
-
-
-# Rows per task when an under-split table is spread (per-row parsing is the cost).
-ROWS_PER_TASK = 5_000
-
-
-def _spread(df: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """Round-robin ``df`` when ``sized_by`` starts far fewer tasks than there are
-    cores and holds enough rows to keep more tasks busy.
-
-    The row count is only taken in that case (a footer-only count for a
-    Parquet table); a small table stays as it is, so a cluster never gets
-    thousands of near-empty tasks from it.
-    """
-    cores, splits = default_parallelism(df.sparkSession), split_count(sized_by)
-    if not cores or splits is None or splits * 4 > cores:
-        return df
-    tasks = min(cores, sized_by.count() // ROWS_PER_TASK)
-    return df.repartition(tasks) if tasks >= 2 * splits else df
+    """Read one feed table.  Column pruning and filters reach the scan."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def load_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one feed table as a file stream (new files are picked up as they land).
 
-    Files are split like the batch table; when that gives too few tasks for
-    the cluster, each micro-batch is spread round-robin, as ``load`` does.
+    The table may be a single file or a folder of part files: the path is a
+    pattern that matches either, since a stream cannot start from a file's
+    own path.
     """
-    static = spark.read.parquet(table_path(tables_dir, name))
-    reader = spark.readStream.schema(static.schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _spread(reader.parquet(tables_dir), static)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def register_views(spark: SparkSession, tables_dir: str, names: list[str], prefix: str = "") -> list[str]:
