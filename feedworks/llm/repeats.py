@@ -22,6 +22,7 @@ so ids may be null or repeated.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -143,6 +144,8 @@ def common_prefixes(text: bytes, order: np.ndarray, most: int) -> np.ndarray:
 
 def repeated_strings(parts: list[tuple[bytes, bool]], length: int) -> list[np.ndarray]:
     """For each stretch, which of its strings occur elsewhere; ``True`` marks a stretch that itself does."""
+    if not parts:
+        return []
     text = b"".join(part for part, _ in parts)
     sizes = np.array([len(part) for part, _ in parts])
     ends = np.cumsum(sizes)
@@ -214,7 +217,13 @@ def _compare_by_suffixes(groups: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compare(held: list[tuple]) -> pa.RecordBatch:
-            found = repeated_strings([(stretch, n > 1) for _, _, stretch, n in held], length)
+            # A stretch that is alone with its anchor has nothing to be compared with.
+            sizes = Counter(key for key, *_ in held)
+            several = iter(repeated_strings([(s, n > 1) for key, _, s, n in held if sizes[key] > 1], length))
+            found = [
+                next(several) if sizes[key] > 1 else np.full(len(s) - length + 1, n > 1)
+                for key, _, s, n in held
+            ]
             kept = [(key, id_, _runs(marks)) for (key, id_, _, _), marks in zip(held, found, strict=True) if marks.any()]
             columns = zip(*kept, strict=True) if kept else [[]] * 3
             kinds = (pa.int64(), pa.int64(), _RUNS)
