@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.llm.batches import free_name
+from feedworks.operators.filtering import keep_where
 from feedworks.sources import tables
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -154,21 +155,21 @@ def fit_label_model(cast: DataFrame, rounds: int = 20, settled: float = 0.01) ->
     total = reduce(lambda a, b: a + b, ballots)
     good = F.when(given == 0, 0.5).otherwise(0.5 + 0.45 * total / given)
     model = LabelModel(0.0, tuple({-1: 0.0, 0: 0.0, 1: 0.0} for _ in names))
+    each = F.explode(F.array(*(F.struct(F.lit(i).alias("rule"), b.alias("vote")) for i, b in enumerate(ballots))))
     for _ in range(rounds):
-        of = {True: F.col("documents") * good, False: F.col("documents") * (1 - good)}
-        sums = {(side, None): F.sum(n) for side, n in of.items()}
-        sums |= {
-            (side, i, vote): F.sum(F.when(b == vote, n).otherwise(0.0))
-            for side, n in of.items()
-            for i, b in enumerate(ballots)
-            for vote in (-1, 0, 1)
-        }
-        found = dict(zip(sums, counts.agg(*(F.coalesce(s, F.lit(0.0)) for s in sums.values())).first(), strict=True))
-        share = {key: log((n + 1) / (found[key[0], None] + 3)) for key, n in found.items() if len(key) == 3}
-        before, model = model, LabelModel(
-            log((found[True, None] + 1) / (found[False, None] + 1)),
-            tuple({v: share[True, i, v] - share[False, i, v] for v in (-1, 0, 1)} for i in range(len(names))),
+        weighed = counts.select("documents", good.alias("good"), each.alias("ballot"))
+        sums = weighed.groupBy("ballot").agg(
+            F.sum(F.col("documents") * F.col("good")), F.sum(F.col("documents") * (1 - F.col("good")))
         )
+        found = {(b.rule, b.vote): (yes, no) for b, yes, no in sums.collect()}
+        yes, no = (sum(found.get((0, v), (0.0, 0.0))[side] for v in (-1, 0, 1)) for side in (0, 1))
+
+        def ratio(rule: int, vote: int, yes: float = yes, no: float = no, found: dict = found) -> float:
+            a, b = found.get((rule, vote), (0.0, 0.0))
+            return log((a + 1) / (yes + 3)) - log((b + 1) / (no + 3))
+
+        added = tuple({v: ratio(i, v) for v in (-1, 0, 1)} for i in range(len(names)))
+        before, model = model, LabelModel(log((yes + 1) / (no + 1)), added)
         if abs(model.start - before.start) < settled:
             break
         good = model.probability(ballots)
@@ -177,7 +178,7 @@ def fit_label_model(cast: DataFrame, rounds: int = 20, settled: float = 0.01) ->
 
 def _ballots(measured: DataFrame, column: str) -> DataFrame:
     """The votes on documents that don't fail anyway."""
-    return measured.where(~base_failed(column)).select(*(v.alias(f"rule_{i}") for i, v in enumerate(votes(column))))
+    return keep_where(measured, ~base_failed(column), [v.alias(f"rule_{i}") for i, v in enumerate(votes(column))])
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -198,8 +199,8 @@ def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents, in their own columns, that neither fail outright nor are probably bad."""
     column = free_name(docs, "measures")
     model = fit_label_model(_ballots(with_measures(docs.select("text"), column), column))
-    kept = with_measures(docs, column)
-    return kept.where(~base_failed(column) & (model.probability(votes(column)) >= least)).drop(column)
+    good = ~base_failed(column) & (model.probability(votes(column)) >= least)
+    return keep_where(with_measures(docs, column), good, [F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
