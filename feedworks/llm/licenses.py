@@ -75,16 +75,23 @@ def _words(text: Column) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """The distinct words and pairs of neighbouring words."""
-    pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
-    return F.array_distinct(F.concat(words, pairs))
+    """The distinct words and pairs of neighbouring words.
+
+    ``words`` is bound once, as a filter on the result would otherwise split the
+    text again for every word.
+    """
+
+    def both(own: Column) -> Column:
+        return F.array_distinct(F.concat(own, F.transform(own, lambda w, i: F.concat_ws(" ", w, F.get(own, i + 1)))))
+
+    return F.get(F.transform(F.array(words), both), F.lit(0))
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``place`` and ``grams`` of each passage that has words."""
+    """``doc_id``, ``place`` and ``grams`` of each passage."""
     parts = docs.select("doc_id", F.posexplode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("place", "passage"))
-    words = parts.select("doc_id", F.col("place").cast("bigint").alias("place"), "passage", _words(F.col("passage")).alias("words"))
-    return words.where(F.size("words") > 0).select("doc_id", "place", "passage", _grams(F.col("words")).alias("grams"))
+    grams = _grams(_words(F.col("passage"))).alias("grams")
+    return parts.select("doc_id", F.col("place").cast("bigint").alias("place"), "passage", grams)
 
 
 class LicenseModel:
