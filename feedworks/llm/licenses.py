@@ -6,6 +6,9 @@ notices of no known license, and ordinary text apart.  It learns from the
 notices below and, as ordinary text, from the passages of a bounded sample of
 documents.
 
+Only passages that share a telling word pair with a notice are classified; a
+pattern over the plain text finds them, so other text is never split into words.
+
 A prediction counts only above the probability that hardly any passage of that
 sample reaches, and only if the passage holds most of the words of one of the
 family's notices.  What looks like a notice but fails either test is
@@ -15,9 +18,10 @@ family's notices.  What looks like a notice but fails either test is
 from __future__ import annotations
 
 from functools import reduce
+from itertools import groupby
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,10 +92,21 @@ def _grams(words: Column) -> Column:
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``place`` and ``grams`` of each passage."""
-    parts = docs.select("doc_id", F.posexplode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("place", "passage"))
-    grams = _grams(_words(F.col("passage"))).alias("grams")
-    return parts.select("doc_id", F.col("place").cast("bigint").alias("place"), "passage", grams)
+    """``place`` and ``passage`` of each passage, beside the other columns."""
+    others = [c for c in docs.columns if c != "text"]
+    parts = docs.select(*others, F.posexplode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("place", "passage"))
+    return parts.withColumn("place", F.col("place").cast("bigint"))
+
+
+def _pair_pattern(grams: list[str]) -> str:
+    """A pattern for lower-case text that holds one of the word pairs among ``grams``.
+
+    Pairs of nothing but stop words are left out, as most texts have them.
+    """
+    common = set(StopWordsRemover.loadDefaultStopWords("english"))
+    pairs = sorted({tuple(g.split(" ")) for g in grams if " " in g and not common.issuperset(g.split(" "))})
+    by_first = (f"{first}[^a-z0-9]+(?:{'|'.join(p[1] for p in same)})" for first, same in groupby(pairs, lambda p: p[0]))
+    return f"(?<![a-z0-9])(?:{'|'.join(by_first)})(?![a-z0-9])"
 
 
 class LicenseModel:
@@ -99,15 +114,15 @@ class LicenseModel:
 
     def __init__(self, counts: CountVectorizerModel, classifier: LogisticRegressionModel, notices: dict[str, list[list[str]]]):
         self.counts, self.classifier, self.notices, self.least = counts, classifier, notices, 0.5
+        self.pairs = _pair_pattern([g for known in notices.values() for grams in known for g in grams])
 
-    def probabilities(self, passages: DataFrame) -> DataFrame:
-        """The passages with ``chances``: a probability for each family, unknown notices and ordinary text.
+    def near(self, text: str) -> Column:
+        """Whether a text holds a telling word pair of some notice."""
+        return F.lower(text).rlike(self.pairs)
 
-        A passage without any word of the notices is ordinary and left out.
-        """
-        known = F.array(*(F.lit(w) for w in sorted({g for n in self.notices.values() for x in n for g in x if " " in g})))
-        near = passages.where(F.arrays_overlap("grams", known))
-        scored = self.classifier.transform(self.counts.transform(near))
+    def probabilities(self, passages: DataFrame) -> DataFrame:
+        """Passages with ``grams``, and ``chances``: a probability for each family, unknown notices and ordinary text."""
+        scored = self.classifier.transform(self.counts.transform(passages))
         return scored.withColumn("chances", vector_to_array("probability")).select(*passages.columns, "chances")
 
     def _confirmed(self, family: str) -> Column:
@@ -138,20 +153,21 @@ def fit_licenses(docs: DataFrame, sample: int = SAMPLE) -> LicenseModel:
     grams = [(int(r.label), r.grams) for r in notices.collect()]
     known = {name: [g for label, g in grams if label == i] for i, name in enumerate(names)}
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    passages = _passages(docs.where(drawn < sample / max(1, docs.count())))
+    passages = _passages(docs.select("text").where(drawn < sample / max(1, docs.count())))
+    passages = passages.select("passage", _grams(_words(F.col("passage"))).alias("grams")).checkpoint()
     # Ordinary text is what holds no whole notice.
     held = reduce(lambda a, b: a | b, (F.size(F.array_except(F.array(*map(F.lit, g)), F.col("grams"))) == 0 for _, g in grams))
     stated = spark.range(1).selectExpr(f"explode(array({', '.join(map(_quoted, ORDINARY))})) as passage")
-    ordinary = passages.where(~held).select("grams").union(stated.select(_grams(_words(F.col("passage")))))
-    ordinary = ordinary.select(F.lit(float(len(names))).alias("label"), "grams").checkpoint()
+    ordinary = passages.where(~held).union(stated.select("passage", _grams(_words(F.col("passage")))))
+    ordinary = ordinary.select(F.lit(float(len(names))).alias("label"), "grams", "passage").checkpoint()
     counts = CountVectorizerModel.from_vocabulary(sorted({w for _, g in grams for w in g}), "grams", "features")
     counts.setBinary(True)
     rare = F.when(F.col("label") == len(names), 1.0).otherwise(F.lit(100.0))
-    training = counts.transform(notices.union(ordinary)).withColumn("weight", rare)
+    training = counts.transform(notices.union(ordinary.drop("passage"))).withColumn("weight", rare)
     fitted = LogisticRegression(regParam=0.001, weightCol="weight", family="multinomial").fit(training)
     model = LicenseModel(counts, fitted, known)
     chance = 1 - F.get("chances", F.lit(len(names)))
-    reached = model.probabilities(ordinary).agg(F.max(chance)).first()[0]
+    reached = model.probabilities(ordinary.where(model.near("passage"))).agg(F.max(chance)).first()[0]
     model.least = max(0.5, min(0.9, reached or 0.0))
     return model
 
@@ -164,7 +180,8 @@ def license_report(docs: DataFrame) -> DataFrame:
     """One row for each license notice: its document, place among the passages, license and probability."""
     docs = docs.select("doc_id", "text")
     model = fit_licenses(docs)
-    found = model.decide(model.probabilities(_passages(docs)))
+    passages = _passages(docs.where(model.near("text"))).where(model.near("passage"))
+    found = model.decide(model.probabilities(passages.withColumn("grams", _grams(_words(F.col("passage"))))))
     return found.select("doc_id", "place", "license", "probability", "passage")
 
 
