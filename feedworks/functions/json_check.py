@@ -9,19 +9,18 @@ never fetched).  Annotations (``$schema``, ``id``, ``title``, ``description``,
 as are unresolved or recursive references.
 
 Syntax: Spark's JSON-to-variant parser rejects malformed text and repeated
-keys but stops after the first value, so ``{} x`` would pass.  A small
-Arrow-batched check confirms the text is exactly one JSON document.
+keys but stops after the first value, so ``{} x`` would pass.  Parsing the
+text once more inside an array and an object confirms that it is one document.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 SUPPORTED = {"type", "properties", "items", "required", "$ref"}
 ANNOTATIONS = {"$schema", "id", "$id", "title", "description", "default", "$comment"}
@@ -120,37 +119,14 @@ def _constraint_messages(
 
 
 def single_json_document(text: Column) -> Column:
-    """Arrow-batched strict syntax check of a JSON text column: true when the
-    text is exactly one JSON document without repeated keys.
+    """True when the text is exactly one JSON document without repeated keys.
 
-    The checking function is built here, so it ships to executors by value
-    and needs nothing from this package there.
+    The parser stops after the first value, so the text must also parse as the
+    only item of an array and as the only value of an object: no trailing text
+    passes all three.
     """
-
-    def check(texts: pd.Series) -> pd.Series:
-        import json
-
-        def no_repeats(pairs):
-            keys = [k for k, _ in pairs]
-            if len(keys) != len(set(keys)):
-                raise ValueError("repeated key")
-            return dict(pairs)
-
-        def reject(_):
-            raise ValueError("not JSON")
-
-        def ok(s):
-            if s is None:
-                return False
-            try:
-                json.loads(s, object_pairs_hook=no_repeats, parse_constant=reject)
-                return True
-            except (ValueError, RecursionError):
-                return False
-
-        return texts.map(ok).astype(bool)
-
-    return pandas_udf(check, "boolean")(text)
+    inside = (text, F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return reduce(lambda a, b: a & b, (F.try_parse_json(t).isNotNull() for t in inside))
 
 
 def validate_json(

@@ -1,7 +1,8 @@
 """Configured output columns, each a Spark SQL expression over the input row.
 
 Every expression is checked against the input columns alone before anything
-runs, so an output can never read a sibling output.  All outputs are then
+runs, so an output can never read a sibling output, and must give one value
+per row.  All outputs are then
 computed in one projection (one code-generated stage, no per-row scripting).
 """
 
@@ -48,7 +49,8 @@ def derive_columns(df: DataFrame, outputs: Mapping[str, Mapping[str, str]]) -> D
             raise ExpressionConfigError(f"{name}: needs 'ctype' and 'value'")
         expr = F.expr(spec["value"])
         try:
-            df.select(expr).schema
+            # A filter takes one value per row, so it refuses aggregates, windows and generators.
+            df.where(expr.isNotNull()).schema
         except Exception as e:
             raise ExpressionConfigError(f"{name}: {spec['value']!r} does not resolve against the input: {e}") from e
         cols.append(expr.cast(_ctype(spec["ctype"])).alias(name))

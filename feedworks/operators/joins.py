@@ -4,13 +4,11 @@ A fact table may hold a third of its rows on one key.  A plain shuffle join
 would then send that third to a single task.  ``lookup_join`` avoids this in
 two ways:
 
-* a dimension proven small (its rows counted and its bytes summed, reading
-  at most one row past the bound) is broadcast, so the facts are never
-  shuffled;
-* otherwise the heavy keys of the fact table are found in one pass of
-  Spark's frequent-items sketch (about ``1 / share`` candidates at most),
-  their dimension rows (bounded by that key count) are broadcast, and only
-  the remaining facts take the shuffle join.
+* a dimension proven small (its rows counted and its bytes summed) is
+  broadcast, so the facts are never shuffled;
+* otherwise the heavy keys of the fact table are found by reading its key
+  columns with Spark's frequent-items sketch (about ``1 / share`` candidates
+  at most), and one shuffle join deals the facts of each over many tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +26,9 @@ BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 256 << 20
 # A key holding at least this share of the fact rows is handled as a heavy key.
 HEAVY_SHARE = 0.01
+# Over how many tasks a heavy key's facts are dealt, and every key's in a stream.
+SALTS = 64
+STREAM_SALTS = 8
 
 _FIXED_WIDTH = {
     "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "double": 8,
@@ -39,11 +40,6 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def row_count_at_most(df: DataFrame, bound: int) -> bool:
-    """True when ``df`` has at most ``bound`` rows; scans no more than needed."""
-    return df.limit(bound + 1).count() <= bound
-
-
 def _row_bytes(df: DataFrame) -> Column:
     """The bytes a row's values take: fixed widths, text and binary by length,
     nested values by the length of their JSON form."""
@@ -63,12 +59,12 @@ def _row_bytes(df: DataFrame) -> Column:
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most
-    ``max_bytes`` of data, measured over at most ``max_rows + 1`` rows
-    (defaults: the module's ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``)."""
+    ``max_bytes`` of data (defaults: the module's ``BROADCAST_ROWS`` and
+    ``BROADCAST_BYTES``).  Every task sums up its own rows, so only one row
+    per task is gathered."""
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
     max_bytes = BROADCAST_BYTES if max_bytes is None else max_bytes
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
-    n, b = probe.collect()[0]
+    n, b = df.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
     return n <= max_rows and (b or 0) <= max_bytes
 
 
@@ -112,21 +108,36 @@ def lookup_join(
     if fits_broadcast(dim, broadcast_rows):
         return facts.join(F.broadcast(dim), keys, how)
     if facts.isStreaming:
-        # A stream cannot be counted up front; the stream-static join shuffles
-        # each micro-batch, where adaptive execution splits skewed partitions.
-        return facts.join(dim, keys, how)
+        # A stream cannot be searched for heavy keys up front, so all its keys are spread a little.
+        return _salted_join(facts, dim, keys, how, STREAM_SALTS, None)
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    hot_list = heavy_keys(facts.select(*keys).where(present), keys, heavy_share)
-    if not hot_list:
+    heavy = heavy_keys(facts.select(*keys).where(present), keys, heavy_share)
+    if not heavy:
         return facts.join(dim, keys, how)
-    key_schema = facts.select(*keys).schema
-    hot_keys_df = facts.sparkSession.createDataFrame(hot_list, key_schema)
-    hot_dim = dim.join(F.broadcast(hot_keys_df), keys, "left_semi")
-    hot_facts = facts.join(F.broadcast(hot_keys_df), keys, "left_semi")
-    cold_facts = facts.join(F.broadcast(hot_keys_df), keys, "left_anti")
-    if fits_broadcast(hot_dim, broadcast_rows):
-        hot_dim = F.broadcast(hot_dim)
-    return hot_facts.join(hot_dim, keys, how).unionByName(cold_facts.join(dim, keys, how))
+    marked = facts.sparkSession.createDataFrame(heavy, facts.select(*keys).schema)
+    return _salted_join(facts, dim, keys, how, SALTS, F.broadcast(marked.withColumn("__heavy", F.lit(True))))
+
+
+def _salted_join(
+    facts: DataFrame, dim: DataFrame, keys: list[str], how: str, salts: int, heavy: DataFrame | None
+) -> DataFrame:
+    """A shuffle join that deals the facts of each ``heavy`` key (of every key
+    when None) over ``salts`` tasks and repeats the key's dimension rows for each.
+
+    The salt is a hash of the fact row, so a repeated task deals its rows the same way.
+    """
+    plain = [f.name for f in facts.schema.fields if f.dataType.simpleString() in (*_FIXED_WIDTH, "string")]
+    salt = F.pmod(F.xxhash64(*plain), F.lit(salts)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    if heavy is None:
+        facts, dim = facts.withColumn("__salt", salt), dim.withColumn("__salt", F.explode(every))
+    else:
+        is_heavy = F.col("__heavy").isNotNull()
+        spread = reduce(lambda a, b: a | b, (F.col(k).isNull() for k in keys), is_heavy)
+        facts = facts.join(heavy, keys, "left").withColumn("__salt", F.when(spread, salt).otherwise(0))
+        dim = dim.join(heavy, keys, "left").withColumn("__salt", F.explode(F.when(is_heavy, every).otherwise(F.array(F.lit(0)))))
+        facts, dim = facts.drop("__heavy"), dim.drop("__heavy")
+    return facts.join(dim, [*keys, "__salt"], how).drop("__salt")
 
 
 def lookup(

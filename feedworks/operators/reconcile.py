@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -77,6 +77,30 @@ def _side(df: DataFrame, rule: Rule, prefix: str) -> DataFrame:
     )
 
 
+def _same(c: str, left: DataFrame, rule: Rule) -> Column:
+    """Whether both sides' values of a compared column agree; never NULL."""
+    lv, rv = F.col(f"left_{c}"), F.col(f"right_{c}")
+    if isinstance(left.schema[c].dataType, NumericType):
+        return (lv.isNull() & rv.isNull()) | F.coalesce(F.abs(lv - rv) <= F.lit(rule.tolerance[c]), F.lit(False))
+    return lv.eqNullSafe(rv)
+
+
+def exceptions(left: DataFrame, right: DataFrame, rule: Rule) -> DataFrame:
+    """One row per exception: the keys, what is wrong, and both sides' values as text.
+
+    A repeated or one-sided key is one exception with its status as name and no
+    values; any other key has one exception per compared column that differs.
+    """
+    whole = F.col("status").isin("duplicate", "left_only", "right_only")
+    nothing = F.lit(None).cast("string")
+    found = [F.when(whole, F.struct(F.col("status").alias("exception"), nothing.alias("left_value"), nothing.alias("right_value")))]
+    for c in rule.compare:
+        values = (F.col(f"{side}_{c}").cast("string").alias(f"{side}_value") for side in ("left", "right"))
+        found.append(F.when(~whole & ~_same(c, left, rule), F.struct(F.lit(c).alias("exception"), *values)))
+    report = reconcile(left, right, rule)
+    return report.select(*rule.keys, F.inline(F.array_compact(F.array(*found))))
+
+
 def reconcile(left: DataFrame, right: DataFrame, rule: Rule) -> DataFrame:
     """One row per key on either side: the keys, ``left_<c>``, ``right_<c>``
     and a status: ``duplicate`` (a side repeats the key; values NULL),
@@ -91,20 +115,12 @@ def reconcile(left: DataFrame, right: DataFrame, rule: Rule) -> DataFrame:
     keys = [F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in rule.keys]
     ln, rn = F.col("__left_n"), F.col("__right_n")
     dup = F.coalesce(ln > 1, F.lit(False)) | F.coalesce(rn > 1, F.lit(False))
-    numeric = {f.name for f in left.schema.fields if isinstance(f.dataType, NumericType)}
-    ok = F.lit(True)
-    for c in rule.compare:
-        lv, rv = F.col(f"left_{c}"), F.col(f"right_{c}")
-        if c in numeric:
-            same = (lv.isNull() & rv.isNull()) | (F.abs(lv - rv) <= F.lit(rule.tolerance[c]))
-        else:
-            same = lv.eqNullSafe(rv)
-        ok = ok & same
+    ok = reduce(lambda a, b: a & b, (_same(c, left, rule) for c in rule.compare))
     status = (
         F.when(dup, F.lit("duplicate"))
         .when(rn.isNull(), F.lit("left_only"))
         .when(ln.isNull(), F.lit("right_only"))
-        .when(F.coalesce(ok, F.lit(False)), F.lit("match"))
+        .when(ok, F.lit("match"))
         .otherwise(F.lit("break"))
     )
     values = []

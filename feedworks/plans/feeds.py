@@ -131,8 +131,9 @@ def transpose(lines: DataFrame, spec: str = TRANSPOSE_KEYS) -> DataFrame:
     return attach_metadata(data_rows(lines), side_properties(lines), spec, missing="error")
 
 
-def attach_trade_metadata(lines: DataFrame) -> DataFrame:
-    """Typed trade rows with the archive's date and trade type (text)."""
+def attach_trade_metadata(lines: DataFrame, missing: str = "null") -> DataFrame:
+    """Typed trade rows with the archive's date and trade type (text).
+    ``missing`` says what an archive without them gives: ``null`` or an ``error``."""
     rows = data_rows(lines)
     typed = rows.select(
         "file",
@@ -143,7 +144,17 @@ def attach_trade_metadata(lines: DataFrame) -> DataFrame:
         "name",
     )
     return attach_metadata(
-        typed, side_properties(lines), "date:STRING,tradetype:STRING", missing="null", rename={"tradetype": "envTradetype"}
+        typed, side_properties(lines), "date:STRING,tradetype:STRING", missing=missing, rename={"tradetype": "envTradetype"}
+    )
+
+
+def archive_trade_totals(trades: DataFrame) -> DataFrame:
+    """Trades with their archive's metadata, totalled per business date, trade type and currency."""
+    return trades.groupBy("date", "envTradetype", "currency").agg(
+        F.count_distinct("file").alias("archives"),
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("amount").cast("bigint").alias("amount"),
+        F.count_if(F.col("amount").isNull()).alias("unread_amounts"),
     )
 
 
@@ -222,6 +233,11 @@ def run_config_transpose_with_output(spark, tables_dir):
     return run_config_transpose(spark, tables_dir, new_output_path(spark, "transpose_csv"))
 
 
+def run_archive_trade_totals(spark, tables_dir):
+    trades = attach_trade_metadata(tables.load(spark, tables_dir, "feed_lines"), missing="error")
+    return write_table(archive_trade_totals(trades), "archive_trade_totals")
+
+
 def run_attach_trade_metadata(spark, tables_dir):
     return attach_trade_metadata(_lines(spark, tables_dir))
 

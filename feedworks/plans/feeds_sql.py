@@ -50,6 +50,11 @@ SELECT d.file, {whole_of('f[1]', 'BIGINT')} AS assetid, f[2] AS currency, {whole
        f[4] AS "tradeType", f[5] AS name, m.date AS date, m.tradetype AS "envTradetype"
 FROM d LEFT JOIN m USING (file)"""
 
+ARCHIVE_TRADE_TOTALS_SQL = f"""
+SELECT date, "envTradetype", currency, count(DISTINCT file) AS archives, count(*) AS trades,
+       CAST(sum(amount) AS BIGINT) AS amount, count(*) - count(amount) AS unread_amounts
+FROM ({ATTACH_TRADE_METADATA_SQL}) GROUP BY ALL"""
+
 _PLAYERS = f"""
 WITH l AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM feed_lines
            WHERE entry IS NULL AND ends_with(file, '.tsv')),

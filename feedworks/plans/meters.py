@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import parse_double, split_fields, trim_ctl
@@ -34,6 +34,9 @@ ALERT_SLIDE = "15 minutes"
 # The original windows: 40 seconds long, every 10 seconds, on arrival time.
 ARRIVAL_WINDOW = "40 seconds"
 ARRIVAL_SLIDE = "10 seconds"
+# Meters report once in this time.
+READING_INTERVAL = "15 minutes"
+READING_SECONDS = 15 * 60
 
 
 def _fields(messages: DataFrame) -> DataFrame:
@@ -258,10 +261,11 @@ def reading_history_order(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- feed quality
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
-    """Message texts delivered more than once (an at-least-once topic
-    redelivers): per repeated value, how often it came and when."""
+    """Readings delivered more than once (an at-least-once topic redelivers):
+    per repeated message text, how often it came and when.  Unreadable texts
+    repeat by themselves and are left out."""
     return (
-        messages.groupBy("value")
+        valid_readings(messages, ["value", "msg_id", "arrival_ts"]).groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("msg_id").alias("first_msg_id"),
@@ -272,6 +276,23 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def meter_gap_report(messages: DataFrame) -> DataFrame:
+    """Per customer, the 15-minute slots from its first to its last reading:
+    how many there are, how many hold no reading, and the longest such run."""
+    slot = F.window("reading_ts", READING_INTERVAL)["start"]
+    slots = valid_readings(messages, ["customer_id", "reading_ts"]).select("customer_id", slot.alias("slot")).distinct()
+    before = F.lag("slot").over(Window.partitionBy("customer_id").orderBy("slot"))
+    steps = slots.withColumn("__step", seconds_between(F.col("slot"), before) / READING_SECONDS)
+    expected = seconds_between(F.max("slot"), F.min("slot")) / READING_SECONDS + 1
+    return steps.groupBy("customer_id").agg(
+        F.min("slot").alias("first_slot"),
+        F.max("slot").alias("last_slot"),
+        expected.cast("bigint").alias("expected"),
+        (expected - F.count(F.lit(1))).cast("bigint").alias("missing"),
+        F.coalesce(F.max("__step") - 1, F.lit(0)).cast("bigint").alias("longest_gap"),
+    )
+
+
 def conflicting_readings(messages: DataFrame) -> DataFrame:
     """(customer, reading time) pairs whose valid readings disagree on kWh."""
     r = valid_readings(messages, ["customer_id", "reading_ts", "kwh"])
@@ -344,5 +365,9 @@ def run_redelivered_messages(spark, tables_dir):
     return redelivered_messages(_messages(spark, tables_dir))
 
 
+def run_meter_gap_report(spark, tables_dir):
+    return meter_gap_report(_messages(spark, tables_dir))
+
+
 def run_conflicting_readings(spark, tables_dir):
     return conflicting_readings(_messages(spark, tables_dir))

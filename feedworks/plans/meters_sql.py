@@ -69,12 +69,21 @@ FROM v GROUP BY customer_id"""
 BASELINE_RECOMPUTE_SQL = _PARSED + """
 SELECT customer_id, count(*) AS readings, avg(kwh) AS avg_kwh FROM f1 GROUP BY customer_id"""
 
-REDELIVERED_MESSAGES_SQL = """
+REDELIVERED_MESSAGES_SQL = _PARSED + """
 SELECT value, count(*) AS deliveries, min(msg_id) AS first_msg_id, min(arrival_ts) AS first_arrival,
        max(arrival_ts) AS last_arrival
-FROM meter_readings GROUP BY value HAVING count(*) > 1"""
+FROM v GROUP BY value HAVING count(*) > 1"""
 
 CONFLICTING_READINGS_SQL = _PARSED + """
 SELECT customer_id, reading_ts, count(*) AS readings, count(DISTINCT kwh) AS distinct_kwh, min(kwh) AS min_kwh,
        max(kwh) AS max_kwh
 FROM v GROUP BY customer_id, reading_ts HAVING count(DISTINCT kwh) > 1"""
+
+METER_GAP_REPORT_SQL = _PARSED + """
+, s15 AS (SELECT DISTINCT customer_id, time_bucket(INTERVAL '15 minutes', reading_ts) AS slot FROM v),
+g AS (SELECT customer_id, slot,
+             date_diff('minute', lag(slot) OVER (PARTITION BY customer_id ORDER BY slot), slot) // 15 - 1 AS gap FROM s15)
+SELECT customer_id, min(slot) AS first_slot, max(slot) AS last_slot,
+       CAST(date_diff('minute', min(slot), max(slot)) // 15 + 1 AS BIGINT) AS expected,
+       CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing, CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM g GROUP BY customer_id"""

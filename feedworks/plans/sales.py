@@ -150,6 +150,14 @@ def sales_by_location(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def customer_join_skew_report(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per customer, its joined transactions and their share of all joined rows."""
+    per = purchases.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("transactions"))
+    joined = write_table(semi_join(per, customers(shoppers), "customer_id"), "customer_join_skew")
+    total = joined.agg(F.sum("transactions")).first()[0]
+    return joined.select("customer_id", "transactions", (F.col("transactions") / F.lit(total)).alias("share"))
+
+
 # ---------------------------------------------------------------- winners
 
 def top_location_per_item(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -301,6 +309,10 @@ def run_sales_by_location(spark, tables_dir):
     return sales_by_location(*_sp(spark, tables_dir))
 
 
+def run_customer_join_skew_report(spark, tables_dir):
+    return customer_join_skew_report(*_sp(spark, tables_dir))
+
+
 def run_top_location_per_item(spark, tables_dir):
     return top_location_per_item(*_sp(spark, tables_dir))
 

@@ -77,3 +77,7 @@ WITH p AS (SELECT DISTINCT customer_id, {trim_ctl('item_description')} AS item F
            WHERE customer_id IS NOT NULL AND item_description IS NOT NULL)
 SELECT customer_id, string_agg(item, ' | ' ORDER BY item) AS items, count(*) AS n_items
 FROM p GROUP BY customer_id"""
+
+CUSTOMER_JOIN_SKEW_REPORT_SQL = """
+SELECT customer_id, count(*) AS transactions, count(*) / sum(count(*)) OVER () AS share
+FROM purchases WHERE customer_id IN (SELECT customer_id FROM shoppers) GROUP BY customer_id"""

@@ -17,7 +17,7 @@ from feedworks.operators.aggregate import group_aggregate
 from feedworks.operators.derive import derive_columns
 from feedworks.operators.joins import join_all
 from feedworks.operators.metadata import attach_metadata
-from feedworks.operators.reconcile import Rule, reconcile
+from feedworks.operators.reconcile import Rule, exceptions, reconcile
 from feedworks.session import write_table
 from feedworks.sources import tables
 from feedworks.sources.delimited import read_csv, write_csv
@@ -43,6 +43,9 @@ AMOUNT_DISAGREEMENT = "a.asset_id = b.asset_id and a.amount <> b.amount"
 
 # Reconciliation of front office (left) against back office (right).
 RECON_RULE = {"matchingKey": ["asset_id"], "reconKey": ["amount"], "tolerance": {"amount": 0}}
+# The same with small differences accepted, and with the party and trade type checked as well.
+TOLERANT_RULE = {**RECON_RULE, "tolerance": {"amount": 5}}
+EXCEPTION_RULE = {"matchingKey": ["asset_id", "name"], "reconKey": ["amount", "trade_type"], "tolerance": {"amount": 0}}
 
 
 def load_config(text_or_dict: str | Mapping) -> dict:
@@ -145,6 +148,12 @@ def trade_recon_job(spark: SparkSession, left_spec: Mapping, right_spec: Mapping
     return write_table(report, "trade_recon")
 
 
+def trade_exception_job(spark: SparkSession, left_spec: Mapping, right_spec: Mapping, rule: Mapping = EXCEPTION_RULE) -> DataFrame:
+    """Read both sides from their sources and write every exception as a table."""
+    parsed = Rule.from_config(rule)
+    return write_table(exceptions(read_source(spark, left_spec), read_source(spark, right_spec), parsed), "trade_exceptions")
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,5 +189,14 @@ def run_trade_recon_report(spark, tables_dir):
     return trade_recon_job(spark, left, right).select("asset_id", "left_amount", "right_amount", "status")
 
 
+def run_trade_recon_with_tolerance(spark, tables_dir):
+    report = trade_recon_job(spark, *recon_specs(tables_dir), TOLERANT_RULE)
+    return report.select("asset_id", "left_amount", "right_amount", "status")
+
+
+def run_trade_exception_report(spark, tables_dir):
+    return trade_exception_job(spark, *recon_specs(tables_dir))
+
+
 def run_recon_status_summary(spark, tables_dir):
     return recon_status_summary(run_trade_recon_report(spark, tables_dir))

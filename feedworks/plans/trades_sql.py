@@ -40,3 +40,20 @@ RECON_STATUS_SUMMARY_SQL = _RECON + """
 SELECT status, count(*) AS assets,
        CAST(coalesce(sum(abs(left_amount - right_amount)) FILTER (WHERE left_amount IS NOT NULL AND right_amount IS NOT NULL), 0) AS BIGINT) AS abs_difference
 FROM rep GROUP BY status"""
+
+TRADE_RECON_WITH_TOLERANCE_SQL = TRADE_RECON_REPORT_SQL.replace("abs(la - ra) <= 0", "abs(la - ra) <= 5")
+
+TRADE_EXCEPTION_REPORT_SQL = """
+WITH k AS (
+  SELECT asset_id, name, count(*) FILTER (source_system = 'FO') AS ln, count(*) FILTER (source_system = 'BO') AS rn,
+         max(amount) FILTER (source_system = 'FO') AS la, max(amount) FILTER (source_system = 'BO') AS ra,
+         max(trade_type) FILTER (source_system = 'FO') AS lt, max(trade_type) FILTER (source_system = 'BO') AS rt
+  FROM trades WHERE source_system IN ('FO', 'BO') GROUP BY asset_id, name)
+SELECT asset_id, name, CASE WHEN ln > 1 OR rn > 1 THEN 'duplicate' WHEN rn = 0 THEN 'left_only' ELSE 'right_only' END AS exception,
+       NULL AS left_value, NULL AS right_value
+FROM k WHERE ln <> 1 OR rn <> 1
+UNION ALL
+SELECT asset_id, name, 'amount', CAST(la AS VARCHAR), CAST(ra AS VARCHAR)
+FROM k WHERE ln = 1 AND rn = 1 AND la IS DISTINCT FROM ra
+UNION ALL
+SELECT asset_id, name, 'trade_type', lt, rt FROM k WHERE ln = 1 AND rn = 1 AND lt IS DISTINCT FROM rt"""

@@ -4,7 +4,9 @@
   reading-time window.  The baseline is loaded once, written as a snapshot
   table and joined as a stream-static lookup.  A 2-hour watermark on reading
   time bounds the window state; only readings that arrived within 2 hours of
-  being taken count, so the watermark never drops a counted reading.  The
+  being taken count, so the watermark never drops a counted reading.  A
+  reading dated in the future would move the watermark past readings still to
+  come, so such readings are counted by a query of their own, without one.  The
   query runs in update mode into an idempotent upsert log, every 10 seconds
   by default, and resumes from its checkpoint after a stop.
 * ``dedup_readings_stream``: first arrival per (customer, reading time).  A
@@ -24,14 +26,19 @@ from feedworks.sources import tables
 from feedworks.streaming.sinks import DEFAULT_TRIGGER, StreamRun, UpsertLog, run_to_end, start
 
 ALERT_KEYS = ["customer_id", "window_start"]
+ALERT_COLUMNS = ["customer_id", "window_start", "window_end", "readings"]
+ALERT_SCHEMA = "customer_id string, window_start timestamp, window_end timestamp, readings bigint"
 FIRST_KEYS = ["customer_id", "reading_ts"]
 
 
-def alert_counts(messages: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The alert plan with the state bound (watermark on reading time)."""
-    readings = meters.valid_readings(messages, ["customer_id", "reading_ts", "kwh", "arrival_ts"]).withWatermark(
-        "reading_ts", meters.ALERT_LATENESS
-    )
+def alert_counts(messages: DataFrame, baseline: DataFrame, ahead: bool = False) -> DataFrame:
+    """The alert plan over readings taken before they arrived, with a watermark
+    on reading time; with ``ahead``, over the others, without one."""
+    readings = meters.valid_readings(messages, ["customer_id", "reading_ts", "kwh", "arrival_ts"])
+    if ahead:
+        readings = readings.where(F.col("reading_ts") > F.col("arrival_ts"))
+    else:
+        readings = readings.where(F.col("reading_ts") <= F.col("arrival_ts")).withWatermark("reading_ts", meters.ALERT_LATENESS)
     joined = meters.with_baseline(readings, baseline, stored=True)
     counted = meters.timely(joined.where(F.col("kwh") > F.col("avg_kwh")))
     return meters.windowed_count(counted, "reading_ts", meters.ALERT_WINDOW, meters.ALERT_SLIDE)
@@ -43,13 +50,15 @@ def meter_alerts_stream(
     run: StreamRun,
     available_now: bool = False,
     trigger: str = DEFAULT_TRIGGER,
+    ahead: bool = False,
 ):
     """Start the alert query; returns (query, sink).  The baseline snapshot is
-    taken once, at start."""
+    taken once, at start.  Readings dated after their arrival are counted by a
+    second query, started with ``ahead`` and a run of its own."""
     baseline = write_table(meters.baselines(baseline_lines), "baseline_snapshot")
     sink = UpsertLog(run.output)
     q = start(
-        alert_counts(messages, baseline),
+        alert_counts(messages, baseline, ahead),
         run.checkpoint,
         upsert=sink,
         output_mode="update",
@@ -59,6 +68,19 @@ def meter_alerts_stream(
     return q, sink
 
 
+def count_alerts(messages: DataFrame, baseline_lines: DataFrame, run: StreamRun) -> DataFrame:
+    """Process every message now available, after those of earlier calls with
+    the same ``run``, and return the window counts over all of them."""
+    spark = messages.sparkSession
+    counts = []
+    for ahead in (False, True):
+        own = StreamRun(f"{run.checkpoint}/ahead_{ahead}".lower(), f"{run.output}/ahead_{ahead}".lower())
+        q, sink = meter_alerts_stream(messages, baseline_lines, own, available_now=True, ahead=ahead)
+        run_to_end(q)
+        counts.append(sink.latest(spark, ALERT_KEYS, schema=ALERT_SCHEMA).select(*ALERT_COLUMNS))
+    return counts[0].union(counts[1]).groupBy(*ALERT_COLUMNS[:3]).agg(F.sum("readings").alias("readings"))
+
+
 def dedup_readings_stream(messages: DataFrame, run: StreamRun, available_now: bool = False, trigger: str = DEFAULT_TRIGGER):
     sink = UpsertLog(run.output)
     first = meters.first_arrivals(messages)
@@ -87,13 +109,7 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_meter_alerts_stream(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Process every message now available and return the final window counts."""
     run = run or StreamRun.fresh(spark, "meter_alerts")
-    q, sink = meter_alerts_stream(
-        _stream(spark, tables_dir), tables.load(spark, tables_dir, "meter_baselines"), run, available_now=True
-    )
-    run_to_end(q)
-    return sink.latest(spark, ALERT_KEYS, schema="customer_id string, window_start timestamp, window_end timestamp, readings bigint").select(
-        "customer_id", "window_start", "window_end", "readings"
-    )
+    return count_alerts(_stream(spark, tables_dir), tables.load(spark, tables_dir, "meter_baselines"), run)
 
 
 def run_dedup_readings_stream(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:

@@ -80,10 +80,8 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str, value:
     return w.start()
 
 
-def with_arrival_id(messages: DataFrame, partitions: int = 1024) -> DataFrame:
-    """Add ``msg_id``, a number that grows with arrival: the broker timestamp
-    in microseconds, then the topic partition (below ``partitions``).  The
-    first-arrival rules of the meter jobs order messages by it."""
-    return messages.withColumn(
-        "msg_id", F.unix_micros(F.col("arrival_ts")) * F.lit(partitions) + F.col("partition").cast("bigint")
-    )
+def with_arrival_id(messages: DataFrame) -> DataFrame:
+    """Add ``msg_id``, which orders messages by arrival time, partition and
+    offset; no two messages of a topic share it.  The first-arrival rules of
+    the meter jobs order messages by it."""
+    return messages.withColumn("msg_id", F.struct("arrival_ts", "partition", "offset"))

@@ -6,6 +6,7 @@ from feedworks.plans import feeds_sql as q
 from helpers import assert_same_rows
 
 CASES = [
+    (feeds.run_archive_trade_totals, q.ARCHIVE_TRADE_TOTALS_SQL),
     (feeds.run_properties_scan, q.PROPERTIES_SCAN_SQL),
     (feeds.run_env_key_values, q.ENV_KEY_VALUES_SQL),
     (feeds.run_typed_trade_lines, q.TYPED_TRADE_LINES_SQL),

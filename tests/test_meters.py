@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks.plans import meters
 from feedworks.plans import meters_sql as q
@@ -22,6 +23,7 @@ CASES = [
     (smeters.run_meter_message_quarantine, q.METER_MESSAGE_QUARANTINE_SQL),
     (meters.run_redelivered_messages, q.REDELIVERED_MESSAGES_SQL),
     (meters.run_conflicting_readings, q.CONFLICTING_READINGS_SQL),
+    (meters.run_meter_gap_report, q.METER_GAP_REPORT_SQL),
 ]
 
 
@@ -112,6 +114,35 @@ def test_alert_stream_resumes_from_checkpoint(spark, tmp_path):
     assert ("2026-01-01T10:30:00", 1) in second
 
 
+def test_future_dated_readings_close_no_window(spark, tmp_path):
+    schema = "msg_id bigint, partition int, offset bigint, arrival_ts string, value string"
+    rows = [
+        [(1, 0, 0, "2026-01-01 10:00:00", "C1,01/03/2026 10:00,5.0"), (2, 0, 1, "2026-01-01 10:01:00", "C1,01/01/2026 10:00,5.0")],
+        [(3, 0, 2, "2026-01-01 10:16:00", "C1,01/01/2026 10:15,5.0")],
+    ]
+    base = spark.createDataFrame([(1, "C1", None, 1.0)], "line_no bigint, customer_id string, tariff string, avg_kwh double")
+    run = smeters.StreamRun(str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+    for batch in rows:
+        df = spark.createDataFrame(batch, schema).withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp"))
+        df.write.mode("append").parquet(str(tmp_path / "messages"))
+        stream = spark.readStream.schema(df.schema).parquet(str(tmp_path / "messages"))
+        got = smeters.count_alerts(stream, base, run)
+    want = meters.meter_alerts(spark.read.parquet(str(tmp_path / "messages")), meters.baselines(base))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() == 9
+
+
+def test_a_damaged_upsert_log_is_an_error(spark, tmp_path):
+    from feedworks.streaming.sinks import UpsertLog
+
+    log = UpsertLog(str(tmp_path / "log"))
+    assert log.latest(spark, ["k"], schema="k string, v bigint").count() == 0
+    (tmp_path / "log" / "batch_id=0").mkdir(parents=True)
+    (tmp_path / "log" / "batch_id=0" / "part-0.parquet").write_text("made up for this test: no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        log.latest(spark, ["k"], schema="k string, v bigint").collect()
+
+
 def test_dedup_stream_keeps_the_first_arrival_across_restarts(spark, tmp_path):
     schema = "msg_id bigint, partition int, offset bigint, arrival_ts string, value string"
 

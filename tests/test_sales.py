@@ -6,6 +6,7 @@ from feedworks.plans import sales_sql as q
 from helpers import assert_same_rows
 
 CASES = [
+    (sales.run_customer_join_skew_report, q.CUSTOMER_JOIN_SKEW_REPORT_SQL),
     (sales.run_sales_join, q.SALES_JOIN_SQL),
     (sales.run_units_by_item_location, q.UNITS_BY_ITEM_LOCATION_SQL),
     (sales.run_items_by_customer, q.ITEMS_BY_CUSTOMER_SQL),

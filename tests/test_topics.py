@@ -29,8 +29,9 @@ def test_arrival_ids_follow_arrival(spark):
     from feedworks.streaming.topics import with_arrival_id
 
     df = spark.createDataFrame(
-        [(0, dt.datetime(2026, 1, 1, 0, 0, 1)), (3, dt.datetime(2026, 1, 1, 0, 0, 0)), (1, dt.datetime(2026, 1, 1, 0, 0, 1))],
-        "partition int, arrival_ts timestamp",
+        [(0, 8, dt.datetime(2026, 1, 1, 0, 0, 1)), (3, 1, dt.datetime(2026, 1, 1, 0, 0, 0)),
+         (1, 2, dt.datetime(2026, 1, 1, 0, 0, 1)), (0, 7, dt.datetime(2026, 1, 1, 0, 0, 1))],
+        "partition int, offset bigint, arrival_ts timestamp",
     )
-    ids = [r.partition for r in with_arrival_id(df).orderBy("msg_id").collect()]
-    assert ids == [3, 0, 1]
+    ids = [(r.partition, r.offset) for r in with_arrival_id(df).orderBy("msg_id").collect()]
+    assert ids == [(3, 1), (0, 7), (0, 8), (1, 2)]

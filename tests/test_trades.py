@@ -7,8 +7,9 @@ from feedworks.operators.aggregate import AggregateConfigError, group_aggregate
 from feedworks.operators.derive import ExpressionConfigError, derive_columns
 from feedworks.operators.joins import join_all
 from feedworks.operators.reconcile import Rule, RuleError, reconcile
-from feedworks.plans import trades
+from feedworks.plans import loads, trades
 from feedworks.plans import trades_sql as q
+from feedworks.plans.loads_sql import CONSTRAINED_LOAD_SQL
 from feedworks.sources import tables
 from helpers import assert_same_rows
 
@@ -18,6 +19,9 @@ CASES = [
     (trades.run_customer_product_join, q.CUSTOMER_PRODUCT_JOIN_SQL),
     (trades.run_trade_recon_report, q.TRADE_RECON_REPORT_SQL),
     (trades.run_recon_status_summary, q.RECON_STATUS_SUMMARY_SQL),
+    (trades.run_trade_recon_with_tolerance, q.TRADE_RECON_WITH_TOLERANCE_SQL),
+    (trades.run_trade_exception_report, q.TRADE_EXCEPTION_REPORT_SQL),
+    (loads.run_constrained_load, CONSTRAINED_LOAD_SQL),
 ]
 
 
@@ -67,6 +71,28 @@ def test_expressions_cannot_see_siblings(spark):
         derive_columns(df, {"x": {"ctype": "int", "value": "a + 1"}, "y": {"ctype": "int", "value": "x + 1"}})
 
 
+@pytest.mark.parametrize("value", ["sum(a)", "row_number() over (order by a)", "explode(array(a, a))"])
+def test_expressions_give_one_value_per_row(spark, value):
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(ExpressionConfigError):
+        derive_columns(df, {"x": {"ctype": "int", "value": value}})
+
+
+def test_tolerance_includes_its_bound(spark):
+    schema = "asset_id int, amount int"
+    left = spark.createDataFrame([(1, 10), (2, 10), (3, 10), (4, None)], schema)
+    right = spark.createDataFrame([(1, 15), (2, 5), (3, 16), (4, 0)], schema)
+    got = {r.asset_id: r.status for r in trades.trade_recon(left, right, trades.TOLERANT_RULE).collect()}
+    assert got == {1: "match", 2: "match", 3: "break", 4: "break"}
+
+
+def test_constrained_load_refuses_a_whole_table(spark):
+    df = spark.createDataFrame([("A", "x"), (None, "y"), ("a", "x")], "kind string, other string")
+    allowed = {"kind": ["A"], "other": ["x", "y"]}
+    assert loads.constrained_load(df, "t", allowed) == [("t", "kind", 3, 1, False), ("t", "other", 3, 0, False)]
+    assert loads.constrained_load(df.where("kind = 'A'"), "t", allowed)[0] == ("t", "kind", 1, 0, True)
+
+
 def test_reconcile_statuses(spark):
     left = spark.createDataFrame([(1, 10), (2, 10), (3, None), (4, 1), (4, 1), (5, 7), (6, None)], "k int, amount int")
     right = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 1), (7, 3), (6, 2)], "k int, amount int")
