@@ -19,6 +19,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,14 +52,20 @@ def unescape(text: str) -> str:
     return re.sub(r"(<)\\(?=\\*/?s>)|(\[)\\(?=\\*/?INST\])", lambda m: m[1] or m[2], text)
 
 
+@lru_cache(maxsize=64)
+def _marked_turn(turn: Turn) -> str:
+    """One turn as the default template writes it; prefixes render the same turns again and again."""
+    return f"<s>[INST]{escape(turn[0])}[/INST]{escape(turn[1])}</s>"
+
+
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: every turn is ``<s>[INST]role[/INST]text</s>``."""
-    return "".join(f"<s>[INST]{escape(role)}[/INST]{escape(text)}</s>" for role, text in turns)
+    return "".join(map(_marked_turn, turns))
 
 
 def read_marked_turns(formatted: str) -> list[Turn]:
     """The turns that ``marked_turns`` wrote."""
-    found = re.findall(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", formatted, re.DOTALL)
+    found = (turn.removeprefix("<s>[INST]").split("[/INST]", 1) for turn in formatted.split("</s>")[:-1])
     return [(unescape(role), unescape(text)) for role, text in found]
 
 
