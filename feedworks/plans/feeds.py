@@ -20,7 +20,7 @@ from feedworks.operators.filtering import keep_where
 from feedworks.operators.joins import lookup_join
 from feedworks.operators.metadata import attach_metadata
 from feedworks.operators.typing import lenient_cast, parse_type_list
-from feedworks.session import default_parallelism, new_output_path, write_table
+from feedworks.session import new_output_path, write_table
 from feedworks.sources import tables
 from feedworks.sources.delimited import fields_of_lines, write_csv
 from feedworks.sources.properties import key_values, latest_properties
@@ -220,12 +220,9 @@ def run_config_transpose(spark, tables_dir, output_path: str | None = None):
     result = transpose(_lines(spark, tables_dir))
     stored = write_table(result, "transpose")
     if output_path:
-        # All rows of an archive in one task, so its folder gets one CSV file;
-        # an explicit count keeps adaptive execution from merging the writes
-        # into a few tasks.
-        archives = stored.select("file").distinct().count()
-        spread = stored.repartition(max(1, min(archives, default_parallelism(spark) or archives)), "file")
-        write_csv(spread, output_path, partition_by=["file"])
+        # Rows of an archive come together, so its folder gets few CSV files;
+        # the hint lets Spark split an archive that is too large for one task.
+        write_csv(stored.hint("rebalance", "file"), output_path, partition_by=["file"])
     return stored
 
 

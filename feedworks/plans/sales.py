@@ -238,13 +238,13 @@ def customer_item_sets(purchases: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_buyers_per_item(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per item (mergeable, map-side)."""
+def approx_distinct_buyers_per_item(purchases: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per item, with ``2 ** precision`` registers at most."""
     rows = purchases.select("customer_id", trim_ctl("item_description").alias("item_description")).where(
         F.col("customer_id").isNotNull() & F.col("item_description").isNotNull()
     )
     return rows.groupBy("item_description").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("buyers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).alias("buyers"),
         F.count(F.lit(1)).alias("rows"),
     )
 

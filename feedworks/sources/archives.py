@@ -1,281 +1,144 @@
-"""ZIP archives read in parallel as binary files, never extracted to disk.
+"""ZIP archives read in parallel, entry by entry, never extracted to disk.
 
-Each archive is one ``binaryFile`` row (Spark keeps a file's bytes in one
-value, so an archive must stay under 2 GB); a task opens it in memory.  The
-line reader streams each entry and emits lines in bounded batches; the entry
-reader emits one row per entry with all its lines, for jobs whose output is
-the whole entry.  Scale comes
-from many archives, spread over all tasks.  Directory entries are skipped.
+A first pass reads only each archive's central directory.  Its entries are then
+spread over the tasks, and each task opens the archive with random access and
+decompresses just its own entries, so one archive holding a large share of the
+data is read by many tasks.  Entries are known by their place in the directory,
+as two of them may share a name.  Directory entries are skipped.
 
-The only Python stage of the package: opening a ZIP needs ``zipfile``.  The
-task-side function is built as a closure, so it ships to executors by value.
+Archives must be reachable from Python through Arrow's filesystem layer (local
+or mounted paths, HDFS with libhdfs, S3).
 """
 
 from __future__ import annotations
 
+import io
+import zipfile
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.session import default_parallelism, write_table
 
-ENTRY_SCHEMA = "archive string, entry string, lines array<string>"
-LINE_SCHEMA = "archive string, entry string, line_no int, line string"
-# Lines per Arrow batch handed back to the JVM by the line reader.
-LINES_PER_BATCH = 8192
-# An entry larger than this (uncompressed) fails the read instead of exhausting a task's memory.
-MAX_ENTRY_BYTES = 1 << 30
-# Entries per Arrow batch handed back to the JVM.
-ENTRIES_PER_BATCH = 64
+LINES = pa.schema([("archive", pa.string()), ("entry", pa.string()), ("line_no", pa.int32()), ("line", pa.string())])
+TEXTS = pa.schema([("archive", pa.string()), ("entry", pa.string()), ("text", pa.string())])
+# A task hands its rows on whenever they hold this many characters, or this many rows.
+BATCH_CHARS = 4_000_000
+BATCH_ROWS = 8192
 
 
-def read_zip_entries(
-    spark: SparkSession,
-    path: str,
-    root: str | None = None,
-    max_entry_bytes: int = MAX_ENTRY_BYTES,
-) -> DataFrame:
-    """One row per file entry of every ``*.zip`` under ``path``: (archive,
-    entry, lines).  Lines split on ``\\n`` only (a ``\\r`` stays in the line);
-    the newline that ends the last line does not start an empty one.
-    ``archive`` is the archive's path relative to ``root`` when given.
-    """
-    files = _zip_files(spark, path)
-    prefix = None if root is None else root.rstrip("/") + "/"
-    cap = max_entry_bytes
-    per_batch = ENTRIES_PER_BATCH
+def _open(uri: str) -> pa.NativeFile:
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:") :]
+    if uri.startswith("s3a://"):
+        uri = "s3://" + uri[len("s3a://") :]
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    return filesystem.open_input_file(path)
 
-    def extract(batches):
-        import io
-        import zipfile
 
-        import pyarrow as pa
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, place in the central directory) of every file entry."""
+    for batch in batches:
+        found = []
+        for path in batch.column("path").to_pylist():
+            with _open(path) as raw, zipfile.ZipFile(raw) as archive:
+                found += [{"path": path, "place": i} for i, info in enumerate(archive.infolist()) if not info.is_dir()]
+        yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("path", pa.string()), ("place", pa.int32())]))
 
-        schema = pa.schema([("archive", pa.string()), ("entry", pa.string()), ("lines", pa.list_(pa.string()))])
-        out = {"archive": [], "entry": [], "lines": []}
-
-        def flush():
-            batch = pa.RecordBatch.from_pydict(out, schema=schema)
-            for k in out:
-                out[k] = []
-            return batch
 
+def _opened_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, BinaryIO]]:
+    """(path, entry name, entry content); items come in order, so an archive is opened once for all its entries here."""
+    path, raw, archive = None, None, None
+    try:
         for batch in batches:
-            for p, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = p
-                if prefix is not None:
-                    at = p.find(prefix)
-                    name = p[at + len(prefix):] if at >= 0 else p
-                with zipfile.ZipFile(io.BytesIO(blob)) as z:
-                    for info in z.infolist():
-                        if info.is_dir():
-                            continue
-                        if info.file_size > cap:
-                            raise ValueError(f"{p}!{info.filename}: entry larger than {cap} bytes")
-                        text = z.read(info).decode("utf-8", errors="replace")
-                        lines = text.split("\n")
-                        if lines and lines[-1] == "":
-                            lines.pop()
-                        out["archive"].append(name)
-                        out["entry"].append(info.filename)
-                        out["lines"].append(lines)
-                        if len(out["entry"]) >= per_batch:
-                            yield flush()
-        if out["entry"]:
-            yield flush()
-
-    return files.mapInArrow(extract, ENTRY_SCHEMA)
-
-
-def _zip_files(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
-
-
-def read_zip_lines(
+            for wanted, place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if wanted != path:
+                    if raw:
+                        raw.close()
+                    path, raw = wanted, _open(wanted)
+                    archive = zipfile.ZipFile(raw)
+                info = archive.infolist()[place]
+                with archive.open(info) as content:
+                    yield path, info.filename, content
+    finally:
+        if raw:
+            raw.close()
+
+
+def _read(
     spark: SparkSession,
     path: str,
-    root: str | None = None,
-    lines_per_batch: int = LINES_PER_BATCH,
+    root: str | None,
+    rows_of: Callable[[BinaryIO], Iterator[tuple]],
+    schema: pa.Schema,
+    types: str,
+    batch_rows: int,
 ) -> DataFrame:
-    """Every line of every file entry of every ``*.zip`` under ``path``:
-    (archive, entry, line_no, line), line numbers 1-based.
-
-    Entries are decompressed as a stream and lines leave in batches of
-    ``lines_per_batch``, so a task never holds a whole entry.  Lines split on
-    ``\n`` only; a final newline does not start an empty line.
-    """
+    """``rows_of`` each entry of every ``*.zip`` under ``path``, after the archive's and the entry's name."""
     prefix = None if root is None else root.rstrip("/") + "/"
-    per_batch = lines_per_batch
 
-    def extract(batches):
-        import io
-        import zipfile
-
-        import pyarrow as pa
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, chars = [], 0
+
+        def batch() -> pa.RecordBatch:
+            columns = zip(*held, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+        for source, entry, content in _opened_entries(batches):
+            name = source.partition(prefix)[2] or source if prefix else source
+            for row in rows_of(content):
+                held.append((name, entry, *row))
+                chars += len(row[-1])
+                if chars >= BATCH_CHARS or len(held) >= batch_rows:
+                    yield batch()
+                    held, chars = [], 0
+        if held:
+            yield batch()
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
+    # Only the path column is selected, so no content is read here.
+    listed = files.load(path).select("path").mapInArrow(_list_entries, "path string, place int")
+    entries = write_table(listed, "zip_entries")
+    tasks = max(1, min(entries.count(), default_parallelism(spark) or 1))
+    # An archive's entries stay together unless it is large enough to span several ranges.
+    spread = entries.repartitionByRange(tasks, "path", "place").sortWithinPartitions("path", "place")
+    return spread.mapInArrow(read, types)
 
-        schema = pa.schema(
-            [("archive", pa.string()), ("entry", pa.string()), ("line_no", pa.int32()), ("line", pa.string())]
-        )
-        out = {"archive": [], "entry": [], "line_no": [], "line": []}
 
-        def flush():
-            batch = pa.RecordBatch.from_pydict(out, schema=schema)
-            for k in out:
-                out[k] = []
-            return batch
+def _lines_of(content: BinaryIO) -> Iterator[tuple[int, str]]:
+    text = io.TextIOWrapper(content, encoding="utf-8", errors="replace", newline="\n")
+    for number, line in enumerate(text, start=1):
+        yield number, line.removesuffix("\n")
 
-        for batch in batches:
-            for p, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = p
-                if prefix is not None:
-                    at = p.find(prefix)
-                    name = p[at + len(prefix):] if at >= 0 else p
-                with zipfile.ZipFile(io.BytesIO(blob)) as z:
-                    for info in z.infolist():
-                        if info.is_dir():
-                            continue
-                        with z.open(info) as raw:
-                            text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
-                            for n, line in enumerate(text, start=1):
-                                out["archive"].append(name)
-                                out["entry"].append(info.filename)
-                                out["line_no"].append(n)
-                                out["line"].append(line[:-1] if line.endswith("\n") else line)
-                                if len(out["line"]) >= per_batch:
-                                    yield flush()
-        if out["line"]:
-            yield flush()
 
-    return _zip_files(spark, path).mapInArrow(extract, LINE_SCHEMA)
+def _text_of(content: BinaryIO) -> Iterator[tuple[str]]:
+    yield (content.read().decode("utf-8", errors="replace").removesuffix("\n"),)
 
 
-def read_zip_lines_by_entry(
-    spark: SparkSession,
-    path: str,
-    root: str | None = None,
-    lines_per_batch: int = LINES_PER_BATCH,
-) -> DataFrame:
-    """As ``read_zip_lines``, but split by entry instead of by archive.
+def read_zip_lines(spark: SparkSession, path: str, root: str | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Every line of every file entry of every ``*.zip`` under ``path``:
+    (archive, entry, line_no, line), line numbers 1-based.
 
-    A first pass reads only each archive's central directory (the listing of
-    its entries); the (archive, entry) work items are then spread over the
-    tasks, and each task opens its archive with random access and
-    decompresses just its entry.  One archive holding a large share of the
-    data is thus read by many tasks.  Archives must be reachable from Python
-    through Arrow's filesystem layer (local or mounted paths, HDFS with
-    libhdfs, S3).
+    Entries are decompressed as a stream, so a task never holds a whole entry.
+    Lines split on ``\\n`` only (a ``\\r`` stays in the line), and a final
+    newline does not start an empty line.  ``archive`` is the archive's path
+    relative to ``root`` when given.
     """
-    prefix = None if root is None else root.rstrip("/") + "/"
-    per_batch = lines_per_batch
-
-    def open_archive(uri):
-        from pyarrow import fs as pafs
-
-        if uri.startswith("file:") and not uri.startswith("file://"):
-            uri = "file://" + uri[len("file:"):]
-        if uri.startswith("s3a://"):
-            uri = "s3://" + uri[len("s3a://"):]
-        filesystem, inner = pafs.FileSystem.from_uri(uri)
-        return filesystem.open_input_file(inner)
-
-    def list_entries(batches):
-        import zipfile
-
-        import pyarrow as pa
-
-        for batch in batches:
-            out = {"path": [], "entry": []}
-            for p in batch.column("path").to_pylist():
-                with open_archive(p) as raw, zipfile.ZipFile(raw) as z:
-                    for info in z.infolist():
-                        if not info.is_dir():
-                            out["path"].append(p)
-                            out["entry"].append(info.filename)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("path", pa.string()), ("entry", pa.string())]))
-
-    def read_entries(batches):
-        import io
-        import zipfile
-
-        import pyarrow as pa
-
-        schema = pa.schema(
-            [("archive", pa.string()), ("entry", pa.string()), ("line_no", pa.int32()), ("line", pa.string())]
-        )
-        out = {"archive": [], "entry": [], "line_no": [], "line": []}
-
-        def flush():
-            done = pa.RecordBatch.from_pydict(out, schema=schema)
-            for k in out:
-                out[k] = []
-            return done
-
-        current = {"path": None, "raw": None, "zip": None}
-
-        def archive(p):
-            # Work items arrive sorted, so an archive stays open for all its entries here.
-            if current["path"] != p:
-                if current["zip"] is not None:
-                    current["zip"].close()
-                    current["raw"].close()
-                current["raw"] = open_archive(p)
-                current["zip"] = zipfile.ZipFile(current["raw"])
-                current["path"] = p
-            return current["zip"]
-
-        for batch in batches:
-            for p, entry in zip(batch.column("path").to_pylist(), batch.column("entry").to_pylist()):
-                name = p
-                if prefix is not None:
-                    at = p.find(prefix)
-                    name = p[at + len(prefix):] if at >= 0 else p
-                with archive(p).open(entry) as member:
-                    text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="\n")
-                    for n, line in enumerate(text, start=1):
-                        out["archive"].append(name)
-                        out["entry"].append(entry)
-                        out["line_no"].append(n)
-                        out["line"].append(line[:-1] if line.endswith("\n") else line)
-                        if len(out["line"]) >= per_batch:
-                            yield flush()
-        if current["zip"] is not None:
-            current["zip"].close()
-            current["raw"].close()
-        if out["line"]:
-            yield flush()
-
-    # Only the path column is selected, so no archive content is read here.
-    paths = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path")
-    )
-    entries = write_table(paths.mapInArrow(list_entries, "path string, entry string"), "zip_entries")
-    tasks = max(1, min(entries.count(), default_parallelism(spark) or 1))
-    # Ranges of (archive, entry): an archive's entries stay together unless it
-    # is large enough to span several ranges, and then it spreads over tasks.
-    spread = entries.repartitionByRange(tasks, "path", "entry").sortWithinPartitions("path", "entry")
-    return spread.mapInArrow(read_entries, LINE_SCHEMA)
+    return _read(spark, path, root, _lines_of, LINES, "archive string, entry string, line_no int, line string", batch_rows)
 
 
-def zip_lines(entries: DataFrame) -> DataFrame:
-    """Every line of entries read whole: (archive, entry, line_no, line), 1-based."""
-    return entries.select(
-        "archive", "entry", F.posexplode("lines").alias("pos", "line")
-    ).select("archive", "entry", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+def read_zip_texts(spark: SparkSession, path: str, root: str | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """As ``read_zip_lines``, with each entry as one text (archive, entry,
+    text), without the newline that ends its last line."""
+    return _read(spark, path, root, _text_of, TEXTS, "archive string, entry string, text string", batch_rows)
 
 
 def route_entries(entries: DataFrame, prefix: str = "env") -> DataFrame:
-    """Each entry as one text: metadata entries (full name starting with
-    ``prefix``) joined by '####', other entries by newline."""
-    text = F.when(F.col("entry").startswith(prefix), F.array_join("lines", "####")).otherwise(
-        F.array_join("lines", "\n")
-    )
-    return entries.select("archive", "entry", text.alias("text"))
+    """Entry texts as they are passed on: the lines of metadata entries (full
+    name starting with ``prefix``) joined by '####', other entries unchanged."""
+    joined = F.replace("text", F.lit("\n"), F.lit("####"))
+    return entries.withColumn("text", F.when(F.col("entry").startswith(prefix), joined).otherwise(F.col("text")))

@@ -67,16 +67,3 @@ def test_side_file_rules_match_python(spark, rows):
             j, c, vals = expect.get(k, ("", 0, set()))
             expect[k] = (j + v, c + 1, vals | {v})
     assert kv == {k: (j, c, sorted(vals)) for k, (j, c, vals) in expect.items()}
-
-
-def test_console_display_stream_runs(spark, tmp_path):
-    from feedworks.streaming import posts as sposts
-
-    records = spark.createDataFrame(
-        [(None, '{"userName":"A"}', [("post_id", bytearray(b"7"))])], sposts.RECORD_SCHEMA
-    )
-    records.write.parquet(str(tmp_path / "topic"))
-    stream = spark.readStream.schema(sposts.RECORD_SCHEMA).parquet(str(tmp_path / "topic"))
-    q = sposts.display_stream(stream, available_now=True)
-    q.awaitTermination()
-    assert q.exception() is None

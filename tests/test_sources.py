@@ -79,24 +79,28 @@ def test_zip_reader_reads_every_entry(spark, tmp_path):
     )
     (root / "p0" / "b.zip").write_bytes(_zip_bytes([("data.txt", "")]))
     (root / "notes.txt").write_text("not an archive")
-    entries = archives.read_zip_entries(spark, str(root), root=str(root))
-    lines = {(r.archive, r.entry, r.line_no): r.line for r in archives.zip_lines(entries).collect()}
+    read = archives.read_zip_lines(spark, str(root), root=str(root), batch_rows=3)
+    lines = {(r.archive, r.entry, r.line_no): r.line for r in read.collect()}
     assert lines == {
         ("p0/a.zip", "data.txt", 1): "h1,h2", ("p0/a.zip", "data.txt", 2): "1,2", ("p0/a.zip", "data.txt", 3): "",
         ("p0/a.zip", "data.txt", 4): "3,4\r", ("p0/a.zip", "env.txt", 1): "date=1", ("p0/a.zip", "env.txt", 2): "type=x",
         ("p0/a.zip", "envelope/readme.txt", 1): "hello", ("p0/a.zip", "envelope/readme.txt", 2): "world",
     }
-    streamed = archives.read_zip_lines(spark, str(root), root=str(root), lines_per_batch=3)
-    assert {(r.archive, r.entry, r.line_no): r.line for r in streamed.collect()} == lines
-    by_entry = archives.read_zip_lines_by_entry(spark, str(root), root=str(root), lines_per_batch=3)
-    assert {(r.archive, r.entry, r.line_no): r.line for r in by_entry.collect()} == lines
-    texts = {(r.archive, r.entry): r.text for r in archives.route_entries(entries).collect()}
+    texts = {(r.archive, r.entry): r.text for r in archives.route_entries(archives.read_zip_texts(spark, str(root), root=str(root))).collect()}
     assert texts[("p0/a.zip", "env.txt")] == "date=1####type=x"
     assert texts[("p0/a.zip", "envelope/readme.txt")] == "hello####world"
     assert texts[("p0/a.zip", "data.txt")] == "h1,h2\n1,2\n\n3,4\r"
     assert texts[("p0/b.zip", "data.txt")] == ""
 
 
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_zip_entries_that_share_a_name_are_both_read(spark, tmp_path):
+    (tmp_path / "twice.zip").write_bytes(_zip_bytes([("data.txt", "first\n"), ("data.txt", "second\nthird\n")]))
+    lines = archives.read_zip_lines(spark, str(tmp_path)).select("entry", "line_no", "line")
+    assert sorted(map(tuple, lines.collect())) == [("data.txt", 1, "first"), ("data.txt", 1, "second"), ("data.txt", 2, "third")]
+    assert sorted(r.text for r in archives.read_zip_texts(spark, str(tmp_path)).collect()) == ["first", "second\nthird"]
+
+
 def test_apply_schema_casts_leniently_and_strictly(spark):
     df = spark.createDataFrame([(" 12 ", "ten", "1.50", "x")], "a string, b string, c string, d string")
     typed = apply_schema(df, "a:LONG,b:INT,c:AMOUNT,d:whatever").collect()[0]
