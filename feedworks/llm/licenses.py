@@ -1,10 +1,10 @@
 """License scans with a trained paragraph classifier, in DataFrame operations only.
 
-Texts are split into passages: lines, and sentences within them.  A logistic
-regression over sparse word n-grams tells the license families, a class for
+Texts are split into passages: paragraphs, and sentences within them.  Wrapped
+lines are joined and their comment signs dropped.  A logistic regression over sparse word n-grams tells the license families, a class for
 notices of no known license, and ordinary text apart.  It learns from the
-notices below and, as ordinary text, from the passages of a bounded sample of
-documents.
+notices below and, as ordinary text, from the passages without license words in
+a bounded sample of documents.
 
 Only passages that share a telling word pair with a notice are classified; a
 pattern over the plain text finds them, so other text is never split into words.
@@ -31,6 +31,11 @@ from feedworks.sources import tables
 SAMPLE = 2_000
 CONTAINED = 0.8
 UNKNOWN = "unknown"
+# Words of lower-case text that may be a notice, whether a known one or not.
+LICENSE_WORDS = r"licen[cs]|copyright|spdx|permission[^.]*granted|redistribution|creative\s+commons|all\s+rights\s+reserved"
+COMMENT_SIGNS = r"(?m)^[ \t]*[/*#;%<!>|-]+[ \t]*"
+# Blank lines, and spaces after a sentence; a number goes on with it, as in "v. 2.0".
+PASSAGE_END = r"\n\s*\n|(?<=[.!?])\s++(?!\d)"
 
 # Usual notices of public licenses, by SPDX name of the family, and notices that name none.
 NOTICES = {
@@ -94,8 +99,9 @@ def _grams(words: Column) -> Column:
 def _passages(docs: DataFrame) -> DataFrame:
     """``place`` and ``passage`` of each passage, beside the other columns."""
     others = [c for c in docs.columns if c != "text"]
-    parts = docs.select(*others, F.posexplode(F.split("text", r"\n|(?<=[.!?])\s+")).alias("place", "passage"))
-    return parts.withColumn("place", F.col("place").cast("bigint"))
+    plain = F.regexp_replace("text", COMMENT_SIGNS, "")
+    parts = docs.select(*others, F.posexplode(F.split(plain, PASSAGE_END)).alias("place", "passage"))
+    return parts.select(*others, F.col("place").cast("bigint").alias("place"), F.regexp_replace("passage", r"\s+", " ").alias("passage"))
 
 
 def _pair_pattern(grams: list[str]) -> str:
@@ -155,8 +161,8 @@ def fit_licenses(docs: DataFrame, sample: int = SAMPLE) -> LicenseModel:
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     passages = _passages(docs.select("text").where(drawn < sample / max(1, docs.count())))
     passages = passages.select("passage", _grams(_words(F.col("passage"))).alias("grams")).checkpoint()
-    # Ordinary text is what holds no whole notice.
-    held = reduce(lambda a, b: a | b, (F.size(F.array_except(F.array(*map(F.lit, g)), F.col("grams"))) == 0 for _, g in grams))
+    # Whatever may be a notice, known or not, must not be learnt as ordinary text.
+    held = F.lower("passage").rlike(LICENSE_WORDS)
     stated = spark.range(1).selectExpr(f"explode(array({', '.join(map(_quoted, ORDINARY))})) as passage")
     ordinary = passages.where(~held).union(stated.select("passage", _grams(_words(F.col("passage")))))
     ordinary = ordinary.select(F.lit(float(len(names))).alias("label"), "grams", "passage").checkpoint()

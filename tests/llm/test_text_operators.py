@@ -216,3 +216,20 @@ def test_license_notices_are_found(spark):
     rows = [(1, "Some words.\nReleased under the MIT License."), (2, "The terms of the work."), (3, None), (4, "")]
     found = licenses.license_report(table(spark, rows)).collect()
     assert [(r.doc_id, r.license) for r in found] == [(1, "MIT")]
+
+
+def test_wrapped_license_headers_are_found(spark):
+    headers = {
+        "GPL-3.0": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+        "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+        "Apache-2.0": """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.""",
+    }
+    rows = [(i, f"Some words.\n\n{text}\n\nOther words.") for i, text in enumerate(headers.values())]
+    found = licenses.license_report(table(spark, rows)).collect()
+    assert {(r.doc_id, r.license) for r in found if r.license != "unknown"} == set(enumerate(headers))
