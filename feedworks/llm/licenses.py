@@ -9,15 +9,15 @@ a bounded sample of documents.
 Only passages that share a telling word pair with a notice are classified; a
 pattern over the plain text finds them, so other text is never split into words.
 
-A prediction counts only above the probability that hardly any passage of that
-sample reaches, and only if the passage holds most of the words of one of the
-family's notices.  What looks like a notice but fails either test is
-``unknown``.  Null and empty texts have no passages.
+A passage counts as a notice only above the probability that hardly any passage
+of that sample reaches.  It states each license whose telling words it holds:
+the name with its version and terms, so neighbours such as the GPL and the LGPL
+stay apart.  A notice without telling words is ``unknown``.  Null and empty
+texts have no passages.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import groupby
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from feedworks.sources import tables
 
 SAMPLE = 2_000
-CONTAINED = 0.8
 UNKNOWN = "unknown"
 # Words of lower-case text that may be a notice, whether a known one or not.
 LICENSE_WORDS = r"licen[cs]|copyright|spdx|permission[^.]*granted|redistribution|creative\s+commons|all\s+rights\s+reserved"
@@ -49,18 +48,46 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the License)",
         "SPDX-License-Identifier: Apache-2.0",
     ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",
+        "SPDX-License-Identifier: GPL-2.0-only",
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
         "SPDX-License-Identifier: GPL-3.0-only",
     ),
+    "LGPL-2.1": (
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: LGPL-2.1-only",
+    ),
+    "LGPL-3.0": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ),
+    "CC-BY-4.0": (
+        "Licensed under CC BY 4.0.",
+        "Licensed under a Creative Commons Attribution 4.0 International License",
+    ),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    ),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
         "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    # The opening that all BSD licenses share; only later clauses tell them apart.
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     UNKNOWN: (
@@ -70,6 +97,38 @@ NOTICES = {
         "All rights reserved. No license is granted.",
     ),
 }
+
+
+def _versioned(names: str, version: str) -> str:
+    """A pattern for a license name and the version after or before it."""
+    published = r"(?: as published by the free software foundation(?: inc)?)?"
+    number = rf"{version}(?! \d)"
+    after = rf"(?:{names})(?: licen[cs]e)?(?: [al]?gpl| mpl)?{published}(?: either)?(?: version| v)? ?v?{number}"
+    return rf"{after}|(?:version|v) ?{number} of the (?:gnu |apache |mozilla )?(?:{names})"
+
+
+def _creative_commons(terms: str, short: str) -> str:
+    return rf"creative commons {terms}(?: licen[cs]e)?(?: version| v)? 4 0|cc {short} 4(?: 0)?"
+
+
+# What a notice of each family must hold, as patterns for lower-case words with one space between.
+TELLING = {
+    "MIT": r"mit licen[cs]ed?|licen[cs]ed? (?:identifier |under )?(?:the )?mit|"
+    r"permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "Apache-2.0": _versioned("apache(?: software)?", "2(?: 0)?"),
+    "GPL-2.0": _versioned(r"(?<!lesser |library |affero )general public licen[cs]e|gpl|gnu gpl", "2(?: 0)?"),
+    "GPL-3.0": _versioned(r"(?<!lesser |library |affero )general public licen[cs]e|gpl|gnu gpl", "3(?: 0)?"),
+    "LGPL-2.1": _versioned(r"(?:gnu )?lesser general public licen[cs]e|(?:gnu )?lgpl", "2 1"),
+    "LGPL-3.0": _versioned(r"(?:gnu )?lesser general public licen[cs]e|(?:gnu )?lgpl", "3(?: 0)?"),
+    "AGPL-3.0": _versioned(r"(?:gnu )?affero general public licen[cs]e|(?:gnu )?agpl", "3(?: 0)?"),
+    "CC-BY-4.0": _creative_commons("attribution", "by"),
+    "CC-BY-SA-4.0": _creative_commons("attribution share ?alike", "by sa"),
+    "CC-BY-NC-4.0": _creative_commons("attribution non ?commercial", "by nc"),
+    "BSD": "redistribution and use in source and binary forms",
+    "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD-3-Clause": "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd|used to endorse or promote products",
+    "MPL-2.0": _versioned("mozilla public|mpl", "2(?: 0)?"),
+}
 # Ordinary text that shares words with the notices.
 ORDINARY = (
     "The license plate of the car was new.",
@@ -131,23 +190,13 @@ class LicenseModel:
         scored = self.classifier.transform(self.counts.transform(passages))
         return scored.withColumn("chances", vector_to_array("probability")).select(*passages.columns, "chances")
 
-    def _confirmed(self, family: str) -> Column:
-        """Whether a passage holds most of one of the family's notices."""
-        shares = (F.size(F.array_intersect("grams", F.array(*map(F.lit, n)))) / len(n) for n in self.notices[family])
-        return reduce(lambda a, b: a | b, (share >= CONTAINED for share in shares))
-
     def decide(self, scored: DataFrame) -> DataFrame:
-        """The license of each passage that is a notice, and how probable a notice it is."""
-        names = list(self.notices)
-        best = F.array_position("chances", F.array_max("chances")) - 1
-        sure = F.array_max("chances") >= self.least
-        family = reduce(
-            lambda rest, i: F.when((best == i) & sure & self._confirmed(names[i]), names[i]).otherwise(rest),
-            (i for i, name in enumerate(names) if name != UNKNOWN),
-            F.lit(UNKNOWN),
-        )
-        notice = 1 - F.get("chances", F.lit(len(names)))
-        return scored.withColumn("license", family).withColumn("probability", notice).where(notice >= self.least)
+        """One row for each license that a notice states, and how probable a notice it is."""
+        notice = 1 - F.get("chances", F.lit(len(self.notices)))
+        words = F.concat(F.lit(" "), F.array_join(_words(F.col("passage")), " "), F.lit(" "))
+        stated = F.array_compact(F.array(*(F.when(words.rlike(f" (?:{p}) "), name) for name, p in TELLING.items())))
+        found = scored.withColumn("probability", notice).where(notice >= self.least).withColumn("stated", stated)
+        return found.withColumn("license", F.explode(F.when(F.size("stated") > 0, F.col("stated")).otherwise(F.array(F.lit(UNKNOWN)))))
 
 
 def fit_licenses(docs: DataFrame, sample: int = SAMPLE) -> LicenseModel:

@@ -233,3 +233,23 @@ def test_wrapped_license_headers_are_found(spark):
     rows = [(i, f"Some words.\n\n{text}\n\nOther words.") for i, text in enumerate(headers.values())]
     found = licenses.license_report(table(spark, rows)).collect()
     assert {(r.doc_id, r.license) for r in found if r.license != "unknown"} == set(enumerate(headers))
+
+
+def test_neighbouring_licenses_are_told_apart(spark):
+    notices = {
+        "Licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "You can redistribute it under the terms of the GNU Lesser General Public License as published by the Free "
+        "Software Foundation; either version 2.1 of the License, or any later version.": {"LGPL-2.1"},
+        "Licensed under the GNU Affero General Public License, version 3.": {"AGPL-3.0"},
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "Licensed under a Creative Commons Attribution 4.0 International License.": {"CC-BY-4.0"},
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": {"CC-BY-NC-4.0"},
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 4.0 International License.": {"unknown"},
+        "Licensed under the Apache License, Version 1.1.": {"unknown"},
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted.": {"BSD"},
+        "Licensed under either of the Apache License, Version 2.0 or the MIT License.": {"Apache-2.0", "MIT"},
+    }
+    found = licenses.license_report(table(spark, list(enumerate(notices)))).collect()
+    got = [{r.license for r in found if r.doc_id == i} for i in range(len(notices))]
+    assert got == list(notices.values())
