@@ -6,8 +6,9 @@ notices of no known license, and ordinary text apart.  It learns from the
 notices below and, as ordinary text, from the passages without license words in
 a bounded sample of documents.
 
-Only passages that share a telling word pair with a notice are classified; a
-pattern over the plain text finds them, so other text is never split into words.
+Only passages that hold a license word or share a telling word pair with a notice
+are classified; a pattern over the plain text finds them, so other text is never
+split into words.
 
 A passage counts as a notice only above the probability that hardly any passage
 of that sample reaches.  It states each license whose telling words it holds:
@@ -31,7 +32,7 @@ from feedworks.sources import tables
 SAMPLE = 2_000
 UNKNOWN = "unknown"
 # Words of lower-case text that may be a notice, whether a known one or not.
-LICENSE_WORDS = r"licen[cs]|copyright|spdx|permission[^.]*granted|redistribution|creative\s+commons|all\s+rights\s+reserved"
+LICENSE_WORDS = r"licen[cs]|copyright|spdx|permission[^.]*granted|redistribution|creative\s+commons|all\s+rights\s+reserved|\b[al]?gpl"
 COMMENT_SIGNS = r"(?m)^[ \t]*[/*#;%<!>|-]+[ \t]*"
 # Blank lines, and spaces after a sentence; a number goes on with it, as in "v. 2.0".
 PASSAGE_END = r"\n\s*\n|(?<=[.!?])\s++(?!\d)"
@@ -39,62 +40,83 @@ PASSAGE_END = r"\n\s*\n|(?<=[.!?])\s++(?!\d)"
 # Usual notices of public licenses, by SPDX name of the family, and notices that name none.
 NOTICES = {
     "MIT": (
+        "MIT License",
+        "SPDX-License-Identifier: MIT",
         "Released under the MIT License.",
         "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ),
     "Apache-2.0": (
+        "Apache License 2.0",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License)",
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "GPL-2.0": (
+        "Released under GPLv2.",
         "This work is licensed under the GNU General Public License, version 2.",
         "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",
         "SPDX-License-Identifier: GPL-2.0-only",
     ),
     "GPL-3.0": (
+        "Released under GPLv3.",
         "This work is licensed under the GNU General Public License, version 3.",
         "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
         "SPDX-License-Identifier: GPL-3.0-only",
     ),
     "LGPL-2.1": (
+        "Released under LGPLv2.1.",
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ),
     "LGPL-3.0": (
+        "Released under LGPLv3.",
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "SPDX-License-Identifier: LGPL-3.0-only",
     ),
     "AGPL-3.0": (
+        "Released under AGPLv3.",
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "SPDX-License-Identifier: AGPL-3.0-only",
     ),
     "CC-BY-4.0": (
+        "SPDX-License-Identifier: CC-BY-4.0",
         "Licensed under CC BY 4.0.",
         "Licensed under a Creative Commons Attribution 4.0 International License",
     ),
     "CC-BY-SA-4.0": (
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
         "Licensed under CC BY-SA 4.0.",
         "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
     "CC-BY-NC-4.0": (
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
         "Licensed under CC BY-NC 4.0.",
         "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
     # The opening that all BSD licenses share; only later clauses tell them apart.
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause"),
     "BSD-3-Clause": (
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Licensed under the BSD 3-Clause License.",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL-2.0": (
+        "Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     UNKNOWN: (
         "Licensed under the terms of the accompanying agreement.",
         "This work is licensed under a license of its own.",
         "Released under the license in the enclosed file.",
         "All rights reserved. No license is granted.",
+        "All rights reserved.",
+        "Distributed under a public license.",
+        "SPDX-License-Identifier:",
+        "See the license for details.",
+        "Permission to use, copy, modify and distribute this software for any purpose is hereby granted.",
     ),
 }
 
@@ -102,7 +124,7 @@ NOTICES = {
 def _versioned(names: str, version: str) -> str:
     """A pattern for a license name and the version after or before it."""
     published = r"(?: as published by the free software foundation(?: inc)?)?"
-    number = rf"{version}(?! \d)"
+    number = rf"{version}(?! \d )"
     after = rf"(?:{names})(?: licen[cs]e)?(?: [al]?gpl| mpl)?{published}(?: either)?(?: version| v)? ?v?{number}"
     return rf"{after}|(?:version|v) ?{number} of the (?:gnu |apache |mozilla )?(?:{names})"
 
@@ -132,6 +154,10 @@ TELLING = {
 # Ordinary text that shares words with the notices.
 ORDINARY = (
     "The license plate of the car was new.",
+    "Her driving licence was revoked, and he had no license to fish.",
+    "A licensed doctor must renew the license every year.",
+    "The copyright law of the country is old.",
+    "Permission to enter the building was granted by the owner.",
     "She was released under the terms of the court and went to work.",
     "This work is of its own kind.",
     "A version of the file is subject to use by the public.",
@@ -179,11 +205,12 @@ class LicenseModel:
 
     def __init__(self, counts: CountVectorizerModel, classifier: LogisticRegressionModel, notices: dict[str, list[list[str]]]):
         self.counts, self.classifier, self.notices, self.least = counts, classifier, notices, 0.5
-        self.pairs = _pair_pattern([g for known in notices.values() for grams in known for g in grams])
+        pairs = _pair_pattern([g for known in notices.values() for grams in known for g in grams])
+        self.pattern = f"{LICENSE_WORDS}|{pairs}"
 
     def near(self, text: str) -> Column:
-        """Whether a text holds a telling word pair of some notice."""
-        return F.lower(text).rlike(self.pairs)
+        """Whether a text holds a license word or a telling word pair of some notice."""
+        return F.lower(text).rlike(self.pattern)
 
     def probabilities(self, passages: DataFrame) -> DataFrame:
         """Passages with ``grams``, and ``chances``: a probability for each family, unknown notices and ordinary text."""

@@ -253,3 +253,18 @@ def test_neighbouring_licenses_are_told_apart(spark):
     found = licenses.license_report(table(spark, list(enumerate(notices)))).collect()
     got = [{r.license for r in found if r.doc_id == i} for i in range(len(notices))]
     assert got == list(notices.values())
+
+
+def test_short_and_unlisted_notices_are_found(spark):
+    notices = {
+        "Distributed under the ISC License": "unknown",
+        "SPDX-License-Identifier: ISC": "unknown",
+        "MIT License": "MIT",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "Released under GPLv3.": "GPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0",
+    }
+    plain = ["The stone in the river was old.", "They walked to the garden."] * 20
+    rows = list(enumerate([*notices, *plain]))
+    found = licenses.license_report(table(spark, rows)).collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate(notices.values()))
