@@ -1,9 +1,11 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: lower case, letters of other scripts that look like
-Latin ones, digits and signs that stand for letters, and anything but letters
-as spaces.  The lexicon holds beginnings of words that labelled toxic documents
-use far more often than clean ones, with the log of that ratio as weight.  An
+Texts are folded first: compatible forms such as full-width letters, letters of
+other scripts that look like Latin ones, digits and signs that stand for
+letters, lower case, and anything but letters as spaces.  The lexicon holds
+beginnings of words, and whole words of two or three letters, that labelled
+toxic documents use far more often than clean ones, with the log of that ratio
+as weight.  An
 Aho-Corasick automaton finds the longest entry at every word.  Exception
 phrases are entries without weight, so where one applies, it wins over the
 shorter word inside it.  The sum of weights, taken by itself and against the
@@ -19,6 +21,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import normalize
 
 import ahocorasick
 import numpy as np
@@ -33,13 +36,16 @@ from feedworks.sources import tables
 
 SAMPLE = 12_000
 PREFIXES = range(4, 11)
+WHOLE = range(2, 4)
 LEAST_DOCUMENTS = 5
 LEAST_RATIO = 3.0
 ERRORS = 3.0
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "sore loser", "stupid question")
 
 # Letters of other scripts that look like Latin ones, and digits and signs used in place of letters.
-_ALIKE = dict(zip("аеорсухікјѕԁɡһӏνοαρτιυκ013457@$", "aeopcyxikjsdghlvoaptiukoieastas", strict=True))
+_ALIKE = dict(zip("аеорсухікјѕԁɡһӏмтнвνοαρτιυκ013457@$", "aeopcyxikjsdghlmthbvoaptiukoieastas", strict=True))
+# Capitals can look like another letter than their small forms do.
+_ALIKE |= dict(zip("АЕОРСУХІКЈЅԀҺӀМТНВΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxikjsdhlmthbabezhikmnoptyx", strict=True))
 
 
 class _Folding(dict):
@@ -47,7 +53,7 @@ class _Folding(dict):
 
     def __missing__(self, code: int) -> int | str:
         char = chr(code)
-        self[code] = found = _ALIKE.get(char, char if char.isalpha() else " ")
+        self[code] = found = _ALIKE.get(char, char.lower() if char.isalpha() else " ")
         return found
 
 
@@ -56,11 +62,17 @@ _FOLDING = _Folding({0x200B: None, 0x200C: None, 0x200D: None, 0xAD: None})
 
 def fold(text: str | None) -> str:
     """The text as it is matched, with a space before every word."""
-    return " " + (text or "").lower().translate(_FOLDING)
+    return " " + normalize("NFKC", text or "").translate(_FOLDING)
 
 
 def _beginnings(text: str | None) -> set[str]:
-    return {f" {word[:n]}" for word in set(fold(text).split()) for n in PREFIXES if n <= len(word)}
+    words = set(fold(text).split())
+    return {f" {w[:n]}" for w in words for n in PREFIXES if n <= len(w)} | {f" {w} " for w in words if len(w) in WHOLE}
+
+
+def _spaced(text: str) -> str:
+    """``text`` with two spaces for one, so that a word's end and the next word's start can both match."""
+    return text.replace(" ", "  ")
 
 
 @dataclass
@@ -73,7 +85,7 @@ class ToxicityModel:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for entry, weight in self.entries.items():
-            found.add_word(entry, weight)
+            found.add_word(f" {_spaced(entry.strip())}{' ' * entry.endswith(' ')}", weight)
         found.make_automaton()
         return found
 
@@ -89,7 +101,7 @@ def features(sums: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _sums(texts: list[str | None], automaton: ahocorasick.Automaton) -> tuple[np.ndarray, np.ndarray]:
     """The sum of weights and the number of words of each text."""
     folded = [fold(t) for t in texts]
-    sums = [sum(w for _, w in automaton.iter_long(t)) if len(automaton) else 0.0 for t in folded]
+    sums = [sum(w for _, w in automaton.iter_long(_spaced(f"{t} "))) if len(automaton) else 0.0 for t in folded]
     return np.array(sums, dtype=float), np.array([len(t.split()) for t in folded], dtype=float)
 
 
