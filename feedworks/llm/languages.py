@@ -35,7 +35,7 @@ UNKNOWN = "und"
 GUESS = StructType(
     [StructField("lang", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
 )
-_LETTER = np.array([chr(i).isalpha() for i in range(0x10000)])
+_LETTER = np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
 def letter_counts(texts: list[str | None]) -> np.ndarray:
@@ -46,7 +46,7 @@ def letter_counts(texts: list[str | None]) -> np.ndarray:
     parts = [np.frombuffer(f" {(t or '').lower()} ".encode("utf-32-le", "replace"), np.uint32) for t in texts]
     chars = np.concatenate([*parts, np.zeros(0, np.uint32)])
     row = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    letter = (chars > 0xFFFF) | _LETTER[np.minimum(chars, 0xFFFF)]
+    letter = _LETTER[chars]
     keep = letter | np.append(True, letter[:-1] | (np.diff(row) != 0))[: len(letter)]
     chars, row, letter = np.where(letter, chars, 32)[keep].astype(np.uint64), row[keep], letter[keep]
     total = np.zeros(len(parts) * BUCKETS)
