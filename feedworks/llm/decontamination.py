@@ -15,10 +15,12 @@ ids count as one item.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -183,14 +185,17 @@ def _search(texts: Iterator[pa.RecordBatch], tests: BenchmarkSuffixes, shard_wor
     yield from flush()
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The benchmark in parts of about ``block_bytes``, each small enough to send to every task."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> tuple[int, Iterator[list[tuple[str, str]]]]:
+    """The number of parts of about ``block_bytes``, and each part, collected only when it is asked for."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // block_bytes + 1
-    for part in range(parts):
+
+    def collected(part: int) -> list[tuple[str, str]]:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
-        yield [tuple(row) for row in own.distinct().collect()]
+        return [tuple(row) for row in own.distinct().collect()]
+
+    return parts, map(collected, range(parts))
 
 
 def find_matches(
@@ -207,24 +212,35 @@ def find_matches(
     A match names the item, the first word in the document and in the item, and
     how many words agree.  The benchmark is a stated set of queries: it is taken
     in blocks of ``block_bytes``, and every block is searched in every shard.
+    Matches of a block are stored before the next one is read, so only one block
+    is in memory at a time.
     """
     kept = list(docs.columns if keep is None else keep)
-    result, partial = docs, []
-    blocks = list(_blocks(benchmark, block_bytes))
-    for i, items in enumerate(blocks):
-        tests = docs.sparkSession.sparkContext.broadcast(BenchmarkSuffixes(items, window))
-        name = free_name(result, f"{column}_{i}")
-        last = i == len(blocks) - 1
-        result = append_column(
-            result,
-            StructField(name, FOUND),
-            lambda texts, tests=tests: _search(texts, tests.value, shard_words),
-            keep=[*kept, *partial] if last else None,
-        )
-        partial.append(name)
-    every = F.concat(*(F.col(f"`{c}`.matches") for c in partial))
-    found = F.struct(F.col(f"`{partial[0]}`.n_words").alias("n_words"), every.alias("matches"))
-    return result.select(*(F.col(f"`{c}`") for c in kept), found.alias(column))
+    context = docs.sparkSession.sparkContext
+    parts, blocks = _blocks(benchmark, block_bytes)
+
+    def searched(texts: DataFrame, items: list[tuple[str, str]], name: str, beside: list[str]) -> tuple[DataFrame, Broadcast]:
+        tests = context.broadcast(BenchmarkSuffixes(items, window))
+        return append_column(texts, StructField(name, FOUND), lambda t: _search(t, tests.value, shard_words), keep=beside), tests
+
+    if parts == 1:
+        name = free_name(docs, column)
+        result, _ = searched(docs, next(blocks), name, kept)
+        return result.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{name}`").alias(column))
+    row = free_name(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+    stored = []
+    for items in blocks:
+        found, tests = searched(numbered.select(row, "text"), items, "block_found", [row])
+        # The first block keeps every document, for its word count.
+        stored.append((found.where(F.size("block_found.matches") > 0) if stored else found).checkpoint())
+        tests.destroy()
+    every = F.array_sort(F.flatten(F.collect_list("block_found.matches")))
+    found = F.struct(F.max("block_found.n_words").alias("n_words"), every.alias("matches"))
+    merged = reduce(DataFrame.union, stored).groupBy(F.col(row).alias("found_row")).agg(found.alias("all_found"))
+    own = numbered.select(*(F.col(f"`{c}`").alias(f"own_{i}") for i, c in enumerate(kept)), F.col(row).alias("own_row"))
+    joined = own.join(merged, F.col("own_row") == F.col("found_row"))
+    return joined.select(*(F.col(f"own_{i}").alias(c) for i, c in enumerate(kept)), F.col("all_found").alias(column))
 
 
 def words_hit(matches: Column) -> Column:
