@@ -30,8 +30,6 @@ from feedworks.llm.batches import slices
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-LOCAL_TURNS = 32
-
 FORMATTED = (
     "conv_id bigint, formatted string, spans array<struct<start: bigint, end: bigint>>, "
     "loss array<struct<start: bigint, end: bigint>>, rewrites_history boolean"
@@ -86,18 +84,20 @@ def _content(before: list[Turn], turn: Turn, template: Template, known: str, pie
     return start, max(start, len(piece) - max(0, len(one) - start - 1))
 
 
-def render(turns: list[Turn], template: Template = marked_turns) -> Rendered:
+def render(turns: list[Turn], template: Template = marked_turns, appends: bool | None = None) -> Rendered:
     """Formats a conversation by rendering its prefixes.
 
-    The work would grow with the square of a long conversation.  So from turn
-    ``LOCAL_TURNS`` on, a turn's piece is first found from the turn before it
-    alone, and the pieces count only if together they are the whole output.
+    The work grows with the square of a long conversation, unless the template
+    is declared to write each turn the same whatever came before, as the default
+    one does: with ``appends``, a turn's piece is found from the turn before it
+    alone.
     """
+    appends = template is marked_turns if appends is None else appends
 
     def pieces(local: bool) -> Rendered | None:
         text, spans, contents = "", [], []
         for i, turn in enumerate(turns):
-            before = turns[i - 1 : i] if local and i >= LOCAL_TURNS else turns[:i]
+            before = turns[i - 1 : i] if local and i else turns[:i]
             known = text if len(before) == i else template(before)
             output = template([*before, turn])
             if not output.startswith(known):
@@ -110,7 +110,7 @@ def render(turns: list[Turn], template: Template = marked_turns) -> Rendered:
         return Rendered(text, spans, contents)
 
     whole = template(turns)
-    if len(turns) > LOCAL_TURNS:
+    if appends:
         found = pieces(local=True)
         if found and found.text == whole:
             return found

@@ -28,6 +28,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedworks.llm.batches import slices
 from feedworks.sources import tables
@@ -35,7 +36,7 @@ from feedworks.sources import tables
 ROOM = 2048
 END_TOKEN = 1
 SMALLEST = 32
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"
 # How this public byte-level vocabulary splits a text into words, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -48,18 +49,27 @@ PIECES = (
 
 @lru_cache(maxsize=2)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary of a rank file, one for all tasks that a worker process runs."""
+    """The vocabulary from its rank file, one for all tasks that a worker process runs."""
     ranks = {}
-    with open(path, "rb") as lines:
+    with open(f"{path}.tiktoken", "rb") as lines:
         for line in lines:
             token, rank = line.split()
             ranks[base64.b64decode(token)] = int(rank)
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def patient_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary for texts that the faster encoding can't split."""
+    return Tokenizer.from_file(f"{path}.json")
+
+
 def token_ids(text: str | None, path: str) -> bytes:
     """The ids of a text as little-endian unsigned 32-bit numbers."""
-    ids = encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    try:
+        ids = encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # very long runs of white space exceed its stack
+        ids = np.array(patient_tokenizer(path).encode(text, add_special_tokens=False).ids)
     return ids.astype("<u4").tobytes()
 
 
@@ -124,7 +134,7 @@ class Packer:
 
 def pack_documents(
     docs: DataFrame,
-    ranks_path: str,
+    vocabulary: str,
     room: int = ROOM,
     end_token: int = END_TOKEN,
     smallest: int = SMALLEST,
@@ -132,7 +142,8 @@ def pack_documents(
 ) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence.
 
-    ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
+    ``vocabulary`` is the path of the rank file and of the tokenizer file,
+    without their endings.  ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
     numbers, or null if ``with_ids`` is off.  Sequence ids are unique but not
     consecutive.
     """
@@ -152,16 +163,16 @@ def pack_documents(
         for batch in slices(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                rows.extend(packer.add(doc_id, token_ids(text, ranks_path) + end))
+                rows.extend(packer.add(doc_id, token_ids(text, vocabulary) + end))
             yield table(rows)
         yield table(list(packer.finish()))
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, PIECES)
 
 
-def packing_report(docs: DataFrame, ranks_path: str) -> DataFrame:
+def packing_report(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids."""
-    return pack_documents(docs, ranks_path, with_ids=False).drop("ids")
+    return pack_documents(docs, vocabulary, with_ids=False).drop("ids")
 
 
 def run_packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,14 +40,15 @@ class Rule:
 
 
 # Several rules notice each kind of noise, so that their agreement tells it
-# from a harmless oddity that a single rule notices.
+# from a harmless oddity that a single rule notices.  Texts without words have no
+# shares, and the rules abstain.
 RULES = (
-    Rule("symbols", lambda m: m.n_symbols / m.n_words, 0.05, 0.2),
-    Rule("plain words", lambda m: 1 - m.n_plain / m.n_words, 0.15, 0.4),
-    Rule("capitals", lambda m: m.n_upper / m.word_chars, 0.08, 0.3),
-    Rule("repeated words", lambda m: m.n_repeat_words / m.n_words, 0.25, 0.4),
-    Rule("repeated lines", lambda m: m.n_dup_lines / m.n_words, 0.03, 0.06),
-    Rule("word length", lambda m: F.abs(m.word_chars / m.n_words - 6), 2.0, 4.0),
+    Rule("symbols", lambda m: F.try_divide(m.n_symbols, m.n_words), 0.05, 0.2),
+    Rule("plain words", lambda m: 1 - F.try_divide(m.n_plain, m.n_words), 0.15, 0.4),
+    Rule("capitals", lambda m: F.try_divide(m.n_upper, m.word_chars), 0.08, 0.3),
+    Rule("repeated words", lambda m: F.try_divide(m.n_repeat_words, m.n_words), 0.25, 0.4),
+    Rule("repeated lines", lambda m: F.try_divide(m.n_dup_lines, m.n_words), 0.03, 0.06),
+    Rule("word length", lambda m: F.abs(F.try_divide(m.word_chars, m.n_words) - 6), 2.0, 4.0),
 )
 
 
@@ -146,7 +147,7 @@ def fit_label_model(cast: DataFrame, rounds: int = 20, settled: float = 0.01) ->
 
     Votes are first counted by combination, of which there are at most three
     to the power of the rules.  The first guess is the share of good votes, and
-    the rounds end when the log odds of a good document have ``settled``.
+    the rounds end when no log odds changed by more than ``settled``.
     """
     names = cast.columns
     counts = cast.groupBy(*names).agg(F.count("*").alias("documents")).checkpoint()
@@ -170,7 +171,8 @@ def fit_label_model(cast: DataFrame, rounds: int = 20, settled: float = 0.01) ->
 
         added = tuple({v: ratio(i, v) for v in (-1, 0, 1)} for i in range(len(names)))
         before, model = model, LabelModel(log((yes + 1) / (no + 1)), added)
-        if abs(model.start - before.start) < settled:
+        changes = (abs(new[v] - old[v]) for new, old in zip(model.added, before.added, strict=True) for v in new)
+        if max(abs(model.start - before.start), *changes) < settled:
             break
         good = model.probability(ballots)
     return model

@@ -17,7 +17,7 @@ import re._constants as op
 import re._parser as regex_parser
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from operator import length_hint
 
 import numpy as np
@@ -53,6 +53,7 @@ RULES = (
     Rule("map_service", r"AIza[A-Za-z0-9_-]+", 35),
 )
 BASE_KINDS = ("assign", "access", "hex")
+FAR = 64
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
 _ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -207,9 +208,9 @@ class Scanner:
 
     def _stretches(self, data: bytes) -> Iterator[tuple[int, int]]:
         """Stretches in which a rule ends, bounded by bytes that occur in no rule."""
-        reading, ended, stop = self.reading, self.ended, 0
+        reading, ended, stop, rest = self.reading, self.ended, 0, iter(data)
         while stop < len(data):
-            state, rest = 0, iter(data[stop:] if stop else data)
+            state = 0
             for byte in rest:
                 state = reading[state + byte]
                 if state >= ended:
@@ -220,24 +221,37 @@ class Scanner:
             while start > stop and data[start - 1] in self.used:
                 start -= 1
             stop = next((i for i in range(at, len(data)) if data[i] not in self.used), len(data))
+            next(islice(rest, stop - at, None), None)  # reads on behind the byte that ends the stretch
             yield start, stop
 
     def _exact(self, data: bytes, start: int, stop: int) -> Iterator[tuple[int, int, int]]:
-        """(start, rule, end) of the matches in a stretch, each rule leftmost, longest and without overlap."""
+        """(start, rule, end) of the matches in a stretch, each rule leftmost, longest and without overlap.
+
+        Attempts that read far note where they were in vain, so that later ones
+        stop there and the time stays in proportion to the stretch.
+        """
         moves, accepts, possible = self.moves, self.accepts, self.possible
         free = [start] * len(self.rules)
+        in_vain: dict[tuple[int, int], int] = {}  # rules that end nowhere from a place and state on
         for at in range(start, stop):
             state, first, last = 1, {}, {}
             open_ = sum(1 << rule for rule, since in enumerate(free) if since <= at)
+            way = []
             for i in range(at, stop):
                 state = moves[state][data[i]]
-                if not possible[state] & open_:
+                if not possible[state] & open_ & ~in_vain.get((i, state), 0):
                     break
+                way.append(state)
                 if accepts[state] & open_:
                     for rule in range(len(free)):
                         if (accepts[state] & open_) >> rule & 1:
                             first.setdefault(rule, i)
                             last[rule] = i + 1
+            if len(way) > FAR:
+                later = 0
+                for i, state in zip(range(at + len(way) - 1, at, -1), reversed(way), strict=False):
+                    later |= accepts[state]
+                    in_vain[i, state] = in_vain.get((i, state), 0) | open_ & ~later
             for rule, end in last.items():
                 free[rule] = end
                 if end - first[rule] >= self.rules[rule].tail:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -200,6 +201,16 @@ def test_chat_texts_survive_control_strings():
     assert chat.render([("a", "x"), ("b", "y")], lambda turns: f"{len(turns)} turns").rewrites_history
 
 
+def test_every_prefix_of_a_long_conversation_is_rendered():
+    turns = [("user", f"made up {i}") for i in range(60)]
+
+    def marks_forty(turns):
+        return ("!" if len(turns) == 40 else "") + chat.marked_turns(turns)
+
+    assert chat.render(turns, marks_forty).rewrites_history
+    assert not chat.render(turns[:39], marks_forty).rewrites_history
+
+
 def test_toxic_words_are_learnt_and_folded(spark):
     rnd = random.Random(8)
     texts = [" ".join(rnd.choice(["river", "stone", "garden", "walked"]) for _ in range(40)) for _ in range(400)]
@@ -268,3 +279,42 @@ def test_short_and_unlisted_notices_are_found(spark):
     rows = list(enumerate([*notices, *plain]))
     found = licenses.license_report(table(spark, rows)).collect()
     assert {r.doc_id: r.license for r in found} == dict(enumerate(notices.values()))
+
+
+def test_secret_scan_time_stays_in_proportion():
+    # These credentials are made up for the test.
+    scan, rnd = secrets.Scanner(), random.Random(9)
+    parts = ["eyJ", ".", "token=", "ab12", "x", "AKIA", " ", "é", "gho_", "ffffffffffffffff"]
+    for _ in range(60):
+        text = "".join(rnd.choices(parts, k=400))
+        found = {(kind, start, end) for start, kind, end in scan.spans(text)}
+        expected = set()
+        for rule in secrets.RULES:
+            for m in re.finditer(rule.pattern, text):
+                first = next(e for e in range(m.start() + 1, m.end() + 1) if re.fullmatch(rule.pattern, text[m.start() : e]))
+                if m.end() - first + 1 >= rule.tail:
+                    expected.add((rule.kind, m.start(), m.end()))
+        assert found == expected
+    started = time.perf_counter()
+    assert scan.spans("token=abcdefghijkl " + "eyJ" * 20_000) == [(0, "assign", 18)]
+    assert len(scan.spans("0123456789abcdef " * 20_000)) == 20_000
+    assert time.perf_counter() - started < 10
+
+
+def test_quality_report_of_texts_without_words(spark):
+    prose = " ".join(f"w{i}ord" for i in range(60))
+    docs = table(spark, [(1, None), (2, ""), (3, " \n\t"), (4, "#"), (5, prose), (6, "same line\n" * 3 + prose)])
+    rows = {r.doc_id: tuple(r)[1:8] for r in quality.quality_report(docs).collect()}
+    nothing = (0, 0, 0, 0, 0, True, False)
+    assert rows[1] == rows[2] == rows[3] == nothing
+    assert rows[4] == (1, 1, 1, 0, 0, True, False)
+    assert rows[5] == (60, len(prose) - 59, 0, 0, 0, False, True)
+    assert rows[6][:6] == (66, len(prose) - 59 + 24, 0, 2, 6, False)
+    assert quality.quality_report(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "a", "a" * 1_000_000, " \n" * 200_000])
+def test_long_runs_of_one_character_are_packed(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    other = Tokenizer.from_file(f"{path}.json")
+    assert np.frombuffer(packing.token_ids(text, path), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
