@@ -1,10 +1,11 @@
-"""ZIP archives read in parallel, entry by entry, never extracted to disk.
+"""ZIP archives read in parallel, entry by entry, never extracted to disk, and plain files beside them.
 
 A first pass reads only each archive's central directory.  Its entries are then
 spread over the tasks, and each task opens the archive with random access and
 decompresses just its own entries, so one archive holding a large share of the
 data is read by many tasks.  Entries are known by their place in the directory,
-as two of them may share a name.  Directory entries are skipped.
+as two of them may share a name.  Directory entries are skipped.  A plain file
+counts as one entry without a place or name.
 
 Archives must be reachable from Python through Arrow's filesystem layer (local
 or mounted paths, HDFS with libhdfs, S3).
@@ -40,17 +41,24 @@ def _open(uri: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+def _is_archive(path: str) -> bool:
+    return path.lower().endswith(".zip")
+
+
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(path, place in the central directory) of every file entry."""
     for batch in batches:
         found = []
         for path in batch.column("path").to_pylist():
+            if not _is_archive(path):
+                found.append({"path": path, "place": None})
+                continue
             with _open(path) as raw, zipfile.ZipFile(raw) as archive:
                 found += [{"path": path, "place": i} for i, info in enumerate(archive.infolist()) if not info.is_dir()]
         yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("path", pa.string()), ("place", pa.int32())]))
 
 
-def _opened_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, BinaryIO]]:
+def _opened_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str | None, BinaryIO]]:
     """(path, entry name, entry content); items come in order, so an archive is opened once for all its entries here."""
     path, raw, archive = None, None, None
     try:
@@ -60,7 +68,10 @@ def _opened_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, st
                     if raw:
                         raw.close()
                     path, raw = wanted, _open(wanted)
-                    archive = zipfile.ZipFile(raw)
+                    archive = zipfile.ZipFile(raw) if _is_archive(path) else None
+                if archive is None:
+                    yield path, None, raw
+                    continue
                 info = archive.infolist()[place]
                 with archive.open(info) as content:
                     yield path, info.filename, content
@@ -69,16 +80,27 @@ def _opened_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, st
             raw.close()
 
 
+def list_entries(files: DataFrame) -> DataFrame:
+    """(path, place) of every entry of the files at ``path``; a plain file has one, without a place."""
+    return write_table(files.select("path").mapInArrow(_list_entries, "path string, place int"), "file_entries")
+
+
+def archives_under(spark: SparkSession, path: str) -> DataFrame:
+    """The path of every ``*.zip`` below a folder."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
+    # Only the path column is selected, so no content is read here.
+    return files.load(path).select("path")
+
+
 def _read(
-    spark: SparkSession,
-    path: str,
+    entries: DataFrame,
     root: str | None,
     rows_of: Callable[[BinaryIO], Iterator[tuple]],
     schema: pa.Schema,
     types: str,
     batch_rows: int,
 ) -> DataFrame:
-    """``rows_of`` each entry of every ``*.zip`` under ``path``, after the archive's and the entry's name."""
+    """``rows_of`` each of the listed ``entries``, after the file's and the entry's name."""
     prefix = None if root is None else root.rstrip("/") + "/"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +121,7 @@ def _read(
         if held:
             yield batch()
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
-    # Only the path column is selected, so no content is read here.
-    listed = files.load(path).select("path").mapInArrow(_list_entries, "path string, place int")
-    entries = write_table(listed, "zip_entries")
-    tasks = max(1, min(entries.count(), default_parallelism(spark) or 1))
+    tasks = max(1, min(entries.count(), default_parallelism(entries.sparkSession) or 1))
     # An archive's entries stay together unless it is large enough to span several ranges.
     spread = entries.repartitionByRange(tasks, "path", "place").sortWithinPartitions("path", "place")
     return spread.mapInArrow(read, types)
@@ -119,6 +137,15 @@ def _text_of(content: BinaryIO) -> Iterator[tuple[str]]:
     yield (content.read().decode("utf-8", errors="replace").removesuffix("\n"),)
 
 
+LINE_TYPES = "archive string, entry string, line_no int, line string"
+
+
+def read_entry_lines(entries: DataFrame, root: str | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Every line of the listed ``entries``, as ``read_zip_lines`` gives them;
+    those of a plain file have no entry."""
+    return _read(entries, root, _lines_of, LINES, LINE_TYPES, batch_rows)
+
+
 def read_zip_lines(spark: SparkSession, path: str, root: str | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Every line of every file entry of every ``*.zip`` under ``path``:
     (archive, entry, line_no, line), line numbers 1-based.
@@ -128,13 +155,14 @@ def read_zip_lines(spark: SparkSession, path: str, root: str | None = None, batc
     newline does not start an empty line.  ``archive`` is the archive's path
     relative to ``root`` when given.
     """
-    return _read(spark, path, root, _lines_of, LINES, "archive string, entry string, line_no int, line string", batch_rows)
+    return read_entry_lines(list_entries(archives_under(spark, path)), root, batch_rows)
 
 
 def read_zip_texts(spark: SparkSession, path: str, root: str | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """As ``read_zip_lines``, with each entry as one text (archive, entry,
     text), without the newline that ends its last line."""
-    return _read(spark, path, root, _text_of, TEXTS, "archive string, entry string, text string", batch_rows)
+    entries = list_entries(archives_under(spark, path))
+    return _read(entries, root, _text_of, TEXTS, "archive string, entry string, text string", batch_rows)
 
 
 def route_entries(entries: DataFrame, prefix: str = "env") -> DataFrame:

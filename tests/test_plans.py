@@ -40,6 +40,6 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<arrival_ts:timestamp,value:string>" in plan
 
 
-def test_global_winners_use_a_partial_window_limit(spark, small_dir):
+def test_global_winners_need_no_window_or_sort(spark, small_dir):
     plan = _plan(sales.run_top_customer_by_spend(spark, small_dir))
-    assert plan.count("WindowGroupLimit") >= 2
+    assert "Window" not in plan and "Sort" not in plan
