@@ -13,6 +13,8 @@ two ways:
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -126,7 +128,7 @@ def _salted_join(
 
     The salt is a hash of the fact row, so a repeated task deals its rows the same way.
     """
-    plain = [f.name for f in facts.schema.fields if f.dataType.simpleString() in (*_FIXED_WIDTH, "string")]
+    plain = [f.name for f in facts.schema.fields if not re.search("map<|variant", f.dataType.simpleString())]
     salt = F.pmod(F.xxhash64(*plain), F.lit(salts)).cast("int")
     every = F.sequence(F.lit(0), F.lit(salts - 1))
     if heavy is None:
@@ -181,6 +183,12 @@ def semi_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], broadca
 MAX_INPUTS = 26
 
 
+def joined_columns(inputs: Sequence[tuple[str, DataFrame]]) -> list[Column]:
+    """All columns of aliased inputs; a name that several of them have becomes ``<alias>_<name>``."""
+    counts = Counter(c for _, df in inputs for c in df.columns)
+    return [F.col(f"{a}.`{c}`").alias(c if counts[c] == 1 else f"{a}_{c}") for a, df in inputs for c in df.columns]
+
+
 def join_all(inputs: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame], predicate: str | None = None) -> DataFrame:
     """Join N inputs aliased ``a``, ``b``, ``c``... under one SQL predicate.
 
@@ -188,7 +196,8 @@ def join_all(inputs: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame], pred
     combined left-deep and filtered by the predicate; Catalyst pushes each
     equality into the join of the inputs it names, so linked inputs are
     equi-joined (hash or sort-merge) and only conditions without any equality
-    fall back to a nested loop.  All columns are kept; a name present in more
+    fall back to a nested loop; ``ranges.join_within`` spares that where a value
+    must lie in a range.  All columns are kept; a name present in more
     than one input becomes ``<alias>_<name>``.
     """
     if inputs and isinstance(inputs[0], DataFrame):
@@ -197,10 +206,6 @@ def join_all(inputs: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame], pred
         raise ValueError(f"at most {MAX_INPUTS} inputs can be aliased a..z, got {len(inputs)}")
     if not inputs:
         raise ValueError("join_all needs at least one input")
-    counts: dict[str, int] = {}
-    for _, df in inputs:
-        for c in df.columns:
-            counts[c] = counts.get(c, 0) + 1
     aliased = [df.alias(a) for a, df in inputs]
     joined = aliased[0]
     for nxt in aliased[1:]:
@@ -210,13 +215,4 @@ def join_all(inputs: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame], pred
         joined = joined.join(nxt, how="inner")
     if predicate:
         joined = joined.where(F.expr(predicate))
-    cols = []
-    for a, df in inputs:
-        for c in df.columns:
-            cols.append(F.col(f"{a}.`{c}`").alias(c if counts[c] == 1 else f"{a}_{c}"))
-    return joined.select(*cols)
-
-
-def cross_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Left-deep Cartesian product of the inputs (every combination)."""
-    return join_all(list(dfs))
+    return joined.select(*joined_columns(inputs))

@@ -8,7 +8,7 @@ it into one DataFrame plan.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from feedworks.operators.aggregate import group_aggregate
 from feedworks.operators.derive import derive_columns
 from feedworks.operators.joins import join_all
 from feedworks.operators.metadata import attach_metadata
+from feedworks.operators.ranges import Between, join_within, range_join
 from feedworks.operators.reconcile import Rule, exceptions, reconcile
 from feedworks.session import write_table
 from feedworks.sources import tables
@@ -47,6 +48,12 @@ RECON_RULE = {"matchingKey": ["asset_id"], "reconKey": ["amount"], "tolerance":
 TOLERANT_RULE = {**RECON_RULE, "tolerance": {"amount": 5}}
 EXCEPTION_RULE = {"matchingKey": ["asset_id", "name"], "reconKey": ["amount", "trade_type"], "tolerance": {"amount": 0}}
 
+# A back-office trade that may be the counterpart of a front-office one whose asset code was mistyped.
+CLOSE_TRADES = [
+    Between("amount", "other_amount - 50", "other_amount + 50"),
+    Between("booked_at", "other_booked_at - INTERVAL 72 HOURS", "other_booked_at + INTERVAL 72 HOURS"),
+]
+
 
 def load_config(text_or_dict: str | Mapping) -> dict:
     """A job configuration from JSON text or a dict."""
@@ -62,11 +69,20 @@ def config_grouping_job(spark: SparkSession, input_path: str, config: str | Mapp
     return group_aggregate(df, cfg["groupByColumn"], cfg["aggregatedColumn"])
 
 
-def config_join_job(spark: SparkSession, sources: list[Mapping], predicate: str = CUSTOMER_PRODUCT_JOIN) -> DataFrame:
-    """Read each configured source (aliased a, b, c... in order) and join them under one predicate."""
+def config_join_job(
+    spark: SparkSession, sources: list[Mapping], predicate: str | None = CUSTOMER_PRODUCT_JOIN, ranges: Sequence[Mapping] = ()
+) -> DataFrame:
+    """Read each configured source (aliased a, b, c... in order) and join them under one predicate.
+
+    Two inputs linked by no equality can be joined on ``ranges``, each with a
+    ``value`` of a and the ``low`` and ``high`` of b that it must lie between.
+    """
     if len(sources) > 26:
         raise ValueError(f"at most 26 inputs, got {len(sources)}")
-    return join_all([read_source(spark, s) for s in sources], predicate)
+    if ranges and len(sources) != 2:
+        raise ValueError(f"ranges join two inputs, got {len(sources)}")
+    inputs = [read_source(spark, s) for s in sources]
+    return join_within(*inputs, [Between.from_config(r) for r in ranges], predicate) if ranges else join_all(inputs, predicate)
 
 
 def derive_columns_job(spark: SparkSession, input_path: str, outputs: Mapping = DERIVED) -> DataFrame:
@@ -96,7 +112,7 @@ def run_job(spark: SparkSession, config: str | Mapping) -> dict[str, DataFrame]:
     job configuration as independent jobs; returns each section's result.
 
     ``joinFile``: ``inputs`` (source specs, aliased a, b, c... in order) and
-    ``joinCondition``.  ``grouping``: ``input`` (a source spec),
+    ``joinCondition``, or ``ranges`` with or without a condition.  ``grouping``: ``input`` (a source spec),
     ``groupByColumn`` and ``aggregatedColumn``.
     """
     cfg = load_config(config)
@@ -109,7 +125,9 @@ def run_job(spark: SparkSession, config: str | Mapping) -> dict[str, DataFrame]:
         results["transposeFile"] = transpose_files(spark, cfg["transposeFile"])
     if "joinFile" in cfg:
         section = cfg["joinFile"]
-        results["joinFile"] = config_join_job(spark, section["inputs"], section["joinCondition"])
+        ranges = section.get("ranges", ())
+        condition = section.get("joinCondition") if ranges else section["joinCondition"]
+        results["joinFile"] = config_join_job(spark, section["inputs"], condition, ranges)
     if "grouping" in cfg:
         section = cfg["grouping"]
         df = read_source(spark, section["input"])
@@ -132,6 +150,29 @@ def trade_recon(left: DataFrame, right: DataFrame, rule: Mapping = RECON_RULE) -
     return reconcile(left, right, Rule.from_config(rule))
 
 
+def unmatched_candidates(left: DataFrame, right: DataFrame, ranges: Sequence[Between] = CLOSE_TRADES) -> DataFrame:
+    """Each left trade whose asset the right side lacks, with the number of
+    unmatched right trades close to it and the nearest of them.
+
+    The nearest differs least in amount, then in time, then has the lowest id.
+    """
+    columns = ["record_id", "asset_id", "amount", "booked_at"]
+    alone = write_table(left.select(*columns).join(right.select("asset_id").distinct(), "asset_id", "left_anti"), "unmatched_left")
+    others = right.select(*columns).join(left.select("asset_id").distinct(), "asset_id", "left_anti")
+    pairs = range_join(alone, others.select(*(F.col(c).alias(f"other_{c}") for c in columns)), ranges)
+    distance = F.struct(
+        F.abs(F.col("amount") - F.col("other_amount")),
+        F.abs(F.unix_micros("booked_at") - F.unix_micros("other_booked_at")),
+        "other_record_id",
+    )
+    found = pairs.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("candidates"), F.min_by("other_record_id", distance).alias("nearest_record_id")
+    )
+    return alone.join(found, "record_id", "left").select(
+        "record_id", "asset_id", F.coalesce("candidates", F.lit(0)).alias("candidates"), "nearest_record_id"
+    )
+
+
 def recon_status_summary(report: DataFrame, column: str = "amount") -> DataFrame:
     l, r = F.col(f"left_{column}"), F.col(f"right_{column}")
     diff = F.when(l.isNotNull() & r.isNotNull(), F.abs(l - r))
@@ -200,3 +241,8 @@ def run_trade_exception_report(spark, tables_dir):
 
 def run_recon_status_summary(spark, tables_dir):
     return recon_status_summary(run_trade_recon_report(spark, tables_dir))
+
+
+def run_unmatched_trade_candidates(spark, tables_dir):
+    trades = _trades(spark, tables_dir)
+    return unmatched_candidates(side(trades, "FO"), side(trades, "BO"))

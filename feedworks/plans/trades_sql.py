@@ -57,3 +57,16 @@ SELECT asset_id, name, 'amount', CAST(la AS VARCHAR), CAST(ra AS VARCHAR)
 FROM k WHERE ln = 1 AND rn = 1 AND la IS DISTINCT FROM ra
 UNION ALL
 SELECT asset_id, name, 'trade_type', lt, rt FROM k WHERE ln = 1 AND rn = 1 AND lt IS DISTINCT FROM rt"""
+
+UNMATCHED_TRADE_CANDIDATES_SQL = """
+WITH l AS (SELECT * FROM trades WHERE source_system = 'FO'
+           AND asset_id NOT IN (SELECT asset_id FROM trades WHERE source_system = 'BO')),
+     r AS (SELECT * FROM trades WHERE source_system = 'BO'
+           AND asset_id NOT IN (SELECT asset_id FROM trades WHERE source_system = 'FO')),
+     p AS (SELECT l.record_id, r.record_id AS other,
+                  row_number() OVER (PARTITION BY l.record_id ORDER BY abs(l.amount - r.amount),
+                                     abs(epoch_us(l.booked_at) - epoch_us(r.booked_at)), r.record_id) AS place
+           FROM l JOIN r ON abs(l.amount - r.amount) <= 50
+                        AND abs(epoch_us(l.booked_at) - epoch_us(r.booked_at)) <= 259200000000)
+SELECT l.record_id, l.asset_id, count(p.other) AS candidates, max(CASE WHEN place = 1 THEN p.other END) AS nearest_record_id
+FROM l LEFT JOIN p USING (record_id) GROUP BY l.record_id, l.asset_id"""
