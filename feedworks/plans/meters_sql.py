@@ -87,3 +87,8 @@ SELECT customer_id, min(slot) AS first_slot, max(slot) AS last_slot,
        CAST(date_diff('minute', min(slot), max(slot)) // 15 + 1 AS BIGINT) AS expected,
        CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing, CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
 FROM g GROUP BY customer_id"""
+
+METER_SILENCE_SQL = _PARSED + """,
+n AS (SELECT customer_id, arrival_ts, lead(arrival_ts) OVER (PARTITION BY customer_id ORDER BY arrival_ts) AS back_at FROM v)
+SELECT customer_id, arrival_ts AS silent_since, back_at FROM n
+WHERE coalesce(back_at, (SELECT max(arrival_ts) FROM meter_readings)) - arrival_ts > INTERVAL 72 HOURS"""

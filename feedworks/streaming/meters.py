@@ -2,13 +2,14 @@
 
 * ``meter_alerts_stream``: over-baseline readings per customer and sliding
   reading-time window.  The baseline is loaded once, written as a snapshot
-  table and joined as a stream-static lookup.  A 2-hour watermark on reading
-  time bounds the window state; only readings that arrived within 2 hours of
-  being taken count, so the watermark never drops a counted reading.  A
-  reading dated in the future would move the watermark past readings still to
-  come, so such readings are counted by a query of their own, without one.  The
-  query runs in update mode into an idempotent upsert log, every 10 seconds
-  by default, and resumes from its checkpoint after a stop.
+  table and joined as a stream-static lookup.  A reading may be dated in the
+  future, so reading time can't tell when a window's state may go.  Each window
+  is therefore counted in parts, by the hour in which a reading was known: when
+  it was taken, or, if that lies ahead, when it arrived.  A 2-hour watermark on
+  that time ends each part; only readings that arrived within 2 hours of being
+  taken count, so it never drops a counted one.  The query runs in update mode
+  into an idempotent upsert log, every 10 seconds by default, and resumes from
+  its checkpoint after a stop; ``alerts`` adds up the parts.
 * ``dedup_readings_stream``: first arrival per (customer, reading time).  A
   copy may come arbitrarily late, so the state keeps every key; the state
   store keeps it on disk (configure RocksDB on the cluster).
@@ -20,28 +21,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.functions.times import sliding_windows
 from feedworks.plans import meters
 from feedworks.session import write_table
 from feedworks.sources import tables
 from feedworks.streaming.sinks import DEFAULT_TRIGGER, StreamRun, UpsertLog, run_to_end, start
 
-ALERT_KEYS = ["customer_id", "window_start"]
-ALERT_COLUMNS = ["customer_id", "window_start", "window_end", "readings"]
-ALERT_SCHEMA = "customer_id string, window_start timestamp, window_end timestamp, readings bigint"
+ALERT_KEYS = ["customer_id", "window_start", "window_end"]
+PART = "1 hour"
+PART_SCHEMA = "customer_id string, window_start timestamp, window_end timestamp, known_from timestamp, readings bigint"
 FIRST_KEYS = ["customer_id", "reading_ts"]
 
 
-def alert_counts(messages: DataFrame, baseline: DataFrame, ahead: bool = False) -> DataFrame:
-    """The alert plan over readings taken before they arrived, with a watermark
-    on reading time; with ``ahead``, over the others, without one."""
+def alert_parts(messages: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Counts of over-baseline readings per customer and window, in parts by the hour in which they were known."""
     readings = meters.valid_readings(messages, ["customer_id", "reading_ts", "kwh", "arrival_ts"])
-    if ahead:
-        readings = readings.where(F.col("reading_ts") > F.col("arrival_ts"))
-    else:
-        readings = readings.where(F.col("reading_ts") <= F.col("arrival_ts")).withWatermark("reading_ts", meters.ALERT_LATENESS)
+    readings = readings.withColumn("known_at", F.least("reading_ts", "arrival_ts")).withWatermark("known_at", meters.ALERT_LATENESS)
     joined = meters.with_baseline(readings, baseline, stored=True)
     counted = meters.timely(joined.where(F.col("kwh") > F.col("avg_kwh")))
-    return meters.windowed_count(counted, "reading_ts", meters.ALERT_WINDOW, meters.ALERT_SLIDE)
+    windows = F.explode(sliding_windows("reading_ts", meters.ALERT_WINDOW, meters.ALERT_SLIDE)).alias("w")
+    parts = counted.select("customer_id", "known_at", windows).groupBy("customer_id", "w", F.window("known_at", PART).alias("known"))
+    return parts.agg(F.count(F.lit(1)).alias("readings")).select(
+        "customer_id", "w.window_start", "w.window_end", F.col("known.start").alias("known_from"), "readings"
+    )
 
 
 def meter_alerts_stream(
@@ -50,15 +52,13 @@ def meter_alerts_stream(
     run: StreamRun,
     available_now: bool = False,
     trigger: str = DEFAULT_TRIGGER,
-    ahead: bool = False,
 ):
-    """Start the alert query; returns (query, sink).  The baseline snapshot is
-    taken once, at start.  Readings dated after their arrival are counted by a
-    second query, started with ``ahead`` and a run of its own."""
+    """Start the alert query; returns (query, sink of the parts).  The baseline
+    snapshot is taken once, at start."""
     baseline = write_table(meters.baselines(baseline_lines), "baseline_snapshot")
     sink = UpsertLog(run.output)
     q = start(
-        alert_counts(messages, baseline, ahead),
+        alert_parts(messages, baseline),
         run.checkpoint,
         upsert=sink,
         output_mode="update",
@@ -68,17 +68,18 @@ def meter_alerts_stream(
     return q, sink
 
 
+def alerts(spark: SparkSession, sink: UpsertLog) -> DataFrame:
+    """The counts of every window so far."""
+    parts = sink.latest(spark, [*ALERT_KEYS, "known_from"], schema=PART_SCHEMA)
+    return parts.groupBy(*ALERT_KEYS).agg(F.sum("readings").alias("readings"))
+
+
 def count_alerts(messages: DataFrame, baseline_lines: DataFrame, run: StreamRun) -> DataFrame:
     """Process every message now available, after those of earlier calls with
     the same ``run``, and return the window counts over all of them."""
-    spark = messages.sparkSession
-    counts = []
-    for ahead in (False, True):
-        own = StreamRun(f"{run.checkpoint}/ahead_{ahead}".lower(), f"{run.output}/ahead_{ahead}".lower())
-        q, sink = meter_alerts_stream(messages, baseline_lines, own, available_now=True, ahead=ahead)
-        run_to_end(q)
-        counts.append(sink.latest(spark, ALERT_KEYS, schema=ALERT_SCHEMA).select(*ALERT_COLUMNS))
-    return counts[0].union(counts[1]).groupBy(*ALERT_COLUMNS[:3]).agg(F.sum("readings").alias("readings"))
+    q, sink = meter_alerts_stream(messages, baseline_lines, run, available_now=True)
+    run_to_end(q)
+    return alerts(messages.sparkSession, sink)
 
 
 def dedup_readings_stream(messages: DataFrame, run: StreamRun, available_now: bool = False, trigger: str = DEFAULT_TRIGGER):

@@ -98,7 +98,7 @@ def test_alert_stream_resumes_from_checkpoint(spark, tmp_path):
         stream = spark.readStream.schema(schema).parquet(str(src / "*"))
         qy, sink = smeters.meter_alerts_stream(stream, base, run, available_now=True)
         qy.awaitTermination()
-        return {(r.window_start.isoformat(), r.readings) for r in sink.latest(spark, smeters.ALERT_KEYS).collect()}
+        return {(r.window_start.isoformat(), r.readings) for r in smeters.alerts(spark, sink).collect()}
 
     first = go()
     assert ("2026-01-01T10:00:00", 2) in first
@@ -210,7 +210,7 @@ def test_alert_stream_ignores_a_late_reading_in_a_later_batch(spark, tmp_path):
     stream = spark.readStream.schema(src_schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "src" / "*"))
     q, sink = smeters.meter_alerts_stream(stream, base, run, available_now=True)
     q.awaitTermination()
-    got = {(r.window_start.isoformat(), r.readings) for r in sink.latest(spark, smeters.ALERT_KEYS).collect()}
+    got = {(r.window_start.isoformat(), r.readings) for r in smeters.alerts(spark, sink).collect()}
     assert ("2026-01-03T12:00:00", 2) in got and ("2026-01-03T11:15:00", 1) in got
     assert not any(w.startswith("2026-01-03T05") or w.startswith("2026-01-03T06") for w, _ in got)
 
