@@ -36,6 +36,19 @@ DERIVED = {
     "TradeAmount": {"ctype": "double", "value": "amount * 1.5"},
 }
 
+# The same with shared rules: sales count as negative.
+SIGNED_FUNCTIONS = {
+    "signed": {"parameters": {"value": "decimal(38,1)", "side": "string"}, "ctype": "decimal(38,1)", "value": "value * direction(side)"},
+    "direction": {"parameters": {"side": "string"}, "ctype": "integer", "value": "CASE side WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 END"},
+}
+SIGNED = {
+    "RecordID": {"ctype": "bigint", "value": "record_id"},
+    "AssetID": {"ctype": "bigint", "value": "asset_id"},
+    "Direction": {"ctype": "int", "value": "direction(trade_type)"},
+    "SignedAmount": {"ctype": "bigint", "value": "signed(amount, trade_type)"},
+    "TradeAmount": {"ctype": "double", "value": "signed(amount * 1.5, trade_type)"},
+}
+
 # Join of customers, their transactions and the products sold.
 CUSTOMER_PRODUCT_JOIN = "a.customer_id = b.customer_id and b.product_id = c.product_id"
 
@@ -85,9 +98,11 @@ def config_join_job(
     return join_within(*inputs, [Between.from_config(r) for r in ranges], predicate) if ranges else join_all(inputs, predicate)
 
 
-def derive_columns_job(spark: SparkSession, input_path: str, outputs: Mapping = DERIVED) -> DataFrame:
+def derive_columns_job(
+    spark: SparkSession, input_path: str, outputs: Mapping = DERIVED, functions: Mapping | None = None
+) -> DataFrame:
     """Read a header CSV with inferred types and compute the configured outputs."""
-    return derive_columns(read_csv(spark, input_path, infer=True), outputs)
+    return derive_columns(read_csv(spark, input_path, infer=True), outputs, functions)
 
 
 # ---------------------------------------------------------------- one configuration, several jobs
@@ -246,3 +261,7 @@ def run_recon_status_summary(spark, tables_dir):
 def run_unmatched_trade_candidates(spark, tables_dir):
     trades = _trades(spark, tables_dir)
     return unmatched_candidates(side(trades, "FO"), side(trades, "BO"))
+
+
+def run_signed_amounts(spark, tables_dir):
+    return derive_columns(_trades(spark, tables_dir), SIGNED, SIGNED_FUNCTIONS)

@@ -70,3 +70,7 @@ WITH l AS (SELECT * FROM trades WHERE source_system = 'FO'
                         AND abs(epoch_us(l.booked_at) - epoch_us(r.booked_at)) <= 259200000000)
 SELECT l.record_id, l.asset_id, count(p.other) AS candidates, max(CASE WHEN place = 1 THEN p.other END) AS nearest_record_id
 FROM l LEFT JOIN p USING (record_id) GROUP BY l.record_id, l.asset_id"""
+
+SIGNED_AMOUNTS_SQL = """
+WITH d AS (SELECT *, CASE trade_type WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 END AS direction FROM trades)
+SELECT record_id, asset_id, direction, amount * direction, CAST(amount * 1.5 * direction AS DOUBLE) FROM d"""

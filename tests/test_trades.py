@@ -125,3 +125,41 @@ def test_command_line_runner(spark, odd_dir, tmp_path, capsys):
     assert "sales.top_location_per_item" in listed and "trades.trade_recon_report" in listed
     assert main(["trades.grouping", odd_dir, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+@pytest.mark.parametrize("tables_dir", ["small_dir", "odd_dir"])
+def test_outputs_share_configured_functions(spark, request, tables_dir):
+    folder = request.getfixturevalue(tables_dir)
+    signed = trades.run_signed_amounts(spark, folder)
+    assert dict(signed.dtypes) == {
+        "RecordID": "bigint", "AssetID": "bigint", "Direction": "int", "SignedAmount": "bigint", "TradeAmount": "double"
+    }
+    assert_same_rows(signed, folder, q.SIGNED_AMOUNTS_SQL)
+    assert not any(spark.catalog.functionExists(name) for name in trades.SIGNED_FUNCTIONS)
+
+
+def one_argument(value):
+    return {"parameters": {"x": "int"}, "ctype": "int", "value": value}
+
+
+@pytest.mark.parametrize(
+    "functions",
+    [
+        {"f": one_argument("x + unknown(x)")},
+        {"f": one_argument("g(x)"), "g": one_argument("f(x)")},
+        {"f": one_argument("f(x - 1)")},
+        {"f": one_argument("x +")},
+        {"f": one_argument("y")},
+        {"f": one_argument("sum(x)")},
+        {"f": {"value": "1"}},
+        {"f(": one_argument("x")},
+        {"upper": one_argument("x")},
+        {"f": {"parameters": {"x": "shape"}, "ctype": "int", "value": "x"}},
+    ],
+    ids=["unknown", "circular", "recursive", "syntax", "other column", "aggregate", "incomplete", "name", "taken", "type"],
+)
+def test_unusable_functions_are_refused(spark, functions):
+    df = spark.range(3)
+    with pytest.raises(ExpressionConfigError):
+        derive_columns(df, {"y": {"ctype": "int", "value": "id"}}, functions)
+    assert not spark.catalog.functionExists("f")
