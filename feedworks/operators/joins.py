@@ -116,15 +116,29 @@ def lookup_join(
     heavy = heavy_keys(facts.select(*keys).where(present), keys, heavy_share)
     if not heavy:
         return facts.join(dim, keys, how)
+    return _salted_join(facts, dim, keys, how, SALTS, marked_keys(facts, keys, heavy))
+
+
+def marked_keys(facts: DataFrame, keys: list[str], heavy: list[tuple]) -> DataFrame:
+    """The few heavy keys, as ``salted`` takes them."""
     marked = facts.sparkSession.createDataFrame(heavy, facts.select(*keys).schema)
-    return _salted_join(facts, dim, keys, how, SALTS, F.broadcast(marked.withColumn("__heavy", F.lit(True))))
+    return F.broadcast(marked.withColumn("__heavy", F.lit(True)))
 
 
 def _salted_join(
     facts: DataFrame, dim: DataFrame, keys: list[str], how: str, salts: int, heavy: DataFrame | None
 ) -> DataFrame:
-    """A shuffle join that deals the facts of each ``heavy`` key (of every key
-    when None) over ``salts`` tasks and repeats the key's dimension rows for each.
+    """A shuffle join of ``salted`` sides."""
+    facts, dim = salted(facts, dim, keys, salts, heavy)
+    return facts.join(dim, [*keys, "__salt"], how).drop("__salt")
+
+
+def salted(
+    facts: DataFrame, dim: DataFrame, keys: list[str], salts: int, heavy: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column ``__salt`` that deals the facts of each ``heavy``
+    key (of every key when None) over ``salts`` groups and repeats the key's
+    dimension rows for each.
 
     The salt is a hash of the fact row, so a repeated task deals its rows the same way.
     """
@@ -139,7 +153,7 @@ def _salted_join(
         facts = facts.join(heavy, keys, "left").withColumn("__salt", F.when(spread, salt).otherwise(0))
         dim = dim.join(heavy, keys, "left").withColumn("__salt", F.explode(F.when(is_heavy, every).otherwise(F.array(F.lit(0)))))
         facts, dim = facts.drop("__heavy"), dim.drop("__heavy")
-    return facts.join(dim, [*keys, "__salt"], how).drop("__salt")
+    return facts, dim
 
 
 def lookup(

@@ -23,6 +23,7 @@ from feedworks.functions.text import parse_decimal, trim_ctl
 from feedworks.operators.filtering import keep_where
 from feedworks.operators.joins import lookup_join, semi_join
 from feedworks.operators.ranking import keep_extreme
+from feedworks.operators.stored import BUCKETS, StoredJoin, store_join
 from feedworks.session import write_table
 from feedworks.sources import tables
 from feedworks.sources.delimited import read_fields
@@ -73,7 +74,10 @@ def _per_customer_item(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 def sales_join(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each transaction with its customer's location (inner join, repeats kept)."""
-    joined = lookup_join(transactions(purchases), customers(shoppers), "customer_id", "inner")
+    return _sales(lookup_join(transactions(purchases), customers(shoppers), "customer_id", "inner"))
+
+
+def _sales(joined: DataFrame) -> DataFrame:
     return joined.select(
         "item_description",
         "location",
@@ -83,6 +87,16 @@ def sales_join(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def store_sales(shoppers: DataFrame, purchases: DataFrame, buckets: int = BUCKETS) -> StoredJoin:
+    """Transactions and customers stored by customer, for joins that need no shuffle."""
+    return store_join(transactions(purchases), customers(shoppers), "customer_id", "sales", buckets)
+
+
+def stored_sales_join(stored: StoredJoin) -> DataFrame:
+    """``sales_join`` from stored tables."""
+    return _sales(stored.join())
+
+
 # ---------------------------------------------------------------- aggregates
 
 def units_by_item_location(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -249,6 +263,29 @@ def approx_distinct_buyers_per_item(purchases: DataFrame, precision: int = 14) -
     )
 
 
+# ---------------------------------------------------------------- totals that can be added up
+
+BUYER_PRECISION = 14
+
+
+def sales_parts(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Units, revenue and a sketch of the buyers per item and location, of some of the transactions."""
+    return _per_customer_item(purchases, shoppers).groupBy("item_description", "location").agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.hll_sketch_agg("customer_id", BUYER_PRECISION).alias("buyers"),
+    )
+
+
+def added_parts(parts: DataFrame) -> DataFrame:
+    """Parts of different transactions made one."""
+    return parts.groupBy("item_description", "location").agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.hll_union_agg("buyers").alias("buyers"),
+    )
+
+
 # ---------------------------------------------------------------- the sales job
 
 def read_customer_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -285,6 +322,10 @@ def run_sales_join(spark, tables_dir):
     return sales_join(*_sp(spark, tables_dir))
 
 
+def run_stored_sales_join(spark, tables_dir):
+    return stored_sales_join(store_sales(*_sp(spark, tables_dir)))
+
+
 def run_units_by_item_location(spark, tables_dir):
     return units_by_item_location(*_sp(spark, tables_dir))
 

@@ -56,3 +56,7 @@ def default_parallelism(spark: SparkSession) -> int | None:
         return None
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder of output.  Callers pass only what they wrote themselves since they started."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
