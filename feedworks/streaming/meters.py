@@ -28,6 +28,7 @@ from feedworks.sources import tables
 from feedworks.streaming.sinks import DEFAULT_TRIGGER, StreamRun, UpsertLog, run_to_end, start
 
 ALERT_KEYS = ["customer_id", "window_start", "window_end"]
+PART_KEYS = [*ALERT_KEYS, "known_from"]
 PART = "1 hour"
 PART_SCHEMA = "customer_id string, window_start timestamp, window_end timestamp, known_from timestamp, readings bigint"
 FIRST_KEYS = ["customer_id", "reading_ts"]
@@ -56,7 +57,7 @@ def meter_alerts_stream(
     """Start the alert query; returns (query, sink of the parts).  The baseline
     snapshot is taken once, at start."""
     baseline = write_table(meters.baselines(baseline_lines), "baseline_snapshot")
-    sink = UpsertLog(run.output)
+    sink = UpsertLog(run.output, PART_KEYS)
     q = start(
         alert_parts(messages, baseline),
         run.checkpoint,
@@ -70,7 +71,7 @@ def meter_alerts_stream(
 
 def alerts(spark: SparkSession, sink: UpsertLog) -> DataFrame:
     """The counts of every window so far."""
-    parts = sink.latest(spark, [*ALERT_KEYS, "known_from"], schema=PART_SCHEMA)
+    parts = sink.latest(spark, PART_KEYS, schema=PART_SCHEMA)
     return parts.groupBy(*ALERT_KEYS).agg(F.sum("readings").alias("readings"))
 
 
@@ -83,7 +84,7 @@ def count_alerts(messages: DataFrame, baseline_lines: DataFrame, run: StreamRun)
 
 
 def dedup_readings_stream(messages: DataFrame, run: StreamRun, available_now: bool = False, trigger: str = DEFAULT_TRIGGER):
-    sink = UpsertLog(run.output)
+    sink = UpsertLog(run.output, FIRST_KEYS)
     first = meters.first_arrivals(messages)
     q = start(first, run.checkpoint, upsert=sink, output_mode="update", trigger=trigger, available_now=available_now)
     return q, sink
