@@ -20,7 +20,7 @@ from feedworks.operators.filtering import keep_where
 from feedworks.operators.joins import lookup_join
 from feedworks.operators.metadata import attach_metadata
 from feedworks.operators.typing import lenient_cast, parse_type_list
-from feedworks.session import new_output_path, write_table
+from feedworks.session import default_parallelism, new_output_path, write_table
 from feedworks.sources import tables
 from feedworks.sources.delimited import fields_of_lines, write_csv
 from feedworks.sources.properties import key_values, latest_properties
@@ -33,6 +33,8 @@ SCAN_KEYS = ["date", "location", "filetype"]
 TRADE_LINE_SCHEMA = "assetid:LONG,currency:STRING,amount:INT,tradeType:STRING,name:STRING"
 # Side-file keys the transpose job appends, with their types.
 TRANSPOSE_KEYS = "date:INT,location:STRING,filetype:STRING"
+# Rows that one task writes into a file's own folder.
+TASK_ROWS = 1_000_000
 PLAYER_FIELDS = ["first_name", "last_name", "country", "match", "score"]
 
 
@@ -214,15 +216,27 @@ def run_trade_line_quarantine(spark, tables_dir):
     return write_table(failing, "trade_lines_quarantine")
 
 
+def spread_by_file(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The rows dealt by file over at least as many tasks as there are cores.
+
+    Writing a folder per file takes time even for few rows, so small data is
+    spread too.  A file of up to ``task_rows`` rows stays in one task and a
+    larger one is split, by a hash of its rows.
+    """
+    sizes = write_table(rows.groupBy("file").agg(F.count(F.lit(1)).alias("__rows")), "file_rows")
+    tasks = max(default_parallelism(rows.sparkSession) or 1, (sizes.agg(F.sum("__rows")).first()[0] or 0) // task_rows)
+    large = sizes.where(F.col("__rows") > task_rows).select("file", F.ceil(F.col("__rows") / task_rows).alias("__pieces"))
+    piece = F.pmod(F.xxhash64(*rows.columns), F.coalesce("__pieces", F.lit(1)))
+    return lookup_join(rows, large, "file", "left").repartition(tasks, "file", piece).select(*rows.columns)
+
+
 def run_config_transpose(spark, tables_dir, output_path: str | None = None):
     """The transpose job; with ``output_path`` each archive's rows are also
     written as header CSV (one folder per archive)."""
     result = transpose(_lines(spark, tables_dir))
     stored = write_table(result, "transpose")
     if output_path:
-        # Rows of an archive come together, so its folder gets few CSV files;
-        # the hint lets Spark split an archive that is too large for one task.
-        write_csv(stored.hint("rebalance", "file"), output_path, partition_by=["file"])
+        write_csv(spread_by_file(stored), output_path, partition_by=["file"])
     return stored
 
 

@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from feedworks.operators.metadata import MetadataError, attach_metadata
 from feedworks.plans import feeds
 from feedworks.plans import feeds_sql as q
@@ -76,3 +78,11 @@ def test_data_columns_found_by_name_in_each_header(spark):
     got = sorted(map(tuple, feeds.data_rows(spark.createDataFrame(rows, LINES)).collect()))
     assert got == [("a.zip", "1", "usd", "10", "BUY", "acme"), ("b.zip", "2", "eur", "20", "SELL", "zen"),
                    ("c.zip", "3", None, "30", None, None)]
+
+
+def test_large_files_are_split_and_small_ones_kept_together(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, concat('small', id % 50), 'large') file", "id")
+    tasks = feeds.spread_by_file(rows, 100).withColumn("task", F.spark_partition_id())
+    assert sorted(tasks.drop("task").collect()) == sorted(rows.collect())
+    counts = {r.file: r.tasks for r in tasks.groupBy("file").agg(F.count_distinct("task").alias("tasks")).collect()}
+    assert counts.pop("large") > 5 and set(counts.values()) == {1}
