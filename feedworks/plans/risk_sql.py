@@ -20,3 +20,15 @@ WITH r AS (SELECT "valuationDate", measure.name AS measure_name, measure.unitNam
            FROM risk_records)
 SELECT "valuationDate", measure_name, unit_name, count(*) AS records, CAST(sum(n) AS BIGINT) AS points, sum(s) AS total_value
 FROM r GROUP BY ALL"""
+
+STRESS_IMPACT_SQL = """
+WITH r AS (SELECT "valuationDate" AS valuation_date, measure.name AS measure_name, measure.unitName AS unit_name,
+                  scenario.name AS scenario_name,
+                  list_sum(list_filter(list_transform(axisDetails.axisPoints, lambda p: p.measureValue), lambda v: v IS NOT NULL)) AS s
+           FROM risk_records WHERE scenario.name IS NOT NULL),
+t AS (SELECT valuation_date, measure_name, unit_name, scenario_name, count(*) AS records, sum(s) AS total_value FROM r GROUP BY ALL)
+SELECT t.*, b.total_value AS base_value, t.total_value - b.total_value AS impact
+FROM t LEFT JOIN (SELECT * FROM t WHERE scenario_name = 'BASE') b
+  ON t.valuation_date = b.valuation_date AND t.measure_name IS NOT DISTINCT FROM b.measure_name
+ AND t.unit_name IS NOT DISTINCT FROM b.unit_name
+WHERE t.scenario_name <> 'BASE'"""

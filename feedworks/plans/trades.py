@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.functions.times import utc_date
 from feedworks.operators.aggregate import group_aggregate
 from feedworks.operators.derive import derive_columns
 from feedworks.operators.joins import join_all
@@ -61,6 +62,9 @@ RECON_RULE = {"matchingKey": ["asset_id"], "reconKey": ["amount"], "tolerance":
 TOLERANT_RULE = {**RECON_RULE, "tolerance": {"amount": 5}}
 EXCEPTION_RULE = {"matchingKey": ["asset_id", "name"], "reconKey": ["amount", "trade_type"], "tolerance": {"amount": 0}}
 
+# What each side of a balance reconciliation must have.
+BALANCE_COLUMNS = ["name", "currency", "booked_at", "amount"]
+
 # A back-office trade that may be the counterpart of a front-office one whose asset code was mistyped.
 CLOSE_TRADES = [
     Between("amount", "other_amount - 50", "other_amount + 50"),
@@ -210,6 +214,43 @@ def trade_exception_job(spark: SparkSession, left_spec: Mapping, right_spec: Map
     return write_table(exceptions(read_source(spark, left_spec), read_source(spark, right_spec), parsed), "trade_exceptions")
 
 
+def balance_recon(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Both sides' totals per party, currency and UTC day, and whether they agree.
+
+    The sides are added up together, so no join is needed and equal nulls meet.
+    """
+    rows = [df.select(*BALANCE_COLUMNS, F.lit(side).alias("side")) for side, df in (("left", left), ("right", right))]
+    keys = ["name", F.upper("currency").alias("currency"), utc_date(F.col("booked_at")).alias("day")]
+
+    def of(side: str, column: Column) -> Column:
+        return F.when(F.col("side") == side, column)
+
+    totals = rows[0].union(rows[1]).groupBy(*keys).agg(
+        *(F.sum(of(s, F.col("amount"))).cast("bigint").alias(f"{s}_amount") for s in ("left", "right")),
+        *(F.count(of(s, F.lit(1))).alias(f"{s}_rows") for s in ("left", "right")),
+    )
+    status = (
+        F.when(F.col("right_rows") == 0, "left_only")
+        .when(F.col("left_rows") == 0, "right_only")
+        .when(F.col("left_amount").eqNullSafe(F.col("right_amount")), "match")
+        .otherwise("break")
+    )
+    return totals.select("name", "currency", "day", "left_amount", "right_amount", status.alias("status"))
+
+
+def balance_recon_job(spark: SparkSession, config: str | Mapping) -> DataFrame:
+    """Read the configured ``left`` and ``right`` source, compare their balances, and write the report as a table."""
+    cfg = load_config(config)
+    if set(cfg) != {"left", "right"}:
+        raise ValueError(f"a balance reconciliation has a 'left' and a 'right' source, got {sorted(cfg)}")
+    sides = {name: read_source(spark, cfg[name]) for name in ("left", "right")}
+    for name, df in sides.items():
+        missing = set(BALANCE_COLUMNS) - set(df.columns)
+        if missing:
+            raise ValueError(f"the {name} source lacks {sorted(missing)}")
+    return write_table(balance_recon(**sides), "balance_recon")
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:

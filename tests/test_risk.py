@@ -8,6 +8,7 @@ from helpers import assert_same_rows
 CASES = [
     (risk.run_risk_record_ingest, q.RISK_RECORD_INGEST_SQL),
     (risk.run_risk_measure_totals, q.RISK_MEASURE_TOTALS_SQL),
+    (risk.run_stress_impact, q.STRESS_IMPACT_SQL),
 ]
 
 

@@ -163,3 +163,17 @@ def test_unusable_functions_are_refused(spark, functions):
     with pytest.raises(ExpressionConfigError):
         derive_columns(df, {"y": {"ctype": "int", "value": "id"}}, functions)
     assert not spark.catalog.functionExists("f")
+
+
+def test_balances_of_configured_sources(spark):
+    spark.sql(
+        "SELECT * FROM VALUES ('A', 'eur', timestamp'2026-01-01 23:00:00', 5L), ('A', 'EUR', timestamp'2026-01-01 01:00:00', 2L),"
+        " ('B', 'eur', timestamp'2026-01-01 01:00:00', null), ('C', 'eur', timestamp'2026-01-02 00:00:00', 1L) t(name, currency, booked_at, amount)"
+    ).createOrReplaceTempView("balances")
+    left, right = {"hiveQuery": "SELECT * FROM balances"}, {"hiveQuery": "SELECT * FROM balances WHERE name <> 'C' AND (amount IS NULL OR amount > 2)"}
+    report = trades.balance_recon_job(spark, {"left": left, "right": right})
+    rows = {r.name: (r.currency, r.left_amount, r.right_amount, r.status) for r in report.collect()}
+    assert rows == {"A": ("EUR", 7, 5, "break"), "B": ("EUR", None, None, "match"), "C": ("EUR", 1, None, "left_only")}
+    for bad in ({"left": left}, {"left": left, "right": {"hiveQuery": "SELECT 1 amount"}}, {"left": left, "right": {}}):
+        with pytest.raises(ValueError):
+            trades.balance_recon_job(spark, bad)
