@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from feedworks.llm.batches import append_column, slices
-from feedworks.llm.folds import held_out
+from feedworks.llm.folds import drawn, held_out
 from feedworks.sources import tables
 
 BUCKETS = 4096
@@ -114,13 +114,13 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE, centroids: int = CENTRO
     """Learns from ``text`` and ``lang``; rows without either teach nothing.
 
     Bucket weights come from all documents, centroids from about ``sample``
-    documents of each language, chosen by a hash of text.
+    different texts of each language, however often each is repeated.
     """
     known = docs.select("text", "lang").dropna()
     rarity = _rarity(known)
-    share = known.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = known.join(F.broadcast(share), "lang").where(drawn < F.col("share")).select("lang", "text")
+    different = F.approx_count_distinct(F.xxhash64("text"))
+    share = known.groupBy("lang").agg((F.lit(sample) / different).alias("share"))
+    chosen = known.join(F.broadcast(share), "lang").where(drawn(F.col("share"))).select("lang", "text").distinct()
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         texts = sorted(rows["text"])

@@ -16,8 +16,8 @@ one scan over the buckets puts all others in order.  Neighbours in the array
 with ``length`` bytes in common are repeats.  Anchors with very many different
 stretches are not gathered in one task; their strings are counted by hash.
 
-Texts are UTF-8; null texts are empty.  A document is known by its id and text,
-so ids may be null or repeated.
+Texts are UTF-8; null texts are empty.  Rows are numbered, so ids may be null or
+repeated.
 """
 
 from __future__ import annotations
@@ -268,9 +268,9 @@ def repeated_places(docs: DataFrame, length: int = LENGTH, key_bytes: int = KEY_
     shared = shared.withColumn("id", F.xxhash64("stretch"))
     groups = shared.groupBy("key", "id", "stretch").agg(F.sum(F.size("starts")).alias("n"))
     sizes = shared.select("key", "id").distinct().groupBy("key").agg(F.count("*").alias("size")).checkpoint()
-    # At most HOT_KEYS anchors can be above this size, which bounds the broadcast.
-    limit = max(group, (sizes.agg(F.sum("size")).first()[0] or 0) // HOT_KEYS)
-    hot = F.broadcast(sizes.where(F.col("size") > limit).select("key"))
+    hot = sizes.where(F.col("size") > group).select("key")
+    if hot.count() <= HOT_KEYS:
+        hot = F.broadcast(hot)
     found = _compare_by_suffixes(groups.join(hot, "key", "left_anti"), length).union(
         _compare_by_counts(groups.join(hot, "key", "left_semi"), length)
     )
@@ -309,7 +309,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key_bytes: int = KEY_B
         raise ValueError("an anchor is part of a string")
     text = F.coalesce("text", F.lit("")).cast("binary")
     known = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
-    known = known.withColumn("row", F.xxhash64("doc_id", "text"))
+    known = write_table(known.withColumn("row", F.monotonically_increasing_id()), "numbered_texts")
     places = repeated_places(known.select("row", "text"), length, key_bytes, group)
     places = places.groupBy("row").agg(F.collect_list(F.struct("starts", "runs")).alias("places"))
     return _remove(known.join(places, "row", "left").select("doc_id", "text", "places"), length)

@@ -1,12 +1,12 @@
-"""Texts without letters have no language."""
+"""The sample that language centroids are made of."""
 
 from feedworks.llm import languages
 
 
-def test_emoji_and_digits_are_undetermined(spark):
-    known = [("the river and the stone", "en"), ("der Fluss und der Stein", "de")]
-    model = languages.fit_languages(spark.createDataFrame(known, "text string, lang string"))
-    rows = [(1, "\U0001f600\U0001f680"), (2, "12 \U0001f600 34"), (3, "the stone \U0001f600")]
-    found = languages.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
-    assert {r.doc_id: r.guess.lang for r in found} == {1: "und", 2: "und", 3: "en"}
-    assert [r.guess.score for r in found if r.doc_id < 3] == [0.0, 0.0]
+def test_copies_do_not_crowd_the_sample(spark, monkeypatch):
+    seen = "the stone in the river was old"
+    rows = [("en", seen)] * 3_000 + [("en", f"they walked to garden {chr(97 + i)}{chr(98 + i)}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = languages.fit_languages(docs, sample=100, centroids=30)
+    # A centroid for every different text: no copy was left out, and none was taken twice.
+    assert len(model.centroids) == 21

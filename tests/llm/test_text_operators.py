@@ -126,6 +126,20 @@ def test_removed_repeats_equal_string_counts(spark, group):
     assert kept[None] == b""
 
 
+def test_many_crowded_anchors_are_joined_by_shuffle(spark, monkeypatch):
+    rnd = random.Random(11)
+    passage = "".join(rnd.choices("abcdef", k=30))
+    rows = [(i // 2, f"{rnd.random()}{passage}{rnd.random()}") for i in range(40)]
+
+    def kept():
+        return sorted(tuple(r) for r in repeats.remove_repeats(table(spark, rows), 20, 7, 2).collect())
+
+    expected = kept()
+    assert all(r[2] >= 30 for r in expected)
+    monkeypatch.setattr(repeats, "HOT_KEYS", 0)
+    assert kept() == expected
+
+
 def test_suffixes_are_in_order():
     rnd = random.Random(2)
     for _ in range(300):
