@@ -1,171 +1,167 @@
 """License scans with a trained paragraph classifier, in DataFrame operations only.
 
 Texts are split into passages: paragraphs, and sentences within them.  Wrapped
-lines are joined and their comment signs dropped.  A logistic regression over sparse word n-grams tells the license families, a class for
-notices of no known license, and ordinary text apart.  It learns from the
-notices below and, as ordinary text, from the passages without license words in
-a bounded sample of documents.
-
-Only passages that hold a license word or share a telling word pair with a notice
-are classified; a pattern over the plain text finds them, so other text is never
-split into words.
-
-A passage counts as a notice only above the probability that hardly any passage
-of that sample reaches.  It states each license whose telling words it holds:
-the name with its version and terms, so neighbours such as the GPL and the LGPL
-stay apart.  A notice without telling words is ``unknown``.  Null and empty
-texts have no passages.
+lines are joined and their comment signs dropped.  A logistic regression over
+sparse word n-grams gives each passage a probability for every license family,
+for notices of other licenses, and for ordinary text.
+
+It learns from notices made of every license name and every usual phrasing, and,
+as ordinary text, from the passages without license words in a bounded sample of
+documents.  Notices that name two licenses are taught to both, so that each gets
+its share of the probability.
+
+Two bounds are calibrated on rows that the classifier has not learnt from.  A
+passage is a notice above the probability that hardly any ordinary passage
+reaches.  A predicted family must be confirmed: the passage holds the words of one
+of its templates, version included.  It must also have more than the probability
+that confirmed families hardly ever reach in notices of licenses never seen before.
+A notice without such a family is ``unknown``.
+
+Only passages with a license word or a pair of words of a license name are
+classified; a pattern over the plain text finds them, so other text is never split
+into words.  Null and empty texts have no passages.
 """
 
 from __future__ import annotations
 
-from itertools import groupby
+import re
+from itertools import groupby, pairwise, permutations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.llm.folds import drawn
 from feedworks.sources import tables
 
 SAMPLE = 2_000
 UNKNOWN = "unknown"
+# The part of a template's words that a notice must hold; short templates must be held whole.
+HELD = 0.9
+# The part of unseen licenses' notices that may reach the bound of a known family.
+MISTAKEN = 0.05
 # Words of lower-case text that may be a notice, whether a known one or not.
-LICENSE_WORDS = r"licen[cs]|copyright|spdx|permission[^.]*granted|redistribution|creative\s+commons|all\s+rights\s+reserved|\b[al]?gpl"
+LICENSE_WORDS = (
+    r"licen[cs]|copyright|spdx|permission[^.]*granted|redistribution|creative\s+commons|all\s+rights\s+reserved|"
+    r"\b[al]?gpl|(?:released|distributed|published|available)\s+under"
+)
 COMMENT_SIGNS = r"(?m)^[ \t]*[/*#;%<!>|-]+[ \t]*"
 # Blank lines, and spaces after a sentence; a number goes on with it, as in "v. 2.0".
 PASSAGE_END = r"\n\s*\n|(?<=[.!?])\s++(?!\d)"
 
-# Usual notices of public licenses, by SPDX name of the family, and notices that name none.
-NOTICES = {
-    "MIT": (
-        "MIT License",
-        "SPDX-License-Identifier: MIT",
-        "Released under the MIT License.",
-        "This project is licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ),
-    "Apache-2.0": (
-        "Apache License 2.0",
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License)",
-        "SPDX-License-Identifier: Apache-2.0",
-    ),
-    "GPL-2.0": (
-        "Released under GPLv2.",
-        "This work is licensed under the GNU General Public License, version 2.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",
-        "SPDX-License-Identifier: GPL-2.0-only",
-    ),
-    "GPL-3.0": (
-        "Released under GPLv3.",
-        "This work is licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",
-        "SPDX-License-Identifier: GPL-3.0-only",
-    ),
-    "LGPL-2.1": (
-        "Released under LGPLv2.1.",
-        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
-        "SPDX-License-Identifier: LGPL-2.1-only",
-    ),
-    "LGPL-3.0": (
-        "Released under LGPLv3.",
-        "This library is licensed under the GNU Lesser General Public License, version 3.",
-        "SPDX-License-Identifier: LGPL-3.0-only",
-    ),
-    "AGPL-3.0": (
-        "Released under AGPLv3.",
-        "This work is licensed under the GNU Affero General Public License, version 3.",
-        "SPDX-License-Identifier: AGPL-3.0-only",
-    ),
-    "CC-BY-4.0": (
-        "SPDX-License-Identifier: CC-BY-4.0",
-        "Licensed under CC BY 4.0.",
-        "Licensed under a Creative Commons Attribution 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "SPDX-License-Identifier: CC-BY-SA-4.0",
-        "Licensed under CC BY-SA 4.0.",
-        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
+# Names of public licenses by SPDX name of the family; each is also a template of its family.
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache Software License 2.0", "Apache 2", "Apache-2.0"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL version 2", "GPLv2", "GPL-2.0-only"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL version 3", "GPLv3", "GPL-3.0-only"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL version 2.1", "LGPLv2.1", "LGPL-2.1-only"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL version 3", "LGPLv3", "LGPL-3.0-only"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL version 3", "AGPLv3", "AGPL-3.0-only"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-clause BSD license", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-clause BSD license", "New BSD License", "Modified BSD License"),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+}
+# Sentences of license texts and headers that stand alone; templates too.
+SENTENCES = {
+    "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+    "GPL-2.0": ("the terms of the GNU General Public License as published by the Free Software Foundation; either version 2",),
+    "GPL-3.0": ("the terms of the GNU General Public License as published by the Free Software Foundation, either version 3",),
+    "LGPL-2.1": ("the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",),
+    "LGPL-3.0": ("the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3",),
+    "AGPL-3.0": ("the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3",),
     # The opening that all BSD licenses share; only later clauses tell them apart.
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause"),
     "BSD-3-Clause": (
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Licensed under the BSD 3-Clause License.",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
     ),
-    "MPL-2.0": (
-        "Mozilla Public License 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
     UNKNOWN: (
-        "Licensed under the terms of the accompanying agreement.",
-        "This work is licensed under a license of its own.",
-        "Released under the license in the enclosed file.",
         "All rights reserved. No license is granted.",
         "All rights reserved.",
-        "Distributed under a public license.",
+        "Copyright by the authors.",
         "SPDX-License-Identifier:",
         "See the license for details.",
+        "You may not use this file except in compliance with the License.",
         "Permission to use, copy, modify and distribute this software for any purpose is hereby granted.",
     ),
 }
-
-
-def _versioned(names: str, version: str) -> str:
-    """A pattern for a license name and the version after or before it."""
-    published = r"(?: as published by the free software foundation(?: inc)?)?"
-    number = rf"{version}(?! \d )"
-    after = rf"(?:{names})(?: licen[cs]e)?(?: [al]?gpl| mpl)?{published}(?: either)?(?: version| v)? ?v?{number}"
-    return rf"{after}|(?:version|v) ?{number} of the (?:gnu |apache |mozilla )?(?:{names})"
-
-
-def _creative_commons(terms: str, short: str) -> str:
-    return rf"creative commons {terms}(?: licen[cs]e)?(?: version| v)? 4 0|cc {short} 4(?: 0)?"
-
-
-# What a notice of each family must hold, as patterns for lower-case words with one space between.
-TELLING = {
-    "MIT": r"mit licen[cs]ed?|licen[cs]ed? (?:identifier |under )?(?:the )?mit|"
-    r"permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "Apache-2.0": _versioned("apache(?: software)?", "2(?: 0)?"),
-    "GPL-2.0": _versioned(r"(?<!lesser |library |affero )general public licen[cs]e|gpl|gnu gpl", "2(?: 0)?"),
-    "GPL-3.0": _versioned(r"(?<!lesser |library |affero )general public licen[cs]e|gpl|gnu gpl", "3(?: 0)?"),
-    "LGPL-2.1": _versioned(r"(?:gnu )?lesser general public licen[cs]e|(?:gnu )?lgpl", "2 1"),
-    "LGPL-3.0": _versioned(r"(?:gnu )?lesser general public licen[cs]e|(?:gnu )?lgpl", "3(?: 0)?"),
-    "AGPL-3.0": _versioned(r"(?:gnu )?affero general public licen[cs]e|(?:gnu )?agpl", "3(?: 0)?"),
-    "CC-BY-4.0": _creative_commons("attribution", "by"),
-    "CC-BY-SA-4.0": _creative_commons("attribution share ?alike", "by sa"),
-    "CC-BY-NC-4.0": _creative_commons("attribution non ?commercial", "by nc"),
-    "BSD": "redistribution and use in source and binary forms",
-    "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd",
-    "BSD-3-Clause": "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd|used to endorse or promote products",
-    "MPL-2.0": _versioned("mozilla public|mpl", "2(?: 0)?"),
-}
+# Licenses that belong to no family above: some to learn from, others to calibrate with.
+OTHER_NAMES = (
+    "license",
+    "software license",
+    "license in the enclosed file",
+    "accompanying agreement",
+    "license of its own",
+    "public license",
+    "ISC License",
+    "zlib License",
+    "Apache License, Version 1.1",
+    "GNU General Public License, version 1",
+    "Creative Commons Attribution-NoDerivs 4.0 International License",
+    "Creative Commons Attribution-NonCommercial-NoDerivs 4.0 International License",
+    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC BY-ND 4.0",
+    "CC BY-NC-ND 4.0",
+    "CC BY-NC-SA 4.0",
+    "Mozilla Public License 1.1",
+    "Eclipse Public License 2.0",
+    "Artistic License 2.0",
+    "PostgreSQL License",
+    "Open Software License 3.0",
+    "Q Public License 1.0",
+    "CeCILL License 2.1",
+    "W3C Software Notice and License",
+    "Microsoft Public License",
+)
+UNSEEN_NAMES = (
+    "Boost Software License 1.0",
+    "European Union Public Licence",
+    "Common Development and Distribution License",
+    "Open Font License",
+    "Python Software Foundation License",
+    "Academic Free License 3.0",
+    "Unlicense",
+    "license agreement of the company",
+)
+PHRASINGS = (
+    "{}",
+    "License: {}",
+    "SPDX-License-Identifier: {}",
+    "Released under {}.",
+    "Released under the {}.",
+    "Licensed under {}.",
+    "Licensed under the {} (the License)",
+    "Distributed under the terms of the {}",
+    "This project is licensed under the {}.",
+    "Use of this software is governed by the {}.",
+    "This work is licensed under a {}.",
+    "This file is subject to the terms of the {}.",
+    "You can redistribute it and/or modify it under the {} or any later version.",
+)
+JOINT_PHRASINGS = ("Licensed under either of the {} or the {}.", "Dual licensed: {} and {}")
 # Ordinary text that shares words with the notices.
 ORDINARY = (
     "The license plate of the car was new.",
     "Her driving licence was revoked, and he had no license to fish.",
     "A licensed doctor must renew the license every year.",
+    "The driver lost the license on the way home.",
     "The copyright law of the country is old.",
     "Permission to enter the building was granted by the owner.",
     "She was released under the terms of the court and went to work.",
     "This work is of its own kind.",
-    "A version of the file is subject to use by the public.",
+    "A version of the file is subject to review by the public.",
 )
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda w: w != "")
+    """Lower-case words and numbers: ``GPLv3`` and ``GPL, version 3`` are alike, and so are both spellings of license."""
+    parts = F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"[^a-z0-9]+|(?<=[a-z])(?=v?[0-9])")
+    return F.filter(parts, lambda w: ~w.isin("", "v", "version"))
 
 
 def _grams(words: Column) -> Column:
@@ -189,68 +185,117 @@ def _passages(docs: DataFrame) -> DataFrame:
     return parts.select(*others, F.col("place").cast("bigint").alias("place"), F.regexp_replace("passage", r"\s+", " ").alias("passage"))
 
 
-def _pair_pattern(grams: list[str]) -> str:
-    """A pattern for lower-case text that holds one of the word pairs among ``grams``.
+def _name_pattern() -> str:
+    """A pattern for lower-case text that holds two neighbouring words of a license name.
 
     Pairs of nothing but stop words are left out, as most texts have them.
     """
     common = set(StopWordsRemover.loadDefaultStopWords("english"))
-    pairs = sorted({tuple(g.split(" ")) for g in grams if " " in g and not common.issuperset(g.split(" "))})
-    by_first = (f"{first}[^a-z0-9]+(?:{'|'.join(p[1] for p in same)})" for first, same in groupby(pairs, lambda p: p[0]))
+    split = [re.findall("[a-z]+|[0-9]+", name.lower()) for names in NAMES.values() for name in names]
+    pairs = sorted({pair for words in split for pair in pairwise(words) if not common.issuperset(pair)})
+    by_first = (f"{first}[^a-z0-9]*(?:{'|'.join(p[1] for p in same)})" for first, same in groupby(pairs, lambda p: p[0]))
     return f"(?<![a-z0-9])(?:{'|'.join(by_first)})(?![a-z0-9])"
 
 
-class LicenseModel:
-    """The fitted classifier, its vocabulary, and the probability that a prediction must reach."""
+def _near(text: str) -> Column:
+    """Whether a text holds a license word or two neighbouring words of a license name."""
+    return F.lower(text).rlike(f"{LICENSE_WORDS}|{_name_pattern()}")
+
+
+FAMILIES = sorted({*NAMES, *SENTENCES} - {UNKNOWN})
+# Labels after those of the families.
+OTHER, PLAIN = len(FAMILIES), len(FAMILIES) + 1
+
+
+def _labelled(spark: SparkSession, texts: list[tuple[int, str]]) -> DataFrame:
+    rows = ", ".join(f"struct({label}.0D as label, {_quoted(text)} as passage)" for label, text in texts)
+    return spark.range(1).selectExpr(f"inline(array({rows}))")
+
+
+def notices(spark: SparkSession, phrasings: tuple[str, ...] = PHRASINGS, others: tuple[str, ...] = OTHER_NAMES) -> DataFrame:
+    """Notices as ``label`` and ``passage``: every license name in every phrasing."""
+    named = [(FAMILIES.index(family), name) for family, names in NAMES.items() for name in names]
+    named = _labelled(spark, named + [(OTHER, name) for name in others])
+    phrased = F.explode(F.array(*map(F.lit, phrasings))).alias("phrasing")
+    return named.select("label", "passage", phrased).select("label", F.replace("phrasing", F.lit("{}"), "passage").alias("passage"))
+
 
-    def __init__(self, counts: CountVectorizerModel, classifier: LogisticRegressionModel, notices: dict[str, list[list[str]]]):
-        self.counts, self.classifier, self.notices, self.least = counts, classifier, notices, 0.5
-        pairs = _pair_pattern([g for known in notices.values() for grams in known for g in grams])
-        self.pattern = f"{LICENSE_WORDS}|{pairs}"
+def _taught_notices(spark: SparkSession) -> DataFrame:
+    """All notices to learn from, with whole sentences and with notices of two licenses."""
+    label = {name: i for i, name in enumerate([*FAMILIES, UNKNOWN])}
+    alone = [(label[family], text) for family, texts in SENTENCES.items() for text in texts]
+    joint = [
+        (label[family], phrasing.format(NAMES[a][i], NAMES[b][i]))
+        for a, b in permutations(NAMES, 2)
+        for i, phrasing in enumerate(JOINT_PHRASINGS)
+        for family in (a, b)
+    ]
+    return notices(spark).union(_labelled(spark, alone + joint))
 
-    def near(self, text: str) -> Column:
-        """Whether a text holds a license word or a telling word pair of some notice."""
-        return F.lower(text).rlike(self.pattern)
+
+class LicenseModel:
+    """The fitted classifier, its vocabulary, and the probabilities that notices and named families must reach."""
+
+    def __init__(self, counts: CountVectorizerModel, classifier: LogisticRegressionModel):
+        self.counts, self.classifier, self.notice, self.family = counts, classifier, 0.5, 0.2
 
     def probabilities(self, passages: DataFrame) -> DataFrame:
-        """Passages with ``grams``, and ``chances``: a probability for each family, unknown notices and ordinary text."""
-        scored = self.classifier.transform(self.counts.transform(passages))
-        return scored.withColumn("chances", vector_to_array("probability")).select(*passages.columns, "chances")
+        """Passages with their ``words`` and ``chances``: a probability for each family, other notices and ordinary text."""
+        words = passages.withColumn("words", _words(F.col("passage"))).withColumn("grams", _grams(F.col("words")))
+        scored = self.classifier.transform(self.counts.transform(words))
+        return scored.withColumn("chances", vector_to_array("probability")).select(*passages.columns, "words", "chances")
 
     def decide(self, scored: DataFrame) -> DataFrame:
         """One row for each license that a notice states, and how probable a notice it is."""
-        notice = 1 - F.get("chances", F.lit(len(self.notices)))
-        words = F.concat(F.lit(" "), F.array_join(_words(F.col("passage")), " "), F.lit(" "))
-        stated = F.array_compact(F.array(*(F.when(words.rlike(f" (?:{p}) "), name) for name, p in TELLING.items())))
-        found = scored.withColumn("probability", notice).where(notice >= self.least).withColumn("stated", stated)
+        found = scored.withColumn("probability", 1 - F.get("chances", F.lit(PLAIN))).where(F.col("probability") >= self.notice)
+        named = F.filter(_confirmed(), lambda family: family["chance"] > self.family)
+        found = found.withColumn("stated", F.array_distinct(F.transform(named, lambda family: family["name"])))
         return found.withColumn("license", F.explode(F.when(F.size("stated") > 0, F.col("stated")).otherwise(F.array(F.lit(UNKNOWN)))))
 
 
+def _held_templates() -> Column:
+    """The templates, as ``label``, ``name`` and ``words``, whose words a passage holds."""
+    known = [(family, text) for kind in (NAMES, SENTENCES) for family, texts in kind.items() if family != UNKNOWN for text in texts]
+    templates = [
+        F.struct(F.lit(FAMILIES.index(family)).alias("label"), F.lit(family).alias("name"), F.array_distinct(_words(F.lit(text))).alias("words"))
+        for family, text in known
+    ]
+    return F.filter(F.array(*templates), lambda t: F.size(F.array_intersect(t["words"], "words")) >= HELD * F.size(t["words"]))
+
+
+def _confirmed() -> Column:
+    """The families with a template that a passage holds, as ``name`` and ``chance``."""
+    return F.transform(_held_templates(), lambda t: F.struct(t["name"].alias("name"), F.get("chances", t["label"]).alias("chance")))
+
+
 def fit_licenses(docs: DataFrame, sample: int = SAMPLE) -> LicenseModel:
-    """Learns from the notices and from about ``sample`` documents, chosen by a hash of their texts."""
+    """Learns from made notices and from about ``sample`` different texts, however often each is repeated."""
     spark = docs.sparkSession
-    names = list(NOTICES)
-    rows = [f"struct({i}.0D as label, {_quoted(n)} as passage)" for i, name in enumerate(names) for n in NOTICES[name]]
-    notices = spark.range(1).selectExpr(f"inline(array({', '.join(rows)}))").select("label", _grams(_words(F.col("passage"))).alias("grams"))
-    grams = [(int(r.label), r.grams) for r in notices.collect()]
-    known = {name: [g for label, g in grams if label == i] for i, name in enumerate(names)}
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    passages = _passages(docs.select("text").where(drawn < sample / max(1, docs.count())))
-    passages = passages.select("passage", _grams(_words(F.col("passage"))).alias("grams")).checkpoint()
+    different = docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    texts = docs.select("text").where(drawn(F.lit(sample / max(1, different)))).distinct()
     # Whatever may be a notice, known or not, must not be learnt as ordinary text.
-    held = F.lower("passage").rlike(LICENSE_WORDS)
-    stated = spark.range(1).selectExpr(f"explode(array({', '.join(map(_quoted, ORDINARY))})) as passage")
-    ordinary = passages.where(~held).union(stated.select("passage", _grams(_words(F.col("passage")))))
-    ordinary = ordinary.select(F.lit(float(len(names))).alias("label"), "grams", "passage").checkpoint()
-    counts = CountVectorizerModel.from_vocabulary(sorted({w for _, g in grams for w in g}), "grams", "features")
+    plain = _passages(texts).where(~F.lower("passage").rlike(LICENSE_WORDS))
+    plain = plain.withColumn("words", F.when(_near("passage"), _words(F.col("passage"))))
+    plain = plain.where(F.col("words").isNull() | (F.size(_held_templates()) == 0)).select(F.lit(float(PLAIN)).alias("label"), "passage")
+    plain = plain.withColumn("tested", F.pmod(F.xxhash64("passage"), F.lit(4)) == 0).checkpoint()
+    taught = _taught_notices(spark).withColumn("weight", F.lit(30.0))
+    stated = _labelled(spark, [(PLAIN, text) for text in ORDINARY]).withColumn("weight", F.lit(10.0))
+    ordinary = plain.where("not tested").select("label", "passage", F.when(_near("passage"), 10.0).otherwise(1.0).alias("weight"))
+    rows = taught.union(stated).union(ordinary).withColumn("grams", _grams(_words(F.col("passage"))))
+    seen = CountVectorizer(inputCol="grams").fit(rows.where("weight > 1")).vocabulary
+    # Stop words alone say nothing about a license.
+    common = set(StopWordsRemover.loadDefaultStopWords("english"))
+    counts = CountVectorizerModel.from_vocabulary([g for g in seen if not common.issuperset(g.split(" "))], "grams", "features")
     counts.setBinary(True)
-    rare = F.when(F.col("label") == len(names), 1.0).otherwise(F.lit(100.0))
-    training = counts.transform(notices.union(ordinary.drop("passage"))).withColumn("weight", rare)
-    fitted = LogisticRegression(regParam=0.001, weightCol="weight", family="multinomial").fit(training)
-    model = LicenseModel(counts, fitted, known)
-    chance = 1 - F.get("chances", F.lit(len(names)))
-    reached = model.probabilities(ordinary.where(model.near("passage"))).agg(F.max(chance)).first()[0]
-    model.least = max(0.5, min(0.9, reached or 0.0))
+    # The sample is small, and fitting reads it many times.
+    training = counts.transform(rows).select("label", "weight", "features").coalesce(8).checkpoint()
+    fitted = LogisticRegression(regParam=0.0005, maxIter=60, weightCol="weight", family="multinomial").fit(training)
+    model = LicenseModel(counts, fitted)
+    reached = model.probabilities(plain.where("tested").where(_near("passage"))).agg(F.max(1 - F.get("chances", F.lit(PLAIN)))).first()[0]
+    model.notice = max(0.5, min(0.9, reached or 0.0))
+    unseen = model.probabilities(notices(spark, others=UNSEEN_NAMES).where(F.col("label") == OTHER))
+    likeliest = F.coalesce(F.array_max(F.transform(_confirmed(), lambda family: family["chance"])), F.lit(0.0))
+    model.family = max(0.1, unseen.agg(F.percentile(likeliest, F.lit(1 - MISTAKEN))).first()[0])
     return model
 
 
@@ -262,8 +307,8 @@ def license_report(docs: DataFrame) -> DataFrame:
     """One row for each license notice: its document, place among the passages, license and probability."""
     docs = docs.select("doc_id", "text")
     model = fit_licenses(docs)
-    passages = _passages(docs.where(model.near("text"))).where(model.near("passage"))
-    found = model.decide(model.probabilities(passages.withColumn("grams", _grams(_words(F.col("passage"))))))
+    passages = _passages(docs.where(_near("text"))).where(_near("passage"))
+    found = model.decide(model.probabilities(passages))
     return found.select("doc_id", "place", "license", "probability", "passage")
 
 
