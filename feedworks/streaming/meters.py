@@ -3,13 +3,14 @@
 * ``meter_alerts_stream``: over-baseline readings per customer and sliding
   reading-time window.  The baseline is loaded once, written as a snapshot
   table and joined as a stream-static lookup.  A reading may be dated in the
-  future, so reading time can't tell when a window's state may go.  Each window
-  is therefore counted in parts, by the hour in which a reading was known: when
+  future, so reading time can't tell when a window's state may go.  Windows
+  overlap, so readings are counted once, by the slot of one slide that they fall
+  in, and in parts, by the hour in which a reading was known: when
   it was taken, or, if that lies ahead, when it arrived.  A 2-hour watermark on
   that time ends each part; only readings that arrived within 2 hours of being
   taken count, so it never drops a counted one.  The query runs in update mode
   into an idempotent upsert log, every 10 seconds by default, and resumes from
-  its checkpoint after a stop; ``alerts`` adds up the parts.
+  its checkpoint after a stop; ``alerts`` adds up the parts and makes the windows.
 * ``dedup_readings_stream``: first arrival per (customer, reading time).  A
   copy may come arbitrarily late, so the state keeps every key; the state
   store keeps it on disk (configure RocksDB on the cluster).
@@ -21,30 +22,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.times import sliding_windows
+from feedworks.functions.times import slot_number
 from feedworks.plans import meters
 from feedworks.session import write_table
 from feedworks.sources import tables
 from feedworks.streaming.sinks import DEFAULT_TRIGGER, StreamRun, UpsertLog, run_to_end, start
 
-ALERT_KEYS = ["customer_id", "window_start", "window_end"]
-PART_KEYS = [*ALERT_KEYS, "known_from"]
+SLOT_KEYS = ["customer_id", "slot"]
+PART_KEYS = [*SLOT_KEYS, "known_from"]
 PART = "1 hour"
-PART_SCHEMA = "customer_id string, window_start timestamp, window_end timestamp, known_from timestamp, readings bigint"
+PART_SCHEMA = "customer_id string, slot bigint, known_from timestamp, readings bigint"
 FIRST_KEYS = ["customer_id", "reading_ts"]
 
 
 def alert_parts(messages: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Counts of over-baseline readings per customer and window, in parts by the hour in which they were known."""
+    """Counts of over-baseline readings per customer and slot, in parts by the hour in which they were known."""
     readings = meters.valid_readings(messages, ["customer_id", "reading_ts", "kwh", "arrival_ts"])
     readings = readings.withColumn("known_at", F.least("reading_ts", "arrival_ts")).withWatermark("known_at", meters.ALERT_LATENESS)
     joined = meters.with_baseline(readings, baseline, stored=True)
     counted = meters.timely(joined.where(F.col("kwh") > F.col("avg_kwh")))
-    windows = F.explode(sliding_windows("reading_ts", meters.ALERT_WINDOW, meters.ALERT_SLIDE)).alias("w")
-    parts = counted.select("customer_id", "known_at", windows).groupBy("customer_id", "w", F.window("known_at", PART).alias("known"))
-    return parts.agg(F.count(F.lit(1)).alias("readings")).select(
-        "customer_id", "w.window_start", "w.window_end", F.col("known.start").alias("known_from"), "readings"
-    )
+    slot = slot_number("reading_ts", meters.ALERT_SLIDE).alias("slot")
+    parts = counted.groupBy("customer_id", slot, F.window("known_at", PART).alias("known"))
+    return parts.agg(F.count(F.lit(1)).alias("readings")).select(*SLOT_KEYS, F.col("known.start").alias("known_from"), "readings")
 
 
 def meter_alerts_stream(
@@ -72,7 +71,8 @@ def meter_alerts_stream(
 def alerts(spark: SparkSession, sink: UpsertLog) -> DataFrame:
     """The counts of every window so far."""
     parts = sink.latest(spark, PART_KEYS, schema=PART_SCHEMA)
-    return parts.groupBy(*ALERT_KEYS).agg(F.sum("readings").alias("readings"))
+    slots = parts.groupBy(*SLOT_KEYS).agg(F.sum("readings").alias("readings"))
+    return meters.slot_windows(slots, meters.ALERT_WINDOW, meters.ALERT_SLIDE)
 
 
 def count_alerts(messages: DataFrame, baseline_lines: DataFrame, run: StreamRun) -> DataFrame:

@@ -228,3 +228,15 @@ def test_upsert_log_compaction_keeps_the_current_rows(spark, tmp_path):
     assert got == {"a": 2, "b": 5, "c": 1}
     assert log.compact(spark, ["k"]) == 2
     assert {r.k: r.v for r in log.latest(spark, ["k"]).collect()} == got
+
+
+def test_the_alert_stream_stores_a_reading_once_for_all_its_windows(spark, tmp_path):
+    base = spark.createDataFrame([(1, "C1", None, 1.0)], "line_no bigint, customer_id string, tariff string, avg_kwh double")
+    row = spark.sql("SELECT 0L msg_id, timestamp'2026-01-01 10:01:00' arrival_ts, 'C1,01/01/2026 10:00,5.0' value")
+    row.write.parquet(str(tmp_path / "messages"))
+    stream = spark.readStream.schema(row.schema).parquet(str(tmp_path / "messages"))
+    run = smeters.StreamRun(str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+    q, sink = smeters.meter_alerts_stream(stream, base, run, available_now=True)
+    q.awaitTermination()
+    assert sink.latest(spark, smeters.PART_KEYS).count() == 1
+    assert smeters.alerts(spark, sink).count() == 4
