@@ -240,3 +240,19 @@ def test_the_alert_stream_stores_a_reading_once_for_all_its_windows(spark, tmp_p
     q.awaitTermination()
     assert sink.latest(spark, smeters.PART_KEYS).count() == 1
     assert smeters.alerts(spark, sink).count() == 4
+
+
+def test_the_alert_stream_keeps_a_reading_once_also_across_a_stop(spark, tmp_path):
+    schema = "msg_id bigint, partition int, offset bigint, arrival_ts timestamp, value string"
+    base = spark.createDataFrame([(1, "C1", None, 1.0)], "line_no bigint, customer_id string, tariff string, avg_kwh double")
+    run = smeters.StreamRun(str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+    for i in (0, 1):
+        row = spark.range(1).selectExpr(
+            f"{i}L msg_id", "0 partition", f"{i}L offset", f"timestamp'2026-01-01 10:0{i + 1}:00' arrival_ts", f"'C1,01/01/2026 10:0{i},5.0' value"
+        )
+        row.write.mode("append").parquet(str(tmp_path / "messages"))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "messages"))
+        q, sink = smeters.meter_alerts_stream(stream, base, run, available_now=True)
+        q.awaitTermination()
+        assert [r.readings for r in sink.latest(spark, smeters.PART_KEYS).collect()] == [i + 1]
+        assert [r.readings for r in smeters.alerts(spark, sink).collect()] == [i + 1] * 4
