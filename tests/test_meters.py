@@ -256,3 +256,14 @@ def test_the_alert_stream_keeps_a_reading_once_also_across_a_stop(spark, tmp_pat
         q.awaitTermination()
         assert [r.readings for r in sink.latest(spark, smeters.PART_KEYS).collect()] == [i + 1]
         assert [r.readings for r in smeters.alerts(spark, sink).collect()] == [i + 1] * 4
+
+
+def test_windows_are_made_of_slots_without_a_row_per_reading_and_window(spark):
+    at = [0, 5, 12, 39, 40, 41, 95, 1000, -3]
+    rows = [(c, f"1970-01-02 00:{(600 + s) // 60:02d}:{(600 + s) % 60:02d}") for s in at for c in ("a", "b", "a")]
+    df = spark.createDataFrame([*rows, ("a", None)], "customer_id string, at string").withColumn("at", F.col("at").cast("timestamp"))
+    got = meters.windowed_count(df, "at", "40 seconds", "10 seconds")
+    window = F.window("at", "40 seconds", "10 seconds")
+    want = df.groupBy("customer_id", window.alias("w")).count().select("customer_id", "w.start", "w.end", "count")
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert "Expand" not in got._jdf.queryExecution().toString()
