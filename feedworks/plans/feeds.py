@@ -22,7 +22,7 @@ from feedworks.operators.metadata import attach_metadata
 from feedworks.operators.typing import lenient_cast, parse_type_list
 from feedworks.session import default_parallelism, new_output_path, write_table
 from feedworks.sources import tables
-from feedworks.sources.delimited import fields_of_lines, write_csv
+from feedworks.sources.delimited import fields_of_lines, write_csv_folders
 from feedworks.sources.properties import key_values, latest_properties
 
 DATA_ENTRY = "data.txt"
@@ -236,7 +236,7 @@ def run_config_transpose(spark, tables_dir, output_path: str | None = None):
     result = transpose(_lines(spark, tables_dir))
     stored = write_table(result, "transpose")
     if output_path:
-        write_csv(spread_by_file(stored), output_path, partition_by=["file"])
+        write_csv_folders(spread_by_file(stored), output_path, "file")
     return stored
 
 

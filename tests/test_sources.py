@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedworks.operators.typing import apply_schema, parse_type_list, schema_of_type_list
 from feedworks.plans import trades
 from feedworks.sources import archives, tables
-from feedworks.sources.delimited import read_csv, read_fields, write_csv, write_fields
+from feedworks.sources.delimited import read_csv, read_fields, write_csv, write_csv_folders, write_fields
 from feedworks.sources.properties import read_lines, read_properties
 from feedworks.sources.spec import SourceSpecError, read_source
 
@@ -156,3 +156,28 @@ def test_views_for_sql_users(spark, odd_dir):
     assert n == tables.load(spark, odd_dir, "purchases").join(
         tables.load(spark, odd_dir, "shoppers").select("customer_id"), "customer_id"
     ).count()
+
+
+def test_csv_folders_are_written_as_spark_writes_partitions(spark, tmp_path):
+    texts = ["plain", " spaced ", 'quo"ted', "a,b", "two\nlines", "back\\slash", "", None, "é", "#x"]
+    rows = [(texts[i % 10], f, i, texts[i * 7 % 10]) for i, f in enumerate(["a.zip", "b c/é=1%[x]^{y}.zip", "", None] * 10)]
+    df = spark.createDataFrame(rows, "`first, name` string, file string, n int, last string").coalesce(1)
+    write_csv(df, str(tmp_path / "spark"), partition_by=["file"])
+    write_csv_folders(df, str(tmp_path / "own"), "file")
+
+    def written(name):
+        return {p.parent.name: p.read_bytes() for p in (tmp_path / name).glob("*/*.csv")}
+
+    assert written("own") == written("spark") and len(written("own")) == 3
+    assert (tmp_path / "own/_SUCCESS").exists()
+    # Hadoop's own writer leaves a checksum beside each file, and starts processes for both.
+    assert not list((tmp_path / "own").glob("*/.*"))
+    with pytest.raises(FileExistsError):
+        write_csv_folders(df, str(tmp_path / "own"), "file")
+
+
+def test_unfinished_csv_folders_are_not_seen(spark, tmp_path):
+    df = spark.range(50).selectExpr("concat('f', id % 5) file", "if(id = 49, raise_error('stopped'), id) n")
+    with pytest.raises(Exception, match="stopped"):
+        write_csv_folders(df, str(tmp_path / "out"), "file")
+    assert not (tmp_path / "out").exists()
