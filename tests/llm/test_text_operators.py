@@ -140,6 +140,17 @@ def test_many_crowded_anchors_are_joined_by_shuffle(spark, monkeypatch):
     assert kept() == expected
 
 
+def test_texts_stay_in_place_when_repeats_are_removed(spark):
+    docs = table(spark, [(i, f"{i} a passage that all have in common") for i in range(20)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repeats.remove_repeats(docs, 20, 7)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Bucketed: true" in plan
+
+
 def test_suffixes_are_in_order():
     rnd = random.Random(2)
     for _ in range(300):
