List many archives in few tasks

Symptom: zip_lines spent most of its time listing what small archives hold, and this grew with their number: 6,000 archives took 1,500 tasks and as many small files to read back.
Evidence: The listing stage took 59 task seconds, while reading all 404,364 lines took a few. A scan counts 4 MB for opening each file, so a task got only 4 archives and mostly paid for starting Python.
Fix: A listing task takes the archives of 32 scan partitions, or fewer if cores would idle. It hands its entries on in batches, so its memory doesn't grow with the number of archives.
Effect: at 1 GB of input CPU 970 -> 427 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.04 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3479 -> 1871 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.26 GB, longest task 134 -> 120 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 709 -> 504 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.04 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -56,6 +56,14 @@ def default_parallelism(spark: SparkSession) -> int | None:
         return None
 
 
+def partition_count(scan: DataFrame) -> int | None:
+    """Partitions of a plain scan, or None when the session cannot tell.  With a shuffle in its plan, ``scan`` would run."""
+    try:
+        return scan.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
 def local_path(spark: SparkSession, path: str) -> str | None:
     """``path`` as Python opens it if it lies in a local or mounted folder, or None for any other store."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -23,13 +23,16 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.session import default_parallelism, write_table
+from feedworks.session import default_parallelism, partition_count, write_table
 
 LINES = pa.schema([("archive", pa.string()), ("entry", pa.string()), ("line_no", pa.int32()), ("line", pa.string())])
 TEXTS = pa.schema([("archive", pa.string()), ("entry", pa.string()), ("text", pa.string())])
 # A task hands its rows on whenever they hold this many characters, or this many rows.
 BATCH_CHARS = 4_000_000
 BATCH_ROWS = 8192
+# A scan counts megabytes for opening each file, so its partitions hold few files.
+# Listing an archive reads little but its directory, so one task takes this many of them.
+PARTITIONS_LISTED_TOGETHER = 32
 
 
 def _open(uri: str) -> pa.NativeFile:
@@ -47,15 +50,19 @@ def _is_archive(path: str) -> bool:
 
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(path, place in the central directory) of every file entry."""
+    schema = pa.schema([("path", pa.string()), ("place", pa.int32())])
     for batch in batches:
         found = []
         for path in batch.column("path").to_pylist():
             if not _is_archive(path):
                 found.append({"path": path, "place": None})
-                continue
-            with _open(path) as raw, zipfile.ZipFile(raw) as archive:
-                found += [{"path": path, "place": i} for i, info in enumerate(archive.infolist()) if not info.is_dir()]
-        yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("path", pa.string()), ("place", pa.int32())]))
+            else:
+                with _open(path) as raw, zipfile.ZipFile(raw) as archive:
+                    found += [{"path": path, "place": i} for i, info in enumerate(archive.infolist()) if not info.is_dir()]
+            if len(found) >= BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(found, schema=schema)
+                found = []
+        yield pa.RecordBatch.from_pylist(found, schema=schema)
 
 
 def _opened_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str | None, BinaryIO]]:
@@ -89,7 +96,9 @@ def archives_under(spark: SparkSession, path: str) -> DataFrame:
     """The path of every ``*.zip`` below a folder."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
     # Only the path column is selected, so no content is read here.
-    return files.load(path).select("path")
+    paths = files.load(path).select("path")
+    tasks = max((partition_count(paths) or 0) // PARTITIONS_LISTED_TOGETHER, default_parallelism(spark) or 0)
+    return paths.coalesce(tasks) if tasks else paths
 
 
 def _read(

@@ -5,6 +5,7 @@ import io
 import os
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,23 @@ def test_zip_entries_that_share_a_name_are_both_read(spark, tmp_path):
     assert sorted(r.text for r in archives.read_zip_texts(spark, str(tmp_path)).collect()) == ["first", "second\nthird"]
 
 
+def test_many_archives_are_listed_by_few_tasks(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(40 * cores):
+        (tmp_path / f"{i}.zip").write_bytes(_zip_bytes([("a.txt", f"{i}\n"), ("folder/", ""), ("b.txt", "")]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        paths = archives.archives_under(spark, str(tmp_path))
+        assert paths.rdd.getNumPartitions() == max(40 * cores // archives.PARTITIONS_LISTED_TOGETHER, cores)
+        entries = archives.list_entries(paths)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, entries.collect())) == sorted((f"file:{tmp_path}/{i}.zip", place) for i in range(40 * cores) for place in (0, 2))
+    monkeypatch.setattr(archives, "BATCH_ROWS", 4)
+    listed = list(archives._list_entries(iter([pa.RecordBatch.from_pylist([{"path": f"file:{tmp_path}/{i}.zip"} for i in range(5)])])))
+    assert [batch.num_rows for batch in listed] == [4, 4, 2]
+
+
 def test_apply_schema_casts_leniently_and_strictly(spark):
     df = spark.createDataFrame([(" 12 ", "ten", "1.50", "x")], "a string, b string, c string, d string")
     typed = apply_schema(df, "a:LONG,b:INT,c:AMOUNT,d:whatever").collect()[0]
