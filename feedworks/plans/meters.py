Parse each meter message once when setting aside unreadable ones

Symptom: meter_message_quarantine took far more CPU than other queries that parse the same messages.
Evidence: Its one heavy stage took 52 CPU seconds over 3.4 million messages. The optimizer had put the whole parse inside the branches of the reason. Steps shared there aren't computed once and kept, so splitting, trimming and patterns ran again for each use.
Fix: The reason is now made from the parsed columns, where rows are filtered. The parse stays in a projection of its own, which computes shared steps once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 63 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3759 -> 1320 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 88 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 781 -> 341 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 69 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -89,8 +89,9 @@ def quarantine_reason() -> F.Column:
 
 def meter_message_quarantine(messages: DataFrame) -> DataFrame:
     """Unreadable messages, as received, with the first reason that applies."""
-    f = _fields(messages).withColumn("reason", quarantine_reason())
-    return keep_where(f, F.col("reason").isNotNull(), ["msg_id", "value", "reason"])
+    # The reason is made from parsed columns: inside its branches, each parsing step would run again for every use.
+    reason = quarantine_reason()
+    return keep_where(_fields(messages), reason.isNotNull(), ["msg_id", "value", reason.alias("reason")])
 
 
 def baselines(baseline_lines: DataFrame) -> DataFrame:

@@ -63,6 +63,13 @@ def test_parse_and_quarantine_reasons(spark):
                        8: "bad_kwh", 9: "too_few_fields"}
 
 
+def test_quarantine_parses_each_field_once(spark):
+    found = meters.meter_message_quarantine(_messages(spark, ["C1,02/01/2026 10:00,1", None, "junk", "junk"]))
+    assert sorted(map(tuple, found.collect())) == [(2, None, "empty_customer"), (3, "junk", "too_few_fields"), (4, "junk", "too_few_fields")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all(plan.count(f"AS {column}#") == 1 for column in ("customer_id", "reading_ts", "kwh"))
+
+
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_quantile_ranks_within_bound(spark, odd_dir, mid_dir, which):
     where = odd_dir if which == "odd" else mid_dir
